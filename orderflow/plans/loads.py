@@ -167,6 +167,24 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
     return built
 
 
+def dedup_store(spark: SparkSession, store_path: str,
+                keys: tuple[str, ...] = S.STORE_DEDUP_KEY) -> int:
+    """Keep the greatest uuid per ``keys`` group over the whole store.
+
+    Only the days that hold a removed row are rewritten.  Returns the number
+    of rows removed; running it again removes nothing.
+    """
+    store = sink.read_store(spark, store_path)
+    kept = S.dedup_by_aggregate(store, keys, ("uuid",))
+    removed = store.join(kept.select("uuid"), "uuid", "left_anti")
+    days = [r[0] for r in removed.select("order_date").distinct().collect()]
+    if not days:
+        return 0
+    before = store.where(F.col("order_date").isin(days)).count()
+    after = sink.replace_days(spark, kept.where(F.col("order_date").isin(days)), store_path, days)
+    return before - after
+
+
 def lookback_batches(orders: DataFrame, today: dt.date, lookback_days: int,
                      batch_days: int = DEFAULT_BATCH_DAYS) -> DataFrame:
     """The window's batches with the number of orders whose business day lies in each."""

@@ -1,0 +1,28 @@
+"""Keyed tables kept as a change log partitioned by micro-batch.
+
+Each micro-batch writes its changed rows into its own ``batch_id`` partition
+with dynamic partition overwrite, so a replayed batch replaces its earlier
+attempt instead of adding to it.  Readers fold the log into the current
+state (latest batch per key, or a sum of deltas).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Current rows: for each key, its row from the latest batch that changed it."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    best = F.max(F.struct("batch_id", *values)).alias("_r")
+    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
