@@ -47,10 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    folder = tempfile.mkdtemp(prefix="orderflow-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

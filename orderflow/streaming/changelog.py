@@ -21,7 +21,8 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
 
 
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows: for each key, its row from the latest batch that changed it."""
+    """Current rows: for each key (nulls compared equal), its row from the
+    latest batch that changed it."""
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     best = F.max(F.struct("batch_id", *values)).alias("_r")

@@ -15,9 +15,6 @@ from orderflow.plans.loads import Landed
 from orderflow.sinks import store as sink
 from orderflow.streaming import changelog
 
-# Listings may arrive up to 40 days after the order was created.
-LATE_LISTING_DELAY = "41 days"
-
 
 def _source(spark: SparkSession, folder: str, schema, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -60,34 +57,36 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
 def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema, output: str,
                          checkpoint: str, files_per_trigger: int | None = 1,
                          available_now: bool = True) -> StreamingQuery:
-    """Distinct orders per creation hour, counting late listings once each.
-
-    The stream drops repeated listings of an order with state kept until the
-    watermark on the creation time (as an instant; watermarks need one)
-    passes the late-listing delay; each
-    micro-batch then adds its first-seen orders to their hours in a change log
-    (see :func:`hourly_orders`).
+    """Distinct orders per creation hour; a later listing of an order decides its hour.
+
+    A streaming aggregate keeps each order's latest listing (greatest
+    ``listed_at``) in the state store and emits the orders a micro-batch
+    changed; they are upserted into a change log keyed by order, and
+    :func:`hourly_orders` counts the current orders per hour.  Late listings
+    simply update their order, so hours already reported change with them,
+    and the result does not depend on arrival order.
     """
+    latest = F.max(F.struct(F.col("listed_at"), F.col("page"), F.col("creationtime"))).alias("l")
     stream = (_source(spark, listing_dir, listing_schema, files_per_trigger)
-              .where(F.col("creationtime").isNotNull())
-              .withColumn("_event_time", F.col("creationtime").cast("timestamp"))
-              .withWatermark("_event_time", LATE_LISTING_DELAY)
-              .dropDuplicatesWithinWatermark(["code", "shop_code"]))
+              .groupBy("code", "shop_code").agg(latest))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(F.date_trunc("hour", "creationtime").cast("timestamp_ntz")
-                               .alias("hour_start")).agg(F.count(F.lit(1)).alias("orders"))
-        changelog.write_batch(counts, output, batch_id)
+        rows = batch.select("code", "shop_code", F.col("l.listed_at").alias("listed_at"),
+                            F.col("l.page").alias("page"), F.col("l.creationtime").alias("creationtime"))
+        changelog.write_batch(rows, output, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def hourly_orders(spark: SparkSession, output: str) -> DataFrame:
-    """Current distinct-order count per creation hour from the hourly change log."""
-    log = spark.read.parquet(output)
-    return log.groupBy("hour_start").agg(F.sum("orders").cast("bigint").alias("orders"))
+    """Current distinct-order count per creation hour from the per-order change log."""
+    orders = changelog.latest_by_key(spark, output, ["code", "shop_code"])
+    return (orders.where(F.col("creationtime").isNotNull())
+                  .groupBy(F.date_trunc("hour", "creationtime").cast("timestamp_ntz").alias("hour_start"))
+                  .agg(F.count(F.lit(1)).alias("orders")))
 
 
 PAYMENT_COLUMNS = ("pos", "code", "transaction_time", "fi_status", "payment_provider")
