@@ -406,3 +406,69 @@ def order_line_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stringify_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order-line fact rendered as text in the stored table's layout."""
     return X.stringify(order_line_fact(spark, data_dir), D.MARKER)
+
+
+def _text_of(alias: str, path: str) -> str:
+    return f"CASE WHEN {alias}.body IS NULL THEN 'na' ELSE json_extract_string({alias}.body, '{path}') END"
+
+
+def _hashed_of(alias: str, path: str) -> str:
+    return (f"CASE WHEN {alias}.body IS NULL THEN 'na' "
+            f"ELSE sha256(json_extract_string({alias}.body, '{path}') || '{D.SALT}') END")
+
+
+ORDER_LINE_FACT_SQL = f"""
+WITH {LISTED_ORDERS_CTE}, {SUCCESSFUL_LOOKUPS_CTE}, {PAYMENT_PICKS_CTE}, {LINES_CTE},
+{CONSIGNMENTS_CTE}, {PRODUCT_BY_SKU_CTE}
+SELECT o.guid AS id_sistema,
+       sha256(o.code || '|' || coalesce(o.shop_code, '') || '|' || coalesce(CAST(l.pos AS VARCHAR), ''))
+         AS uuid,
+       o.va_creation_time AS data_criacao_pedido, TIMESTAMP '{D.RUN_TS}' AS data_request,
+       o.code AS numero_pedido, coalesce(o.status_code, 'na') AS status_pedido,
+       {_hashed_of('u', '$.d.VACPF')} AS cpf, {_hashed_of('u', '$.d.VAMobile')} AS celular,
+       sha256(o.email || '{D.SALT}') AS email_ordem, l.sku AS sku_produto,
+       CASE WHEN pi.body IS NOT NULL
+            THEN TRY_CAST(json_extract_string(pi.body, '$.d.VAInstallment') AS BIGINT) END AS qtd_parcelas,
+       CASE WHEN pi.body IS NOT NULL
+            THEN TRY_CAST(json_extract_string(pi.body, '$.d.VAInstallmentValue') AS DECIMAL(18,2)) END
+         AS valor_parcela,
+       l.total_price AS valor_total_sku, {_text_of('pi', '$.d.VACardType')} AS bandeira_cartao,
+       o.total_price AS valor_total_pedido, o.total_discounts AS total_desconto,
+       ft.transaction_time AS data_transacao_pgto, coalesce(ft.fi_code, '') AS fii_codigo,
+       CASE WHEN ft.order_key IS NULL THEN 'na' ELSE ft.authorization_code END AS fii_autorizacao,
+       CASE WHEN ft.order_key IS NULL THEN 'na' ELSE ft.fi_status END AS fii_status,
+       CASE WHEN ft.order_key IS NULL THEN 'na' ELSE ft.request_token END AS token_requisicao,
+       CASE WHEN ft.order_key IS NULL THEN 'na' ELSE ft.payment_provider END AS provedor_pagamento,
+       CASE WHEN fe.pt_time IS NULL THEN 'na' ELSE fe.transaction_status END AS status_transacao,
+       fe.amount AS valor_transacao, fe.pt_time AS data_transacao_final,
+       CASE WHEN fe.pt_time IS NULL THEN 'na' ELSE fe.transaction_status_details END
+         AS status_transacao_detalhada,
+       g.brinde,
+       CASE WHEN cc.body IS NULL THEN 'na'
+            WHEN coalesce(json_array_length(cc.body, '$.d.results'), 0) >= 1
+              THEN json_extract_string(cc.body, '$.d.results[0].value') ELSE '' END AS cupom_interno,
+       CASE WHEN cc.body IS NULL THEN 'na'
+            WHEN coalesce(json_array_length(cc.body, '$.d.results'), 0) >= 2
+              THEN json_extract_string(cc.body, '$.d.results[1].value') ELSE 'na' END AS cupom_carrinho,
+       coalesce(cs.codigo_sap, 'na') AS codigo_sap, coalesce(cs.ov, 'na') AS ov,
+       coalesce(cs.numero_serie_nf, 'na') AS numero_serie_nf, cs.data_criacao_nf,
+       coalesce(cs.codigo_rastreio, 'na') AS codigo_rastreio,
+       coalesce(o.delivery_days, 0)::INTEGER AS dias_entrega, coalesce(cs.sap_msg, 'na') AS sap_msg,
+       l.quantity AS quantidade, l.base_price AS preco_base, o.shop_code,
+       coalesce(o.vendor_uid, '0') AS login, coalesce(cs.numero_nf, 'na') AS numero_nf,
+       p.commercial_name AS nome_comercial, coalesce(o.sales_application, 'na') AS sales_application,
+       o.asb_id, coalesce(o.delivery_status, 'na') AS delivery_status,
+       coalesce(o.order_type, 'na') AS tipo_pedido, {_text_of('ad', '$.d.region.isocodeShort')} AS regional,
+       coalesce(cs.status_macro, 'na') AS status_macro,
+       CAST(o.creationtime - INTERVAL 3 HOUR AS DATE) AS order_date
+FROM o
+LEFT JOIN ok u ON u.key = o.order_key AND u.property = 'user'
+LEFT JOIN ok pi ON pi.key = o.order_key AND pi.property = 'paymentInfo'
+LEFT JOIN ok cc ON cc.key = o.order_key AND cc.property = 'appliedCouponCodes'
+LEFT JOIN ok ad ON ad.key = o.order_key AND ad.property = 'deliveryAddress'
+LEFT JOIN ft ON ft.order_key = o.order_key
+LEFT JOIN fe ON fe.transaction_code = ft.code
+LEFT JOIN cs ON cs.order_key = o.order_key
+LEFT JOIN l ON l.order_key = o.order_key
+LEFT JOIN g ON g.order_key = o.order_key
+LEFT JOIN p ON p.code = l.sku"""

@@ -59,8 +59,9 @@ def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_l
     store = sink.read_store(spark, store_path)
     orders = O.listed_orders(landed.headers)
     fresh = S.new_orders(orders, store, day)
-    rows = landed.store_rows(salt, run_ts, orders=fresh)
-    written = sink.append(rows, store_path)
+    written = 0
+    if not fresh.isEmpty():
+        written = sink.append(landed.store_rows(salt, run_ts, orders=fresh), store_path)
     log = run_log_row(spark, run_ts, report_label("Realtime", run_ts), written,
                       duration_seconds=time.monotonic() - started)
     append_table(log, run_log_path)

@@ -9,7 +9,7 @@ several payments, consignments or products never multiply a line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.keys import order_key
@@ -24,9 +24,15 @@ ORDER_ID = ["numero_pedido", "shop_code"]
 
 def listed_orders(headers: DataFrame) -> DataFrame:
     """One row per order ``(code, shop_code)``, null shop included: its latest
-    listing, with the lookup key ``order_key`` added."""
-    latest = latest_per_key(headers, ["code", "shop_code"], ["listed_at"])
-    return latest.withColumn("order_key", order_key("code", "shop_code"))
+    listing, with the lookup key ``order_key`` added.
+
+    The listing is shuffled once, by ``order_key``; grouping on the key with
+    code and shop keeps that partitioning, so the joins with lookups and
+    children (all keyed on ``order_key``) need no further shuffle of orders.
+    """
+    keyed = headers.withColumn("order_key", order_key("code", "shop_code")).repartition("order_key")
+    latest = latest_per_key(keyed, ["order_key", "code", "shop_code"], ["listed_at"])
+    return latest.select(*headers.columns, "order_key")
 
 
 def _ids(orders: DataFrame) -> DataFrame:
@@ -77,41 +83,50 @@ LOOKUP_PROPERTIES = ("user", "paymentInfo", "appliedCouponCodes", "deliveryAddre
 
 def with_lookups(orders: DataFrame, responses: DataFrame,
                  properties=LOOKUP_PROPERTIES) -> DataFrame:
-    """Orders left-joined with the latest successful body of each lookup
-    (string column per property, null when the lookup failed)."""
+    """Orders left-joined with the latest successful response of each lookup.
+
+    Per property ``p`` two columns are added: ``p_ok`` (the lookup succeeded)
+    and ``p_d`` (its ``d`` member, parsed once with the property's schema).
+    """
     bodies = successful_bodies(responses, properties)
-    return orders.join(bodies, orders["order_key"] == bodies["key"], "left").drop("key")
+    parsed = bodies.select(
+        "key", *[c for p in properties
+                 for c in (F.col(p).isNotNull().alias(f"{p}_ok"), parse_body(F.col(p), p).alias(f"{p}_d"))])
+    joined = orders.join(parsed, orders["order_key"] == parsed["key"], "left").drop("key")
+    return joined.fillna(False, subset=[f"{p}_ok" for p in properties])
+
+
+def _lookup(prop: str) -> tuple[Column, Column]:
+    """(succeeded, parsed body) columns of a lookup added by :func:`with_lookups`."""
+    return F.col(f"{prop}_ok"), F.col(f"{prop}_d")
 
 
 def customer_columns() -> list[Column]:
-    failed = F.col("user").isNull()
-    d = parse_body(F.col("user"), "user")
+    ok, d = _lookup("user")
 
     def pick(f):
-        return F.when(failed, F.lit(NA)).otherwise(d[f])
+        return F.when(ok, d[f]).otherwise(F.lit(NA))
     return [pick("uid").alias("codigo_unico_cliente"), pick("name").alias("nome_cliente"),
             pick("VACPF").alias("cpf"), pick("VAMobile").alias("celular")]
 
 
 def coupon_columns() -> list[Column]:
-    failed = F.col("appliedCouponCodes").isNull()
-    results = F.coalesce(parse_body(F.col("appliedCouponCodes"), "appliedCouponCodes")["results"],
-                         F.array().cast("array<struct<value:string>>"))
+    ok, d = _lookup("appliedCouponCodes")
+    results = F.coalesce(d["results"], F.array().cast("array<struct<value:string>>"))
     n = F.size(results)
-    first = F.when(failed, F.lit(NA)).when(n >= 1, F.get(results, 0)["value"]).otherwise(F.lit(""))
-    second = F.when(failed, F.lit(NA)).when(n >= 2, F.get(results, 1)["value"]).otherwise(F.lit(NA))
+    first = F.when(~ok, F.lit(NA)).when(n >= 1, F.get(results, 0)["value"]).otherwise(F.lit(""))
+    second = F.when(~ok, F.lit(NA)).when(n >= 2, F.get(results, 1)["value"]).otherwise(F.lit(NA))
     return [first.alias("cupom_interno"), second.alias("cupom_carrinho")]
 
 
 def payment_info_columns() -> list[Column]:
-    failed = F.col("paymentInfo").isNull()
-    d = parse_body(F.col("paymentInfo"), "paymentInfo")
+    ok, d = _lookup("paymentInfo")
 
     def text(f):
-        return F.when(failed, F.lit(NA)).otherwise(d[f])
+        return F.when(ok, d[f]).otherwise(F.lit(NA))
     return [
-        F.when(~failed, d["VAInstallment"].try_cast("bigint")).alias("qtd_parcelas"),
-        F.when(~failed, to_money(d["VAInstallmentValue"])).alias("valor_parcela"),
+        F.when(ok, d["VAInstallment"].try_cast("bigint")).alias("qtd_parcelas"),
+        F.when(ok, to_money(d["VAInstallmentValue"])).alias("valor_parcela"),
         text("code").alias("codigo_ident_pgto"), text("VACardType").alias("bandeira_cartao"),
     ]
 
@@ -120,11 +135,10 @@ ADDRESS_STREET = ("streetname", "streetnumber", "complement", "town", "postalcod
 
 
 def address_columns(keep_street: bool = False) -> list[Column]:
-    failed = F.col("deliveryAddress").isNull()
-    d = parse_body(F.col("deliveryAddress"), "deliveryAddress")
+    ok, d = _lookup("deliveryAddress")
 
     def text(f):
-        return F.when(failed, F.lit(NA)).otherwise(d[f])
+        return F.when(ok, d[f]).otherwise(F.lit(NA))
     cols = [text("id").alias("region_id"), text("integrationKey").alias("region_key")]
     if keep_street:
         cols += [text(f).alias(f) for f in ADDRESS_STREET]
@@ -132,9 +146,8 @@ def address_columns(keep_street: bool = False) -> list[Column]:
 
 
 def region_columns() -> list[Column]:
-    failed = F.col("deliveryAddress").isNull()
-    d = parse_body(F.col("deliveryAddress"), "deliveryAddress")
-    return [F.when(failed, F.lit(NA)).otherwise(d["region"]["isocodeShort"]).alias("regional")]
+    ok, d = _lookup("deliveryAddress")
+    return [F.when(ok, d["region"]["isocodeShort"]).otherwise(F.lit(NA)).alias("regional")]
 
 
 def lookup_entity(orders: DataFrame, responses: DataFrame, prop: str, columns) -> DataFrame:
@@ -145,11 +158,10 @@ def lookup_entity(orders: DataFrame, responses: DataFrame, prop: str, columns) -
 def pseudonymized_contacts(orders: DataFrame, responses: DataFrame, salt: str) -> DataFrame:
     from orderflow.functions.privacy import pseudonymize
     joined = with_lookups(orders, responses, ("user",))
-    failed = F.col("user").isNull()
-    d = parse_body(F.col("user"), "user")
+    ok, d = _lookup("user")
 
     def hashed_or_na(f):
-        return F.when(failed, F.lit(NA)).otherwise(pseudonymize(d[f], salt))
+        return F.when(ok, pseudonymize(d[f], salt)).otherwise(F.lit(NA))
     return joined.select(
         F.col("code").alias("numero_pedido"), "shop_code",
         pseudonymize("email", salt).alias("email_ordem"),
@@ -222,12 +234,33 @@ ENTRY_TEXT = ("codigo_transacao_pgto", "status_transacao", "status_transacao_det
 
 def payment_per_order(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Per order key: its first latest transaction and that transaction's
-    latest entry, as the fact table carries them (no defaults applied yet)."""
-    first = latest_transaction_first(transactions)
-    latest_entry = latest_entry_per_transaction(entries)
-    return (first.drop("pos")
-                 .join(latest_entry, first["code"] == latest_entry["transaction_code"], "left")
-                 .drop("transaction_code").withColumn("_has_payment", F.lit(True)))
+    latest entry, as the fact table carries them (no defaults applied yet).
+
+    Transactions are joined with their timed entries by code, then one
+    aggregate per order takes the greatest ``(transaction time, -pos, ...,
+    entry time, -entry pos, ...)``: the lexicographic maximum picks the latest
+    transaction (lowest pos on ties) and, within it, the latest entry (lowest
+    pos on ties).  A transaction without timed entries keeps null entry fields.
+    """
+    tx = transactions.where(F.col("transaction_time").isNotNull()).select(
+        "order_key", "transaction_time", (-F.col("pos")).alias("neg_pos"), "code", "fi_status",
+        "fi_code", "authorization_code", "request_id", "request_token", "payment_provider")
+    en = entries.where(F.col("pt_time").isNotNull()).select(
+        F.col("transaction_code"), F.col("pt_time"), (-F.col("pos")).alias("neg_entry_pos"),
+        F.col("code").alias("entry_code"), "amount", "transaction_status", "transaction_status_details")
+    joined = tx.join(en, tx["code"] == en["transaction_code"], "left").drop("transaction_code")
+    fields = [c for c in joined.columns if c != "order_key"]
+    best = joined.groupBy("order_key").agg(F.max(F.struct(*fields)).alias("p"))
+    return best.select(
+        "order_key", *[F.col(f"p.{c}").alias(c) for c in
+                       ("transaction_time", "code", "fi_status", "fi_code", "authorization_code",
+                        "request_id", "request_token", "payment_provider")],
+        F.col("p.entry_code").alias("codigo_transacao_pgto"),
+        F.col("p.pt_time").alias("data_transacao_final"),
+        F.col("p.amount").alias("valor_transacao"),
+        F.col("p.transaction_status").alias("status_transacao"),
+        F.col("p.transaction_status_details").alias("status_transacao_detalhada"),
+        F.lit(True).alias("_has_payment"))
 
 
 def payment_columns() -> list[Column]:
@@ -302,16 +335,23 @@ def distinct_lines(entries: DataFrame) -> DataFrame:
     return latest_per_key(entries, ["order_key", "pos"], ["fetched_at"])
 
 
-def gift_flags(lines: DataFrame) -> DataFrame:
-    """Per order key: its lines' gift flags (``1``/``0``) in pos order, pipe-joined."""
+def with_gift_flags(lines: DataFrame) -> DataFrame:
+    """Add ``brinde``: the order's gift flags (``1``/``0``, null as ``0``) in pos
+    order, pipe-joined, on every line of the order.
+
+    A window over the order's lines: with lines already partitioned by
+    ``order_key`` this adds no shuffle, and the lines are read once.
+    """
     flag = F.when(F.col("give_away"), F.lit("1")).otherwise(F.lit("0"))
-    items = F.array_sort(F.collect_list(F.struct(F.col("pos"), flag.alias("flag"))))
-    return lines.groupBy("order_key").agg(join_field(items, "flag").alias("brinde"))
+    whole_order = Window.partitionBy("order_key")
+    items = F.array_sort(F.collect_list(F.struct(F.col("pos"), flag.alias("flag"))).over(whole_order))
+    return lines.withColumn("brinde", join_field(items, "flag"))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """Typed line columns (plus ``extra`` columns carried through)."""
     from orderflow.functions.keys import line_sku
-    return lines.select(
+    return lines.select(*extra,
         "order_key", "pos", line_sku("integration_key").alias("sku_produto"),
         F.col("quantity").cast("bigint").alias("quantidade"),
         F.col("base_price").cast(MONEY).alias("preco_base"),
@@ -322,9 +362,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
-    lines = typed_lines(distinct_lines(entries))
-    flags = gift_flags(lines)
-    with_flags = lines.join(flags, "order_key", "left").drop("give_away")
+    lines = typed_lines(distinct_lines(entries.repartition("order_key")))
+    with_flags = with_gift_flags(lines).drop("give_away")
     return (_ids(orders).join(with_flags, "order_key", "left")
             .select("numero_pedido", "shop_code", "pos", "sku_produto", "quantidade", "preco_base",
                     "valor_total_sku", "desconto_global", "desconto_interno", "brinde"))

@@ -179,9 +179,9 @@ def shipping_lead_time_quantiles(orders: DataFrame, consignments: DataFrame,
 
 def _customers(orders: DataFrame, responses: DataFrame) -> DataFrame:
     joined = O.with_lookups(orders, responses, ("user",))
-    cpf = digits_only(parse_body(F.col("user"), "user")["VACPF"])
+    cpf = digits_only(F.col("user_d")["VACPF"])
     return joined.select("order_key", "creationtime", "total_price",
-                         F.when(F.col("user").isNotNull() & (cpf != ""), cpf).alias("customer"))
+                         F.when(F.col("user_ok") & (cpf != ""), cpf).alias("customer"))
 
 
 def approx_daily_customers(orders: DataFrame, responses: DataFrame, rsd: float = 0.01) -> DataFrame:

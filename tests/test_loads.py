@@ -31,6 +31,13 @@ def setup(spark):
     return spark, t, landed, store_path, log_path, quarantine
 
 
+def _files(path):
+    out = []
+    for folder, _, names in os.walk(path):
+        out += [os.path.join(folder, n) for n in names]
+    return sorted(out)
+
+
 def _rows(spark, path):
     return sorted(tuple(r) for r in sink.read_store(spark, path).collect())
 
@@ -40,8 +47,10 @@ def test_incremental_load_adds_new_orders_once(setup):
     before = _rows(spark, store_path)
     first = L.incremental_load(spark, landed, store_path, log_path, TODAY, SALT, RUN)
     after_first = _rows(spark, store_path)
+    files_before = _files(store_path)
     second = L.incremental_load(spark, landed, store_path, log_path, TODAY, SALT, RUN)
     assert second == 0
+    assert _files(store_path) == files_before
     assert _rows(spark, store_path) == after_first
     assert len(after_first) == len(before) + first
     assert set(before) <= set(after_first)
