@@ -36,10 +36,3 @@ def batch_ranges(today: dt.date, lookback_days: int,
         n += 1
         start = end + dt.timedelta(days=1)
     return out
-
-
-def batch_of_day(day="order_date", first_day: dt.date | None = None,
-                 batch_days: int = DEFAULT_BATCH_DAYS) -> Column:
-    """1-based batch number of a day within a window starting at ``first_day``."""
-    col = F.col(day) if isinstance(day, str) else day
-    return (F.floor(F.datediff(col, F.lit(first_day)) / F.lit(batch_days)) + 1).cast("int")

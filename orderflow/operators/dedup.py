@@ -27,8 +27,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return (df.groupBy(*keys).agg(pick.alias("_row"))
               .select(*keys, *[F.col("_row")[c].alias(c) for c in list(order_by) + rest])
               .select(*df.columns))
-
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Identical rows once (optionally over a subset of columns)."""
-    return df.dropDuplicates(list(columns)) if columns else df.distinct()

@@ -26,16 +26,6 @@ def top_with_ties(df: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
     return e.join(m, cond, "inner").select("_e.*")
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
-    """The single smallest row per group under ``order_by`` (columns or
-    expressions; wrap in ``F.desc``-free negations to sort descending)."""
-    others = [c for c in df.columns if c not in keys]
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                      *[F.col(c) for c in others])
-    return (df.groupBy(*keys).agg(F.min(packed).alias("_row"))
-              .select(*keys, *[F.col("_row")[c].alias(c) for c in others]))
-
 
 def rank_within(df: DataFrame, keys: Sequence[str], by: str, k: int,
                 rank_name: str = "rank") -> DataFrame:

@@ -203,30 +203,6 @@ def latest_transactions_all(orders: DataFrame, transactions: DataFrame) -> DataF
     return joined.select("numero_pedido", "shop_code", *_transaction_defaults(present))
 
 
-def latest_transaction_first(transactions: DataFrame) -> DataFrame:
-    """Per order key: the latest transaction, lowest ``pos`` among ties."""
-    eligible = transactions.where(F.col("transaction_time").isNotNull())
-    fields = [c for c in eligible.columns if c not in ("order_key", "transaction_time", "pos")]
-    best = F.max(F.struct(F.col("transaction_time"), (-F.col("pos")).alias("neg_pos"),
-                          *[F.col(c) for c in fields])).alias("t")
-    return (eligible.groupBy("order_key").agg(best)
-            .select("order_key", F.col("t.transaction_time").alias("transaction_time"),
-                    (-F.col("t.neg_pos")).alias("pos"), *[F.col(f"t.{c}").alias(c) for c in fields]))
-
-
-def latest_entry_per_transaction(entries: DataFrame) -> DataFrame:
-    """Per transaction code: the entry with the greatest ``pt_time``, lowest pos on ties."""
-    eligible = entries.where(F.col("pt_time").isNotNull())
-    best = F.max(F.struct(F.col("pt_time"), (-F.col("pos")).alias("neg_pos"), F.col("code"),
-                          F.col("amount"), F.col("transaction_status"),
-                          F.col("transaction_status_details"))).alias("e")
-    return eligible.groupBy("transaction_code").agg(best).select(
-        "transaction_code",
-        F.col("e.code").alias("codigo_transacao_pgto"),
-        F.col("e.pt_time").alias("data_transacao_final"),
-        F.col("e.amount").alias("valor_transacao"),
-        F.col("e.transaction_status").alias("status_transacao"),
-        F.col("e.transaction_status_details").alias("status_transacao_detalhada"))
 
 
 ENTRY_TEXT = ("codigo_transacao_pgto", "status_transacao", "status_transacao_detalhada")

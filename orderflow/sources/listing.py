@@ -9,7 +9,6 @@ the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,7 +79,3 @@ def key_lookup(headers: DataFrame, keys: DataFrame) -> DataFrame:
     a, b = headers.alias("a"), wanted.alias("b")
     match = (F.col("a.code") == F.col("b.code")) & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
     return O.order_header(O.listed_orders(a.join(b, match, "left_semi")))
-
-
-def keys_of(rows: Iterable[tuple[str, str | None]], spark) -> DataFrame:
-    return spark.createDataFrame(list(rows), "code string, shop_code string")
