@@ -140,10 +140,16 @@ def duplicate_listings(headers: DataFrame) -> DataFrame:
                    .where(F.col("times_listed") > 1))
 
 
-def refetch_candidates(orders: DataFrame, responses: DataFrame) -> DataFrame:
+def expected_lookups(orders: DataFrame) -> DataFrame:
+    """``(key, property)`` of every lookup an order needs: user, payment info,
+    coupons and delivery address, plus discounts when it has a discount total."""
     props = F.array(*[F.lit(p) for p in LOOKUPS_EXPECTED])
     wanted = F.when(F.col("total_discounts") > 0, F.array_append(props, F.lit("discounts"))).otherwise(props)
-    expected = orders.select(F.col("order_key").alias("key"), F.explode(wanted).alias("property"))
+    return orders.select(F.col("order_key").alias("key"), F.explode(wanted).alias("property"))
+
+
+def refetch_candidates(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    expected = expected_lookups(orders)
     landed = responses.groupBy("key", "property").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.struct("fetched_at", "status"))["status"].alias("last_status"),

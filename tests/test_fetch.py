@@ -1,4 +1,5 @@
-from orderflow.sources.fetch import encode_key, fetch_lookups, fetch_with_retries
+from orderflow.sources.fetch import (ReplayTransport, bucket_of, encode_key, fetch_lookups,
+                                     fetch_with_retries, lookup_requests, record_responses)
 from orderflow.sources.lookups import decode_envelope
 
 
@@ -33,8 +34,8 @@ def test_connection_errors_are_landed():
 
 def test_fetch_lookups_lands_every_key_and_property(spark):
     keys = spark.createDataFrame([("001|LJ1",), ("001|LJ1",), ("002|null",)], "key string")
-    landed = fetch_lookups(keys, FlakyService, properties=("user", "paymentInfo"), partitions=2,
-                           retries=3, pause_seconds=0)
+    requests = lookup_requests(keys, ("user", "paymentInfo"))
+    landed = fetch_lookups(requests, FlakyService, partitions=2, retries=3, pause_seconds=0)
     rows = landed.collect()
     assert sorted((r.key, r.property, r.status) for r in rows) == [
         ("001|LJ1", "paymentInfo", 200), ("001|LJ1", "user", 200),
@@ -45,3 +46,29 @@ def test_fetch_lookups_lands_every_key_and_property(spark):
 
 def test_encode_key():
     assert encode_key("001|LJ 1/x") == "001%7CLJ%201/x"
+
+
+def test_replay_follows_landing_order_and_buckets_match_spark(spark):
+    import datetime as dt
+    import uuid
+    from pyspark.sql import functions as F
+    from orderflow.session import shared_dir
+    t = dt.datetime(2026, 12, 1, 10, 0, 0)
+    # made-up landed history: a failure then a success, a success only, and a lookup never landed
+    history = spark.createDataFrame([
+        ("001|LJ1", "user", 503, "<html>busy</html>", t),
+        ("001|LJ1", "user", 200, '{"d":{"uid":"a"}}', t + dt.timedelta(seconds=30)),
+        ("002|null", "user", 200, '{"d":{"uid":"b"}}', t)],
+        "key string, property string, status int, body string, fetched_at timestamp_ntz")
+    folder = f"{shared_dir(spark)}/recording-{uuid.uuid4().hex[:8]}"
+    record_responses(history, folder, buckets=4)
+    spark_buckets = {r.key: r.bucket for r in spark.read.parquet(folder).select("key", "bucket").collect()}
+    assert all(bucket_of(k, 4) == b for k, b in spark_buckets.items())
+    requests = spark.createDataFrame([("001|LJ1", "user"), ("002|null", "user"), ("003|LJ1", "user")],
+                                     "key string, property string")
+    landed = fetch_lookups(requests, lambda: ReplayTransport(folder, 4), partitions=2, retries=2,
+                           pause_seconds=0, buckets=4)
+    got = {r.key: (r.status, r.body) for r in landed.collect()}
+    assert got["001|LJ1"] == (200, '{"d":{"uid":"a"}}')
+    assert got["002|null"] == (200, '{"d":{"uid":"b"}}')
+    assert got["003|LJ1"][0] == 599
