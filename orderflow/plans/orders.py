@@ -26,13 +26,12 @@ def listed_orders(headers: DataFrame) -> DataFrame:
     """One row per order ``(code, shop_code)``, null shop included: its latest
     listing, with the lookup key ``order_key`` added.
 
-    The listing is shuffled once, by ``order_key``; grouping on the key with
-    code and shop keeps that partitioning, so the joins with lookups and
-    children (all keyed on ``order_key``) need no further shuffle of orders.
+    A grouped aggregate: repeated listings of an order are combined map-side
+    before the shuffle, so even an order listed a very large number of times
+    never lands in one task as a whole.
     """
-    keyed = headers.withColumn("order_key", order_key("code", "shop_code")).repartition("order_key")
-    latest = latest_per_key(keyed, ["order_key", "code", "shop_code"], ["listed_at"])
-    return latest.select(*headers.columns, "order_key")
+    latest = latest_per_key(headers, ["code", "shop_code"], ["listed_at"])
+    return latest.withColumn("order_key", order_key("code", "shop_code"))
 
 
 def _ids(orders: DataFrame) -> DataFrame:
@@ -315,8 +314,8 @@ def with_gift_flags(lines: DataFrame) -> DataFrame:
     """Add ``brinde``: the order's gift flags (``1``/``0``, null as ``0``) in pos
     order, pipe-joined, on every line of the order.
 
-    A window over the order's lines: with lines already partitioned by
-    ``order_key`` this adds no shuffle, and the lines are read once.
+    A window over the order's (already deduplicated) lines, so the lines are
+    read once; the flags text of an order is as long as its line count.
     """
     flag = F.when(F.col("give_away"), F.lit("1")).otherwise(F.lit("0"))
     whole_order = Window.partitionBy("order_key")
@@ -338,7 +337,7 @@ def typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
-    lines = typed_lines(distinct_lines(entries.repartition("order_key")))
+    lines = typed_lines(distinct_lines(entries))
     with_flags = with_gift_flags(lines).drop("give_away")
     return (_ids(orders).join(with_flags, "order_key", "left")
             .select("numero_pedido", "shop_code", "pos", "sku_produto", "quantidade", "preco_base",

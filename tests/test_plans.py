@@ -30,3 +30,27 @@ def test_loaded_keys_prunes_store_partitions(spark):
     sink.seed(Tables(spark, base).order_line_store, path)
     plan = _plan(S.loaded_keys(sink.read_store(spark, path), dt.date(2026, 12, 19)))
     assert "PartitionFilters: [isnotnull(order_date" in plan
+
+
+def test_dedups_combine_copies_before_the_shuffle(spark):
+    from orderflow.plans import orders as O
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    t = Tables(spark, base)
+    for df in (O.listed_orders(t.order_headers), O.distinct_lines(t.order_entries)):
+        plan = _plan(df)
+        assert "partial_max" in plan
+        assert plan.index("partial_max") > plan.index("Exchange")
+
+
+def test_hot_copy_group_keeps_whole_result(spark):
+    from tests import builders as B
+    from orderflow.plans import orders as O
+    # made-up listing: one order listed 30,000 times (a third of the rows) among 60,000 others
+    hot = [B.header("00000000001", page=i % 50 + 1,
+                    listed=B.T0 + dt.timedelta(seconds=i)) for i in range(30000)]
+    cold = [B.header(f"{i + 2:011d}") for i in range(60000)]
+    headers = spark.createDataFrame(hot + cold, B.HEADERS)
+    orders = O.listed_orders(headers)
+    assert orders.count() == 60001
+    row = orders.where("code = '00000000001'").first()
+    assert row.listed_at == B.T0 + dt.timedelta(seconds=29999)
