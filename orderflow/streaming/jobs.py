@@ -27,7 +27,13 @@ def new_orders_batch(spark: SparkSession, listings: DataFrame, landed: Landed, s
                      salt: str, run_ts: dt.datetime) -> int:
     """Append the order lines of the listed orders not stored for their business day."""
     orders = O.listed_orders(listings).withColumn("_day", business_day("creationtime"))
-    stored = S.stored_orders(sink.read_store(spark, store_path)).distinct()
+    # Only the store partitions of the days this batch touches are read (a
+    # batch spans a few days; late listings reach back at most ~40).
+    days = [r[0] for r in orders.select("_day").where(F.col("_day").isNotNull()).distinct().collect()]
+    if not days:
+        return 0
+    stored = (S.stored_orders(sink.read_store(spark, store_path))
+              .where(F.col("order_date").isin(days)).distinct())
     a, b = orders.alias("a"), stored.alias("b")
     match = ((F.col("a.code") == F.col("b.numero_pedido"))
              & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
