@@ -171,3 +171,45 @@ SELECT ps.code AS sku, ps.name, ps.supercategories[1].name AS categoria_nvl_1, l
        st.stock::BIGINT AS stock, ps.approval_status
 FROM ps LEFT JOIN lp ON lp.product_key = ps.integration_key
         LEFT JOIN st ON st.product_code = ps.code"""
+
+
+PRODUCT_DATASHEET_SQL = f"""
+WITH {PRODUCT_PER_SKU_CTE},
+f AS (SELECT code AS sku, unnest(features) AS f, generate_subscripts(features, 1) AS i FROM ps),
+firsts AS (SELECT sku, f.qualifier AS qualifier, min(i) AS first_i FROM f GROUP BY 1, 2),
+cls AS (SELECT sku, arg_max(qualifier, first_i) AS q FROM firsts GROUP BY 1),
+a AS (SELECT sku, split_part(f.qualifier, '.', 3) AS attr, f.value AS value, i FROM f)
+SELECT ps.code AS sku,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.sku = ps.code AND a.attr = 'marca')
+            THEN (SELECT a.value FROM a WHERE a.sku = ps.code AND a.attr = 'marca' ORDER BY a.i LIMIT 1)
+            ELSE '' END AS marca,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.sku = ps.code AND a.attr = 'modelo')
+            THEN (SELECT a.value FROM a WHERE a.sku = ps.code AND a.attr = 'modelo' ORDER BY a.i LIMIT 1)
+            ELSE '' END AS modelo,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.sku = ps.code AND a.attr = 'codigofabricante')
+            THEN (SELECT a.value FROM a WHERE a.sku = ps.code AND a.attr = 'codigofabricante' ORDER BY a.i LIMIT 1)
+            ELSE '' END AS codigofabricante,
+       CASE WHEN EXISTS (SELECT 1 FROM a WHERE a.sku = ps.code AND a.attr = 'ean')
+            THEN (SELECT a.value FROM a WHERE a.sku = ps.code AND a.attr = 'ean' ORDER BY a.i LIMIT 1)
+            ELSE '' END AS ean,
+       CASE WHEN coalesce(len(ps.features), 0) = 0 THEN 'NA'
+            ELSE split_part(split_part(cls.q, '/', 3), 'Classificacao', 1) END AS classe
+FROM ps LEFT JOIN cls ON cls.sku = ps.code"""
+
+# Coupon, target product and discount terms, as regular expressions over the JSON text.
+PROMOTION_TERMS_SELECT = f"""
+SELECT code,
+       CASE WHEN coalesce(contains(conditions, 'coupons'), false) THEN 'S' ELSE 'N' END AS coupon_flag,
+       coalesce(nullif(regexp_extract(array_to_string(regexp_extract_all(conditions, '"value":\\["(\\w+)', 1), ' '),
+                                      '\\w+\\d+'), ''),
+                nullif(regexp_extract(array_to_string(regexp_extract_all(conditions, '"value":\\["(\\w+)', 1), ' '),
+                                      '\\w+_\\w+'), '')) AS coupon,
+       nullif(regexp_extract(conditions, '\\w+::{D.PROMOTION_CATALOG}'), '') AS product_ref,
+       split_part(nullif(regexp_extract(conditions, '\\w+::{D.PROMOTION_CATALOG}'), ''), ':', 1) AS product_sku,
+       TRY_CAST(nullif(regexp_extract(actions, '"value":(?:\\{{"BRL":)?(\\d+)', 1), '') AS BIGINT) AS discount,
+       CASE WHEN actions IS NULL THEN NULL
+            WHEN regexp_matches(actions, '"value":\\d') THEN 'Percentil'
+            WHEN regexp_matches(actions, '"value":\\{{"BRL":\\d') THEN 'Real' ELSE 'na' END AS kind
+FROM promotion_rules"""
+
+PROMOTION_RULE_TERMS_SQL = PROMOTION_TERMS_SELECT

@@ -477,3 +477,34 @@ STRINGIFY_EXPORT_SQL = (
     "SELECT "
     + ", ".join(f"coalesce(CAST(f.{name} AS VARCHAR), '{D.MARKER}') AS {name}" for name in X.FACT_COLUMNS)
     + f", f.order_date FROM ({ORDER_LINE_FACT_SQL}) f")
+
+ENCODE_LOOKUP_KEY_SQL = f"""
+WITH {LISTED_ORDERS_CTE}
+SELECT DISTINCT order_key,
+       replace(replace(replace(url_encode(order_key), '%2F', '/'), '%2A', '*'), '~', '%7E') AS encoded
+FROM o"""
+
+REGION_LOCALIZED_NAMES_SQL = f"""
+WITH {REGIONS_CTE},
+n AS (SELECT json_extract_string(body, '$.d.region.isocode') AS region_isocode, fetched_at,
+             json_extract_string(body, '$.d.region.localizedAttributes.results[' || i || '].language') AS language,
+             json_extract_string(body, '$.d.region.localizedAttributes.results[' || i || '].name') AS name
+      FROM r, range(coalesce(json_array_length(body, '$.d.region.localizedAttributes.results'), 0)::BIGINT) t(i))
+SELECT region_isocode, language, name FROM (
+  SELECT *, row_number() OVER (PARTITION BY region_isocode, language
+                               ORDER BY fetched_at DESC, name DESC NULLS LAST) AS rn_ FROM n
+  WHERE region_isocode IS NOT NULL)
+WHERE rn_ = 1"""
+
+ORDER_DISCOUNTS_SQL = f"""
+WITH {SUCCESSFUL_LOOKUPS_CTE},
+d AS (SELECT key, i, body FROM ok, range(coalesce(json_array_length(body, '$.d.results'), 0)::BIGINT) t(i)
+      WHERE property = 'discounts')
+SELECT split_part(key, '|', 1) AS numero_pedido, nullif(split_part(key, '|', 2), 'null') AS shop_code,
+       i::INTEGER AS pos, json_extract_string(body, '$.d.results[' || i || '].code') AS code,
+       TRY_CAST(json_extract_string(body, '$.d.results[' || i || '].value') AS DECIMAL(18,2)) AS value,
+       TRY_CAST(json_extract_string(body, '$.d.results[' || i || '].absolute') AS BOOLEAN) AS absolute,
+       json_extract_string(body, '$.d.results[' || i || '].currency') AS currency,
+       TRY_CAST(json_extract_string(body, '$.d.results[' || i || '].appliedValue') AS DECIMAL(18,2))
+         AS applied_value
+FROM d"""

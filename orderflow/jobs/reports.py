@@ -197,3 +197,30 @@ SELECT sha256(cust || '{D.SALT}') AS customer, count(*)::BIGINT AS orders,
        max(CAST(creationtime - INTERVAL 3 HOUR AS DATE)) AS last_day,
        sum(total_price)::DECIMAL(18,2) AS total_value
 FROM c WHERE cust IS NOT NULL AND cust <> '' GROUP BY cust"""
+
+
+COUPON_REDEMPTION_SQL = f"""
+WITH {LISTED_ORDERS_CTE}, {SUCCESSFUL_LOOKUPS_CTE},
+c AS (SELECT DISTINCT o.order_key, o.total_price,
+             trim(json_extract_string(ok.body, '$.d.results[' || i || '].value')) AS coupon
+      FROM o JOIN ok ON ok.key = o.order_key AND ok.property = 'appliedCouponCodes',
+           range(coalesce(json_array_length(ok.body, '$.d.results'), 0)::BIGINT) t(i))
+SELECT coupon, count(*)::BIGINT AS orders, sum(total_price)::DECIMAL(18,2) AS order_value
+FROM c WHERE coupon IS NOT NULL AND coupon <> '' GROUP BY coupon"""
+
+
+def _promotion_target_sales_sql() -> str:
+    from orderflow.jobs.catalog import PROMOTION_TERMS_SELECT
+    return f"""
+WITH {LISTED_ORDERS_CTE}, {LINES_CTE},
+terms AS ({PROMOTION_TERMS_SELECT}),
+r AS (SELECT p.code, p.start_date, terms.product_sku FROM promotion_rules p JOIN terms USING (code)
+      WHERE p.status = 'PUBLISHED' AND terms.product_sku IS NOT NULL),
+dl AS (SELECT l.sku, o.creationtime, l.quantity, l.total_price FROM l JOIN o ON o.order_key = l.order_key)
+SELECT r.code, r.product_sku, count(dl.sku)::BIGINT AS lines,
+       coalesce(sum(dl.quantity), 0)::BIGINT AS units, coalesce(sum(dl.total_price), 0)::DECIMAL(18,2) AS revenue
+FROM r LEFT JOIN dl ON dl.sku = r.product_sku AND dl.creationtime >= r.start_date
+GROUP BY r.code, r.product_sku"""
+
+
+PROMOTION_TARGET_SALES_SQL = _promotion_target_sales_sql()

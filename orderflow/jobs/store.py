@@ -279,3 +279,76 @@ def store_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     target = fresh_dir(spark, "quarantine-store-quality")
     append_table(failing, target)
     return spark.read.parquet(target)
+
+
+_WINDOW_FIRST = D.TODAY - L.dt.timedelta(days=D.LOOKBACK_DAYS)
+_WINDOW_LAST = D.TODAY - L.dt.timedelta(days=1)
+
+DELETE_DATE_RANGE_SQL = f"""
+SELECT * FROM order_line_store
+WHERE order_date IS NULL OR NOT (order_date BETWEEN DATE '{_WINDOW_FIRST}' AND DATE '{_WINDOW_LAST}')"""
+
+LOOKBACK_BATCHES_SQL = f"""
+WITH {LISTED_ORDERS_CTE},
+b AS (SELECT (g + 1)::INTEGER AS batch,
+             CAST(DATE '{_WINDOW_FIRST}' + INTERVAL (g * {D.BATCH_DAYS}) DAY AS DATE) AS first_day,
+             CAST(least(DATE '{_WINDOW_FIRST}' + INTERVAL (g * {D.BATCH_DAYS} + {D.BATCH_DAYS} - 1) DAY,
+                        DATE '{_WINDOW_LAST}') AS DATE) AS last_day
+      FROM range(0, CAST(ceil({D.LOOKBACK_DAYS} / {D.BATCH_DAYS}) AS BIGINT)) t(g)),
+d AS (SELECT CAST(creationtime - INTERVAL 3 HOUR AS DATE) AS bd FROM o WHERE creationtime IS NOT NULL)
+SELECT batch, first_day, last_day,
+       (SELECT count(*) FROM d WHERE d.bd BETWEEN b.first_day AND b.last_day)::BIGINT AS orders
+FROM b"""
+
+FAILED_BATCH_QUARANTINE_SQL = f"""
+WITH {LISTED_ORDERS_CTE},
+b AS (SELECT g + 1 AS batch,
+             CAST(DATE '{_WINDOW_FIRST}' + INTERVAL (g * {D.BATCH_DAYS}) DAY AS DATE) AS first_day,
+             CAST(least(DATE '{_WINDOW_FIRST}' + INTERVAL (g * {D.BATCH_DAYS} + {D.BATCH_DAYS} - 1) DAY,
+                        DATE '{_WINDOW_LAST}') AS DATE) AS last_day
+      FROM range(0, CAST(ceil({D.LOOKBACK_DAYS} / {D.BATCH_DAYS}) AS BIGINT)) t(g)),
+bad AS (SELECT * FROM b WHERE EXISTS (SELECT 1 FROM (VALUES {", ".join(f"(DATE '{d}')" for d in D.FAILED_DAYS)}) f(d)
+                                      WHERE f.d BETWEEN b.first_day AND b.last_day)),
+x AS (SELECT bad.batch, strftime(o.va_creation_time, '%Y-%m-%d %H:%M:%S') AS t
+      FROM o JOIN bad ON CAST(o.creationtime - INTERVAL 3 HOUR AS DATE) BETWEEN bad.first_day AND bad.last_day)
+SELECT coalesce(string_agg(DISTINCT t, ',' ORDER BY t), '') AS failed_dates FROM x GROUP BY batch"""
+
+RUN_LOG_APPEND_SQL = f"""
+SELECT * FROM load_runs
+UNION ALL
+SELECT TIMESTAMP '{D.RUN_TS}', 'Carga pedidos Realtime - {D.RUN_TS:%H:%M}', 0, false, NULL, 0.0"""
+
+LATE_DATA_REPAIR_SQL = f"""
+WITH {LISTED_ORDERS_CTE},
+w AS (SELECT code, shop_code, CAST(creationtime - INTERVAL 3 HOUR AS DATE) AS d,
+             coalesce(status_code, 'na') AS st FROM o
+      WHERE CAST(creationtime - INTERVAL 3 HOUR AS DATE) BETWEEN DATE '{_WINDOW_FIRST}' AND DATE '{_WINDOW_LAST}'),
+s AS (SELECT numero_pedido, nullif(shop_code, 'None') AS shop, order_date, status_pedido FROM order_line_store
+      WHERE order_date BETWEEN DATE '{_WINDOW_FIRST}' AND DATE '{_WINDOW_LAST}'),
+r AS (SELECT w.code AS numero_pedido, w.shop_code, w.d AS order_date,
+        CASE WHEN NOT EXISTS (SELECT 1 FROM s WHERE s.numero_pedido = w.code
+                              AND s.shop IS NOT DISTINCT FROM w.shop_code AND s.order_date = w.d) THEN 'missing'
+             WHEN EXISTS (SELECT 1 FROM s WHERE s.numero_pedido = w.code AND s.shop IS NOT DISTINCT FROM w.shop_code
+                          AND s.order_date = w.d AND s.status_pedido IS DISTINCT FROM w.st) THEN 'changed'
+        END AS reason FROM w)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+STORED_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT numero_pedido, nullif(shop_code, 'None') AS shop_code, status_pedido,
+                  min(data_request) AS f FROM order_line_store GROUP BY 1, 2, 3)
+SELECT numero_pedido, shop_code,
+       list(status_pedido ORDER BY f NULLS FIRST, status_pedido NULLS FIRST) AS statuses,
+       (count(*) - 1)::INTEGER AS changes
+FROM r GROUP BY 1, 2"""
+
+STORE_QUALITY_CHECK_SQL = r"""
+WITH c AS (
+  SELECT uuid, numero_pedido, order_date, list_filter([
+    CASE WHEN NOT coalesce(regexp_full_match(quantidade, '[0-9]+'), false) THEN 'quantity' END,
+    CASE WHEN NOT coalesce(regexp_full_match(valor_total_sku, '[+-]?[0-9]+(\.[0-9]+)?'), false) THEN 'amount' END,
+    CASE WHEN NOT coalesce(cpf = 'na' OR regexp_full_match(cpf, '[0-9a-f]{64}'), false) THEN 'cpf' END,
+    CASE WHEN coalesce(CASE WHEN regexp_full_match(substr(data_criacao_pedido, 1, 10), '\d{4}-\d{2}-\d{2}')
+                            THEN TRY_CAST(substr(data_criacao_pedido, 1, 10) AS DATE) END <> order_date, true)
+         THEN 'date' END], lambda x: x IS NOT NULL) AS reasons
+  FROM order_line_store)
+SELECT * FROM c WHERE len(reasons) > 0"""

@@ -15,8 +15,8 @@ from orderflow.functions.keys import token
 from orderflow.operators.dedup import latest_per_key
 from orderflow.operators.ranking import top_with_ties
 
-ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+ISO_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+ISO_SPACE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 
 def distinct_products(products: DataFrame) -> DataFrame:

@@ -107,7 +107,7 @@ def failed_batches(today: dt.date, lookback_days: int, failed_days: Iterable[dt.
 
 def quarantine_rows(orders: DataFrame, batches: list[tuple[int, dt.date, dt.date]]) -> DataFrame:
     """One row per failed batch with orders: its orders' distinct local creation
-    times, ascending, comma-joined."""
+    times (``yyyy-MM-dd HH:mm:ss``), ascending, comma-joined; null times skipped."""
     day = business_day("creationtime")
     batch = None
     for n, first, last in batches:
@@ -115,12 +115,11 @@ def quarantine_rows(orders: DataFrame, batches: list[tuple[int, dt.date, dt.date
         batch = F.when(hit, F.lit(n)) if batch is None else batch.when(hit, F.lit(n))
     if batch is None:
         return orders.where(F.lit(False)).select(F.lit("").alias("failed_dates"))
-    times = (orders.select(batch.alias("batch"), "va_creation_time")
-                   .where(F.col("batch").isNotNull() & F.col("va_creation_time").isNotNull())
-                   .select("batch", F.date_format("va_creation_time", "yyyy-MM-dd HH:mm:ss").alias("t"))
-                   .distinct())
+    times = (orders.select(batch.alias("batch"),
+                           F.date_format("va_creation_time", "yyyy-MM-dd HH:mm:ss").alias("t"))
+                   .where(F.col("batch").isNotNull()))
     return times.groupBy("batch").agg(
-        F.array_join(F.array_sort(F.collect_list("t")), ",").alias("failed_dates")).select("failed_dates")
+        F.array_join(F.array_sort(F.collect_set("t")), ",").alias("failed_dates")).select("failed_dates")
 
 
 def _batch_text(first: dt.date, last: dt.date) -> str:
