@@ -473,10 +473,14 @@ LEFT JOIN l ON l.order_key = o.order_key
 LEFT JOIN g ON g.order_key = o.order_key
 LEFT JOIN p ON p.code = l.sku"""
 
-STRINGIFY_EXPORT_SQL = (
-    "SELECT "
-    + ", ".join(f"coalesce(CAST(f.{name} AS VARCHAR), '{D.MARKER}') AS {name}" for name in X.FACT_COLUMNS)
-    + f", f.order_date FROM ({ORDER_LINE_FACT_SQL}) f")
+def stringify_sql(fact_sql: str) -> str:
+    """The stored-layout text rendering of a fact statement."""
+    return ("SELECT "
+            + ", ".join(f"coalesce(CAST(f.{name} AS VARCHAR), '{D.MARKER}') AS {name}" for name in X.FACT_COLUMNS)
+            + f", f.order_date FROM ({fact_sql}) f")
+
+
+STRINGIFY_EXPORT_SQL = stringify_sql(ORDER_LINE_FACT_SQL)
 
 ENCODE_LOOKUP_KEY_SQL = f"""
 WITH {LISTED_ORDERS_CTE}

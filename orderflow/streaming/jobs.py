@@ -47,15 +47,24 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
                       files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Continuously append newly listed orders as order-line rows.
 
-    Stored orders are never updated.  A micro-batch replayed after a failure
-    finds its orders already stored and adds nothing, so no state store is
-    needed; the checkpoint records which landed files were processed.
+    An order is added once, from its first listing: a streaming aggregate
+    keeps each order's earliest listing in the state store, so later
+    listings of the order (even with another creation day) change nothing,
+    whatever the micro-batch boundaries.  Each micro-batch appends the orders
+    it touched that have no stored row for their business day; stored orders
+    are never updated, and a batch replayed after a failure finds its orders
+    already stored.  The checkpoint holds the processed files and the state.
     """
+    columns = [f.name for f in listing_schema.fields if f.name not in ("code", "shop_code", "listed_at")]
+    first = F.min(F.struct("listed_at", *columns)).alias("l")
+    stream = _source(spark, listing_dir, listing_schema, files_per_trigger).groupBy("code", "shop_code").agg(first)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_orders_batch(spark, batch, landed, store_path, salt, run_ts)
+        listings = batch.select("code", "shop_code", *[F.col(f"l.{c}").alias(c) for c in ["listed_at", *columns]])
+        new_orders_batch(spark, listings, landed, store_path, salt, run_ts)
 
-    stream = _source(spark, listing_dir, listing_schema, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
