@@ -8,8 +8,10 @@ name returns with the default parameters.  The test suite compares both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.functions.calendar import business_day
+from orderflow.functions.encoding import encode_lookup_key as encode
 from orderflow.jobs import defaults as D
 from orderflow.plans import fact as X
 from orderflow.plans import orders as O
@@ -208,7 +210,6 @@ FROM o"""
 
 def encode_lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct order key percent-encoded for a lookup address."""
-    from orderflow.functions.encoding import encode_lookup_key as encode
     _, orders = _orders(spark, data_dir)
     return orders.select("order_key").distinct().select("order_key", encode("order_key").alias("encoded"))
 
@@ -315,7 +316,7 @@ def order_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's consignments as pipe-joined codes, invoices and ERP errors."""
     t, orders = _orders(spark, data_dir)
     cons = O.consignments_per_order(t.consignments)
-    joined = O._ids(orders).join(cons, "order_key", "left")
+    joined = O.order_ids(orders).join(cons, "order_key", "left")
     return joined.select("numero_pedido", "shop_code",
                          *O.consignment_columns(include_status=False))
 
@@ -349,8 +350,7 @@ def consignment_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses of each order's consignments, pipe-joined in source order."""
     t, orders = _orders(spark, data_dir)
     cons = O.consignments_per_order(t.consignments).select("order_key", "status_macro")
-    joined = O._ids(orders).join(cons, "order_key", "left")
-    from pyspark.sql import functions as F
+    joined = O.order_ids(orders).join(cons, "order_key", "left")
     return joined.select("numero_pedido", "shop_code",
                          F.coalesce("status_macro", F.lit("na")).alias("status_macro"))
 

@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.keys import order_key
+from orderflow.functions.keys import line_sku, order_key, token
+from orderflow.functions.privacy import pseudonymize
 from orderflow.functions.values import MONEY, NA, parse_discount, text_or, to_money
 from orderflow.operators.dedup import latest_per_key
 from orderflow.operators.lists import join_field, sorted_items
 from orderflow.operators.ranking import top_with_ties
 from orderflow.sources.lookups import parse_body, successful_bodies
 
-ORDER_ID = ["numero_pedido", "shop_code"]
-
 
 def listed_orders(headers: DataFrame) -> DataFrame:
     """One row per order ``(code, shop_code)``, null shop included: its latest
@@ -34,7 +33,8 @@ def listed_orders(headers: DataFrame) -> DataFrame:
     return latest.withColumn("order_key", order_key("code", "shop_code"))
 
 
-def _ids(orders: DataFrame) -> DataFrame:
+def order_ids(orders: DataFrame) -> DataFrame:
+    """``numero_pedido, shop_code, order_key`` of each listed order."""
     return orders.select(F.col("code").alias("numero_pedido"), "shop_code", "order_key")
 
 
@@ -155,7 +155,6 @@ def lookup_entity(orders: DataFrame, responses: DataFrame, prop: str, columns) -
 
 
 def pseudonymized_contacts(orders: DataFrame, responses: DataFrame, salt: str) -> DataFrame:
-    from orderflow.functions.privacy import pseudonymize
     joined = with_lookups(orders, responses, ("user",))
     ok, d = _lookup("user")
 
@@ -170,26 +169,16 @@ def pseudonymized_contacts(orders: DataFrame, responses: DataFrame, salt: str) -
 
 # --- payments --------------------------------------------------------------
 
-TRANSACTION_FIELDS = {
-    "code": "codigo_transacao", "transaction_time": "data_transacao_pgto",
-    "fi_status": "fii_status", "fi_code": "fii_codigo",
-    "authorization_code": "fii_autorizacao", "request_id": "codigo_requisicao",
-    "request_token": "token_requisicao", "payment_provider": "provedor_pagamento",
-}
-
-
 def _transaction_defaults(present: Column) -> list[Column]:
-    out = [F.col("pos"), F.col("code").alias("codigo_transacao"),
-           F.col("transaction_time").alias("data_transacao_pgto")]
-    for src, dst in TRANSACTION_FIELDS.items():
-        if src in ("code", "transaction_time"):
-            continue
-        if src == "fi_code":
-            out.append(F.coalesce(F.col(src), F.lit("")).alias(dst))
-        else:
-            out.append(F.when(present, F.col(src)).otherwise(F.lit(NA)).alias(dst))
-    out[1] = F.when(present, F.col("code")).otherwise(F.lit(NA)).alias("codigo_transacao")
-    return out
+    """Transaction columns; an order without a qualifying transaction gets
+    ``''`` as its code from the financial institution and ``na`` as text."""
+    def text(src):
+        return F.when(present, F.col(src)).otherwise(F.lit(NA))
+    return [F.col("pos"), text("code").alias("codigo_transacao"),
+            F.col("transaction_time").alias("data_transacao_pgto"),
+            text("fi_status").alias("fii_status"), F.coalesce("fi_code", F.lit("")).alias("fii_codigo"),
+            text("authorization_code").alias("fii_autorizacao"), text("request_id").alias("codigo_requisicao"),
+            text("request_token").alias("token_requisicao"), text("payment_provider").alias("provedor_pagamento")]
 
 
 def latest_transactions_all(orders: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -197,16 +186,11 @@ def latest_transactions_all(orders: DataFrame, transactions: DataFrame) -> DataF
     orders without one get a single default row."""
     top = top_with_ties(transactions, ["order_key"], "transaction_time") \
         .withColumn("_present", F.lit(True))
-    joined = _ids(orders).join(top, "order_key", "left")
+    joined = order_ids(orders).join(top, "order_key", "left")
     present = F.coalesce(F.col("_present"), F.lit(False))
     return joined.select("numero_pedido", "shop_code", *_transaction_defaults(present))
 
 
-
-
-ENTRY_TEXT = ("codigo_transacao_pgto", "status_transacao", "status_transacao_detalhada")
-
-
 def payment_per_order(transactions: DataFrame, entries: DataFrame) -> DataFrame:
     """Per order key: its first latest transaction and that transaction's
     latest entry, as the fact table carries them (no defaults applied yet).
@@ -259,7 +243,7 @@ def payment_columns() -> list[Column]:
 
 def latest_payment_entry(orders: DataFrame, transactions: DataFrame, entries: DataFrame) -> DataFrame:
     pay = payment_per_order(transactions, entries)
-    joined = _ids(orders).join(pay, "order_key", "left")
+    joined = order_ids(orders).join(pay, "order_key", "left")
     has_entry = F.col("codigo_transacao_pgto").isNotNull() | F.col("data_transacao_final").isNotNull()
     return joined.select(
         "numero_pedido", "shop_code",
@@ -325,9 +309,8 @@ def with_gift_flags(lines: DataFrame) -> DataFrame:
 
 def typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """Typed line columns (plus ``extra`` columns carried through)."""
-    from orderflow.functions.keys import line_sku
-    return lines.select(*extra,
-        "order_key", "pos", line_sku("integration_key").alias("sku_produto"),
+    return lines.select(
+        *extra, "order_key", "pos", line_sku("integration_key").alias("sku_produto"),
         F.col("quantity").cast("bigint").alias("quantidade"),
         F.col("base_price").cast(MONEY).alias("preco_base"),
         F.col("total_price").cast(MONEY).alias("valor_total_sku"),
@@ -339,7 +322,7 @@ def typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
 def order_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
     lines = typed_lines(distinct_lines(entries))
     with_flags = with_gift_flags(lines).drop("give_away")
-    return (_ids(orders).join(with_flags, "order_key", "left")
+    return (order_ids(orders).join(with_flags, "order_key", "left")
             .select("numero_pedido", "shop_code", "pos", "sku_produto", "quantidade", "preco_base",
                     "valor_total_sku", "desconto_global", "desconto_interno", "brinde"))
 
@@ -358,7 +341,7 @@ def product_by_sku(products: DataFrame) -> DataFrame:
 
 def line_product(orders: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
     lines = typed_lines(distinct_lines(entries)).select("order_key", "pos", "sku_produto")
-    listed = _ids(orders)
+    listed = order_ids(orders)
     with_orders = listed.join(lines, "order_key", "inner")
     return (with_orders.join(product_by_sku(products), "sku_produto", "left")
             .select("numero_pedido", "shop_code", "pos", "sku_produto", "ean", "nome_produto",
@@ -395,7 +378,6 @@ def region_localized_names(responses: DataFrame) -> DataFrame:
 
 
 def order_discounts(responses: DataFrame) -> DataFrame:
-    from orderflow.functions.keys import token
     bodies = successful_bodies(responses, ("discounts",))
     rows = bodies.select("key", F.posexplode(
         parse_body(F.col("discounts"), "discounts")["results"]).alias("pos", "d"))
