@@ -9,9 +9,12 @@ several payments, consignments or products never multiply a line.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.calendar import business_day
 from orderflow.functions.keys import line_sku, order_key, token
 from orderflow.functions.privacy import pseudonymize
 from orderflow.functions.values import MONEY, NA, parse_discount, text_or, to_money
@@ -33,6 +36,27 @@ def listed_orders(headers: DataFrame) -> DataFrame:
     return latest.withColumn("order_key", order_key("code", "shop_code"))
 
 
+def listed_orders_created(headers: DataFrame, first_day, last_day,
+                          offset_hours: int = 3) -> DataFrame:
+    """:func:`listed_orders` restricted to orders whose business day lies in
+    ``first_day`` .. ``last_day`` -- without deduplicating the whole listing.
+
+    A creation-time range (pushed into the Parquet scan) finds the candidate
+    orders; all listings of those orders are then taken with a semi join, so
+    the latest listing still decides the order's day, and only the
+    candidates reach the dedup shuffle.
+    """
+    start = dt.datetime.combine(first_day, dt.time(offset_hours))
+    end = dt.datetime.combine(last_day + dt.timedelta(days=1), dt.time(offset_hours))
+    in_range = (F.col("creationtime") >= F.lit(start)) & (F.col("creationtime") < F.lit(end))
+    keys = headers.where(in_range).select("code", "shop_code").distinct()
+    a, b = headers.alias("a"), keys.alias("b")
+    match = (F.col("a.code") == F.col("b.code")) & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
+    candidates = a.join(b, match, "left_semi")
+    day = business_day("creationtime", offset_hours)
+    return listed_orders(candidates).where(day.between(F.lit(first_day), F.lit(last_day)))
+
+
 def order_ids(orders: DataFrame) -> DataFrame:
     """``numero_pedido, shop_code, order_key`` of each listed order."""
     return orders.select(F.col("code").alias("numero_pedido"), "shop_code", "order_key")
