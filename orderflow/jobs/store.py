@@ -7,6 +7,8 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from orderflow.sources.tables import Tables
 _DAY = f"DATE '{D.STORED_DAY}'"
 _START = f"TIMESTAMP '{D.WINDOW_START}'"
 _END = f"TIMESTAMP '{D.WINDOW_END}'"
+_WINDOW_FIRST = D.TODAY - dt.timedelta(days=D.LOOKBACK_DAYS)
+_WINDOW_LAST = D.TODAY - dt.timedelta(days=1)
 
 
 def filter_creation_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +162,8 @@ FROM order_line_store WHERE order_date = {_DAY}"""
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the default load day not yet stored for that day."""
     t = Tables(spark, data_dir)
-    fresh = S.new_orders(O.listed_orders(t.order_headers), t.order_line_store, D.LOAD_DAY)
+    orders = O.listed_orders_created(t.order_headers, D.LOAD_DAY, D.LOAD_DAY)
+    fresh = S.new_orders(orders, t.order_line_store, D.LOAD_DAY)
     return fresh.select(F.col("code").alias("numero_pedido"), "shop_code", "creationtime")
 
 
@@ -174,7 +179,7 @@ WHERE CAST(creationtime - INTERVAL 3 HOUR AS DATE) = DATE '{D.LOAD_DAY}'
 
 def delete_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows outside the default look-back window (inclusive day range)."""
-    first, last = D.TODAY - L.dt.timedelta(days=D.LOOKBACK_DAYS), D.TODAY - L.dt.timedelta(days=1)
+    first, last = D.TODAY - dt.timedelta(days=D.LOOKBACK_DAYS), D.TODAY - dt.timedelta(days=1)
     store = Tables(spark, data_dir).order_line_store
     inside = F.col("order_date").between(F.lit(first), F.lit(last))
     return store.where(~F.coalesce(inside, F.lit(False)))
@@ -193,13 +198,13 @@ FROM order_headers WHERE creationtime >= {_START} AND creationtime < {_END}"""
 
 def lookback_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default look-back window in 3-day batches with their order counts."""
-    orders = O.listed_orders(Tables(spark, data_dir).order_headers)
+    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST)
     return L.lookback_batches(orders, D.TODAY, D.LOOKBACK_DAYS, D.BATCH_DAYS)
 
 
 def failed_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed backfill batches as their orders' distinct local creation times."""
-    orders = O.listed_orders(Tables(spark, data_dir).order_headers)
+    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST)
     bad = L.failed_batches(D.TODAY, D.LOOKBACK_DAYS, D.FAILED_DAYS, D.BATCH_DAYS)
     return L.quarantine_rows(orders, bad)
 
@@ -241,8 +246,8 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window orders missing from the store or stored with an outdated status."""
     t = Tables(spark, data_dir)
-    return S.late_data_repair(O.listed_orders(t.order_headers), t.order_line_store,
-                              D.TODAY, D.LOOKBACK_DAYS)
+    orders = O.listed_orders_created(t.order_headers, _WINDOW_FIRST, _WINDOW_LAST)
+    return S.late_data_repair(orders, t.order_line_store, D.TODAY, D.LOOKBACK_DAYS)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,9 +286,6 @@ def store_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-_WINDOW_FIRST = D.TODAY - L.dt.timedelta(days=D.LOOKBACK_DAYS)
-_WINDOW_LAST = D.TODAY - L.dt.timedelta(days=1)
-
 DELETE_DATE_RANGE_SQL = f"""
 SELECT * FROM order_line_store
 WHERE order_date IS NULL OR NOT (order_date BETWEEN DATE '{_WINDOW_FIRST}' AND DATE '{_WINDOW_LAST}')"""
