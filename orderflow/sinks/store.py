@@ -87,6 +87,13 @@ def replace_days(spark: SparkSession, rows: DataFrame, store_path: str,
     return int(written.get.get("n", 0) or 0)
 
 
+def delete_days(spark: SparkSession, store_path: str, first: dt.date, last: dt.date) -> None:
+    """Remove the stored rows of business days ``first`` .. ``last`` (inclusive):
+    those days are overwritten with no rows; other days are not touched."""
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    replace_days(spark, read_store(spark, store_path).limit(0), store_path, days)
+
+
 def seed(rows: DataFrame, store_path: str) -> None:
     """Write a new store at ``store_path`` from rows in the stored layout."""
     conform(rows).write.mode("errorifexists").partitionBy("order_date").parquet(store_path)

@@ -96,3 +96,15 @@ def test_replace_empties_built_days_without_orders(setup):
     sink.append(extra, store_path)
     L.replace_window(spark, landed, store_path, far, far, [], SALT, RUN)
     assert sink.read_store(spark, store_path).where(F.col("order_date") == far).count() == 0
+
+
+def test_delete_days_removes_only_that_range(setup):
+    spark, _, _, store_path, _, _ = setup
+    before = sink.read_store(spark, store_path)
+    first, last = dt.date(2026, 12, 10), dt.date(2026, 12, 12)
+    inside = F.col("order_date").between(F.lit(first), F.lit(last))
+    kept = sorted(tuple(r) for r in before.where(~inside).collect())
+    sink.delete_days(spark, store_path, first, last)
+    after = sink.read_store(spark, store_path)
+    assert after.where(inside).count() == 0
+    assert sorted(tuple(r) for r in after.collect()) == kept
