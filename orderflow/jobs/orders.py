@@ -37,14 +37,24 @@ ok AS (
   WHERE rn_ = 1)"""
 
 
-def _orders(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
+HEADER_SOURCE_COLUMNS = (
+    "guid", "name", "email", "phone", "asb_id", "creationtime", "va_creation_time", "total_price",
+    "total_discounts", "global_discount_values_internal")
+# Listing column behind each one-to-one field.
+FIELD_SOURCES = {"status_pedido": "status_code", "login": "vendor_uid", "dias_entrega": "delivery_days",
+                 "sales_application": "sales_application", "delivery_status": "delivery_status",
+                 "tipo_pedido": "order_type"}
+
+
+def _orders(spark: SparkSession, data_dir: str, columns=()) -> tuple[Tables, DataFrame]:
+    """The landed tables and the listed orders, reading only ``columns`` of the listing."""
     t = Tables(spark, data_dir)
-    return t, O.listed_orders(t.order_headers)
+    return t, O.listed_orders(t.order_headers, columns)
 
 
 def order_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, typed header row per order with its key and cart discount."""
-    _, orders = _orders(spark, data_dir)
+    _, orders = _orders(spark, data_dir, HEADER_SOURCE_COLUMNS)
     return O.order_header(orders)
 
 
@@ -62,7 +72,7 @@ FROM o"""
 
 def _field(name: str):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        _, orders = _orders(spark, data_dir)
+        _, orders = _orders(spark, data_dir, (FIELD_SOURCES[name],))
         return O.order_field(orders, name)
     return run
 
@@ -182,7 +192,7 @@ ADDRESS_REGION_SQL = _lookup_sql("deliveryAddress", f"{_na('$.d.region.isocodeSh
 
 def pseudonymize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """E-mail, phone, tax id and mobile per order as salted SHA-256 digests."""
-    t, orders = _orders(spark, data_dir)
+    t, orders = _orders(spark, data_dir, ("email", "phone"))
     return O.pseudonymized_contacts(orders, t.link_responses, D.SALT)
 
 
@@ -196,7 +206,7 @@ PSEUDONYMIZE_CONTACTS_SQL = _lookup_sql("user", f"""
 
 def business_day_of_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business day of each order (03:00 UTC to 02:59:59.999999 UTC next day)."""
-    _, orders = _orders(spark, data_dir)
+    _, orders = _orders(spark, data_dir, ("creationtime",))
     return orders.select(orders["code"].alias("numero_pedido"), "shop_code", "creationtime",
                          business_day("creationtime").alias("order_date"))
 

@@ -14,14 +14,15 @@ from orderflow.sinks.tables import append_table
 from orderflow.sources.tables import Tables
 
 
-def _load(spark: SparkSession, data_dir: str):
+def _load(spark: SparkSession, data_dir: str, *columns: str):
+    """The landed tables and the listed orders, reading only ``columns`` of the listing."""
     t = Tables(spark, data_dir)
-    return t, O.listed_orders(t.order_headers)
+    return t, O.listed_orders(t.order_headers, columns)
 
 
 def daily_channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, lines, units and revenue per business day and sales channel."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime", "sales_application", "total_price")
     return R.daily_channel_revenue(orders, t.order_entries)
 
 
@@ -48,7 +49,7 @@ dem AS (SELECT order_date, sku, count(*)::BIGINT AS lines, count(DISTINCT order_
 
 def sku_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders, units and revenue per business day and SKU."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime")
     return R.sku_daily_demand(orders, t.order_entries)
 
 
@@ -57,7 +58,7 @@ SKU_DAILY_DEMAND_SQL = _DEMAND + "\nSELECT * FROM dem"
 
 def top_skus_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling SKUs by units per business day, ties kept."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime")
     return R.top_skus_per_day(orders, t.order_entries, D.TOP_K)
 
 
@@ -69,7 +70,7 @@ WHERE rnk <= {D.TOP_K}"""
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of sellable stock per SKU at the last seven days' sales rate."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime")
     return R.stock_coverage(t.stock_levels, orders, t.order_entries, D.COVERAGE_DAY)
 
 
@@ -99,20 +100,20 @@ FROM payment_transactions WHERE transaction_time IS NOT NULL GROUP BY ALL"""
 
 def coupon_redemption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and their value per applied coupon code."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "total_price")
     return R.coupon_redemption(orders, t.link_responses)
 
 
 def promotion_target_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue of each published promotion's target product since it started."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime")
     return R.promotion_target_sales(t.promotion_rules, orders, t.order_entries, D.PROMOTION_CATALOG)
 
 
 def order_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose header total differs from their lines' total, written to a
     quarantine table and read back."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "total_price")
     flagged = R.order_total_mismatch(orders, t.order_entries)
     target = fresh_dir(spark, "quarantine-order-total")
     append_table(flagged, target)
@@ -141,7 +142,7 @@ FROM order_headers GROUP BY code, shop_code HAVING count(*) > 1"""
 
 def refetch_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected order lookups with no successful response yet."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "total_discounts")
     return R.refetch_candidates(orders, t.link_responses)
 
 
@@ -173,19 +174,19 @@ FROM link_responses GROUP BY ALL"""
 
 def shipping_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile of hours from order creation to first shipment, per day."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime")
     return R.shipping_lead_time_quantiles(orders, t.consignments)
 
 
 def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and exact orders per business day."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime", "total_price")
     return R.approx_daily_customers(orders, t.link_responses)
 
 
 def customer_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, first and last day and value per pseudonymized customer."""
-    t, orders = _load(spark, data_dir)
+    t, orders = _load(spark, data_dir, "creationtime", "total_price")
     return R.customer_repeat_orders(orders, t.link_responses, D.SALT)
 
 

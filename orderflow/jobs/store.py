@@ -162,7 +162,7 @@ FROM order_line_store WHERE order_date = {_DAY}"""
 def new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of the default load day not yet stored for that day."""
     t = Tables(spark, data_dir)
-    orders = O.listed_orders_created(t.order_headers, D.LOAD_DAY, D.LOAD_DAY)
+    orders = O.listed_orders_created(t.order_headers, D.LOAD_DAY, D.LOAD_DAY, [])
     fresh = S.new_orders(orders, t.order_line_store, D.LOAD_DAY)
     return fresh.select(F.col("code").alias("numero_pedido"), "shop_code", "creationtime")
 
@@ -198,13 +198,14 @@ FROM order_headers WHERE creationtime >= {_START} AND creationtime < {_END}"""
 
 def lookback_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default look-back window in 3-day batches with their order counts."""
-    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST)
+    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST, [])
     return L.lookback_batches(orders, D.TODAY, D.LOOKBACK_DAYS, D.BATCH_DAYS)
 
 
 def failed_batch_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed backfill batches as their orders' distinct local creation times."""
-    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST)
+    orders = O.listed_orders_created(Tables(spark, data_dir).order_headers, _WINDOW_FIRST, _WINDOW_LAST,
+                                     ["va_creation_time"])
     bad = L.failed_batches(D.TODAY, D.LOOKBACK_DAYS, D.FAILED_DAYS, D.BATCH_DAYS)
     return L.quarantine_rows(orders, bad)
 
@@ -246,14 +247,14 @@ def run_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window orders missing from the store or stored with an outdated status."""
     t = Tables(spark, data_dir)
-    orders = O.listed_orders_created(t.order_headers, _WINDOW_FIRST, _WINDOW_LAST)
+    orders = O.listed_orders_created(t.order_headers, _WINDOW_FIRST, _WINDOW_LAST, ["status_code"])
     return S.late_data_repair(orders, t.order_line_store, D.TODAY, D.LOOKBACK_DAYS)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business day, distinct orders at the source against distinct orders stored."""
     t = Tables(spark, data_dir)
-    return S.reconcile_counts(O.listed_orders(t.order_headers), t.order_line_store)
+    return S.reconcile_counts(O.listed_orders(t.order_headers, ["creationtime"]), t.order_line_store)
 
 
 RECONCILE_COUNTS_SQL = f"""

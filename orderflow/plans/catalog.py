@@ -24,9 +24,13 @@ def distinct_products(products: DataFrame) -> DataFrame:
     return products.dropDuplicates(["pk"])
 
 
-def product_per_sku(products: DataFrame) -> DataFrame:
-    """The online product of each SKU, smallest ``pk`` when there are several."""
+def product_per_sku(products: DataFrame, columns=None) -> DataFrame:
+    """The online product of each SKU, smallest ``pk`` when there are several.
+
+    ``columns`` names the product columns needed (all when None)."""
     online = products.where(F.col("catalog_version") == "Online")
+    if columns is not None:
+        online = online.select(*dict.fromkeys(["code", "pk", *columns]))
     return latest_per_key(online.withColumnRenamed("code", "sku"), ["sku"], ["pk"], descending=False)
 
 
@@ -74,7 +78,7 @@ def effective_price(prices: DataFrame) -> DataFrame:
 
 
 def category_levels(products: DataFrame, max_levels: int = 4) -> DataFrame:
-    per_sku = product_per_sku(products)
+    per_sku = product_per_sku(products, ["supercategories"])
     return per_sku.select(
         "sku", *[F.get(F.col("supercategories"), i)["name"].alias(f"categoria_nvl_{i + 1}")
                  for i in range(max_levels)])
@@ -122,7 +126,7 @@ def product_datasheet(products: DataFrame) -> DataFrame:
     The first feature (list order) of an attribute wins; the class comes from
     the last distinct qualifier in order of first appearance.
     """
-    per_sku = product_per_sku(products)
+    per_sku = product_per_sku(products, ["features"])
     feats = F.coalesce(F.col("features"), F.array().cast("array<struct<qualifier:string,value:string>>"))
 
     def first_value(attr: str) -> Column:
@@ -163,7 +167,8 @@ def promotion_rule_terms(rules: DataFrame, catalog: str = P.DEFAULT_CATALOG) ->
 
 def catalog_snapshot(products: DataFrame, prices: DataFrame, stock: DataFrame) -> DataFrame:
     """Name, top category, lowest effective price, sellable stock and approval per online SKU."""
-    per_sku = product_per_sku(products).select(
+    per_sku = product_per_sku(products, ["integration_key", "name", "approval_status",
+                                         "supercategories"]).select(
         "sku", "integration_key", "name", "approval_status",
         F.get(F.col("supercategories"), 0)["name"].alias("categoria_nvl_1"))
     lowest = (effective_price(prices).groupBy("product_key").agg(F.min("price").alias("price")))

@@ -57,7 +57,7 @@ def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_l
     """
     started = time.monotonic()
     store = sink.read_store(spark, store_path)
-    orders = O.listed_orders_created(landed.headers, day, day)
+    orders = O.listed_orders_created(landed.headers, day, day, X.FACT_LISTING_COLUMNS)
     fresh = S.new_orders(orders, store, day)
     written = 0
     if not fresh.isEmpty():
@@ -73,7 +73,7 @@ def window_rows(landed: Landed, first: dt.date, last: dt.date, skip: Iterable[dt
     """Freshly built store rows of the orders created on days ``first``..``last``
     outside ``skip``."""
     skip = sorted(set(skip))
-    chosen = O.listed_orders_created(landed.headers, first, last)
+    chosen = O.listed_orders_created(landed.headers, first, last, X.FACT_LISTING_COLUMNS)
     day = business_day("creationtime")
     if skip:
         chosen = chosen.where(~day.isin(skip))
@@ -147,7 +147,7 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
     days = [first + dt.timedelta(days=i) for i in range(lookback_days)]
 
     bad = failed_batches(today, lookback_days, failed_days, batch_days)
-    orders = O.listed_orders_created(landed.headers, first, last)
+    orders = O.listed_orders_created(landed.headers, first, last, ["va_creation_time"])
     if bad:
         append_table(quarantine_rows(orders, bad), quarantine_path)
 

@@ -24,19 +24,28 @@ from orderflow.operators.ranking import top_with_ties
 from orderflow.sources.lookups import parse_body, successful_bodies
 
 
-def listed_orders(headers: DataFrame) -> DataFrame:
+# Which listing of an order counts: the latest, then the higher page, pk and guid.
+LISTING_ORDER = ("listed_at", "page", "pk", "guid")
+
+
+def listed_orders(headers: DataFrame, columns=None) -> DataFrame:
     """One row per order ``(code, shop_code)``, null shop included: its latest
     listing, with the lookup key ``order_key`` added.
 
-    A grouped aggregate: repeated listings of an order are combined map-side
-    before the shuffle, so even an order listed a very large number of times
-    never lands in one task as a whole.
+    ``columns`` names the listing columns the caller needs (all when None);
+    only those are read and carried through the dedup.  A grouped aggregate:
+    repeated listings of an order are combined map-side before the shuffle,
+    so even an order listed a very large number of times never lands in one
+    task as a whole.
     """
-    latest = latest_per_key(headers, ["code", "shop_code"], ["listed_at"])
+    if columns is not None:
+        wanted = ["code", "shop_code", *LISTING_ORDER, *columns]
+        headers = headers.select(*dict.fromkeys(wanted))
+    latest = latest_per_key(headers, ["code", "shop_code"], list(LISTING_ORDER))
     return latest.withColumn("order_key", order_key("code", "shop_code"))
 
 
-def listed_orders_created(headers: DataFrame, first_day, last_day,
+def listed_orders_created(headers: DataFrame, first_day, last_day, columns=None,
                           offset_hours: int = 3) -> DataFrame:
     """:func:`listed_orders` restricted to orders whose business day lies in
     ``first_day`` .. ``last_day`` -- without deduplicating the whole listing.
@@ -54,7 +63,9 @@ def listed_orders_created(headers: DataFrame, first_day, last_day,
     match = (F.col("a.code") == F.col("b.code")) & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
     candidates = a.join(b, match, "left_semi")
     day = business_day("creationtime", offset_hours)
-    return listed_orders(candidates).where(day.between(F.lit(first_day), F.lit(last_day)))
+    if columns is not None:
+        columns = ["creationtime", *columns]
+    return listed_orders(candidates, columns).where(day.between(F.lit(first_day), F.lit(last_day)))
 
 
 def order_ids(orders: DataFrame) -> DataFrame:
@@ -312,9 +323,12 @@ def consignment_columns(include_status: bool = True) -> list[Column]:
 
 # --- lines -----------------------------------------------------------------
 
-def distinct_lines(entries: DataFrame) -> DataFrame:
+def distinct_lines(entries: DataFrame, columns=None) -> DataFrame:
     """One row per ``(order_key, pos)``: repeated landings count once, the
-    latest ``fetched_at`` winning if they differ."""
+    latest ``fetched_at`` winning if they differ.  ``columns`` limits the line
+    columns read and carried (all when None)."""
+    if columns is not None:
+        entries = entries.select(*dict.fromkeys(["order_key", "pos", "fetched_at", *columns]))
     return latest_per_key(entries, ["order_key", "pos"], ["fetched_at"])
 
 
@@ -364,7 +378,8 @@ def product_by_sku(products: DataFrame) -> DataFrame:
 
 
 def line_product(orders: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
-    lines = typed_lines(distinct_lines(entries)).select("order_key", "pos", "sku_produto")
+    lines = distinct_lines(entries, ["integration_key"]).select(
+        "order_key", "pos", line_sku("integration_key").alias("sku_produto"))
     listed = order_ids(orders)
     with_orders = listed.join(lines, "order_key", "inner")
     return (with_orders.join(product_by_sku(products), "sku_produto", "left")

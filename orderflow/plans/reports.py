@@ -31,7 +31,7 @@ def _zero(c, dtype="bigint"):
 
 def dated_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
     """Distinct lines of listed orders with their order's business day and SKU."""
-    lines = O.distinct_lines(entries).select(
+    lines = O.distinct_lines(entries, ["integration_key", "quantity", "total_price"]).select(
         "order_key", "pos", line_sku("integration_key").alias("sku"), "quantity", "total_price")
     days = orders.select("order_key", business_day("creationtime").alias("order_date"),
                          "creationtime")
@@ -39,7 +39,7 @@ def dated_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def daily_channel_revenue(orders: DataFrame, entries: DataFrame) -> DataFrame:
-    per_order_lines = (O.distinct_lines(entries).groupBy("order_key").agg(
+    per_order_lines = (O.distinct_lines(entries, ["quantity", "total_price"]).groupBy("order_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum("total_price").alias("line_revenue")))
     per_order = orders.select(
@@ -121,7 +121,7 @@ def promotion_target_sales(rules: DataFrame, orders: DataFrame, entries: DataFra
 
 
 def order_total_mismatch(orders: DataFrame, entries: DataFrame) -> DataFrame:
-    totals = O.distinct_lines(entries).groupBy("order_key").agg(F.sum("total_price").alias("_t"))
+    totals = O.distinct_lines(entries, ["total_price"]).groupBy("order_key").agg(F.sum("total_price").alias("_t"))
     priced = orders.where(F.col("total_price").isNotNull()).select(
         F.col("code").alias("numero_pedido"), "shop_code", "order_key",
         F.col("total_price").alias("header_total"))

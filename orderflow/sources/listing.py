@@ -35,7 +35,7 @@ def paged_scan(headers: DataFrame, start: dt.datetime, end: dt.datetime,
     Orders are ranked by creation time, code and shop (nulls first).  The
     global rank is a range-partitioned sort, not a single-partition window.
     """
-    orders = O.listed_orders(headers.where(in_window("creationtime", start, end)))
+    orders = O.listed_orders(headers.where(in_window("creationtime", start, end)), ["creationtime"])
     ordered = orders.select("code", "shop_code", "creationtime") \
         .orderBy(F.col("creationtime"), F.col("code"), F.col("shop_code").asc_nulls_first())
     ranked = _global_rank(ordered)
