@@ -365,16 +365,18 @@ def order_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
                     "valor_total_sku", "desconto_global", "desconto_interno", "brinde"))
 
 
-def product_by_sku(products: DataFrame) -> DataFrame:
-    """One catalog row per SKU: the online product with the smallest pk."""
+# Product fields a line carries, with their names on the line.
+PRODUCT_FIELDS = {"ean": "ean", "name": "nome_produto", "commercial_name": "nome_comercial",
+                  "manufacturer_aid": "codigo_fabricante", "manufacturer_name": "nome_fabricante"}
+
+
+def product_by_sku(products: DataFrame, fields=tuple(PRODUCT_FIELDS)) -> DataFrame:
+    """One catalog row per SKU: the online product with the smallest pk,
+    carrying only the named product ``fields``."""
     online = products.where(F.col("catalog_version") == "Online")
-    best = F.min(F.struct("pk", "ean", "name", "commercial_name", "manufacturer_aid",
-                          "manufacturer_name")).alias("p")
+    best = F.min(F.struct("pk", *fields)).alias("p")
     return online.groupBy(F.col("code").alias("sku_produto")).agg(best).select(
-        "sku_produto", F.col("p.ean").alias("ean"), F.col("p.name").alias("nome_produto"),
-        F.col("p.commercial_name").alias("nome_comercial"),
-        F.col("p.manufacturer_aid").alias("codigo_fabricante"),
-        F.col("p.manufacturer_name").alias("nome_fabricante"))
+        "sku_produto", *[F.col(f"p.{f}").alias(PRODUCT_FIELDS[f]) for f in fields])
 
 
 def line_product(orders: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
