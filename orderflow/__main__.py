@@ -37,6 +37,7 @@ def _day(text: str) -> dt.date:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Command-line arguments of the jobs."""
     p = argparse.ArgumentParser(prog="orderflow", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -68,6 +69,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the exit status."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"orderflow-{args.command}").getOrCreate()
     now = dt.datetime.now()

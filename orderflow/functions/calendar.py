@@ -16,6 +16,7 @@ DEFAULT_BATCH_DAYS = 3
 
 
 def business_day(ts="creationtime", offset_hours: int = DEFAULT_OFFSET_HOURS) -> Column:
+    """Business day of a timestamp: its calendar date after subtracting ``offset_hours``."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.to_date(col - F.make_dt_interval(F.lit(0), F.lit(offset_hours)))
 

@@ -31,6 +31,7 @@ def token(c, n: int, sep: str = SEP) -> Column:
 
 
 def token_count(c, sep: str = SEP) -> Column:
+    """Number of ``sep``-separated tokens."""
     return F.size(F.split(_col(c), _regex_literal(sep)))
 
 
@@ -46,6 +47,7 @@ def stored_shop(c="shop_code") -> Column:
 
 
 def null_safe_join_condition(left, right, columns) -> Column:
+    """Equality of ``columns`` between two aliased frames, nulls equal."""
     cond = None
     for name in columns:
         term = left[name].eqNullSafe(right[name])

@@ -33,31 +33,39 @@ def _col(c) -> Column:
 
 
 def coupon_flag(conditions="conditions") -> Column:
+    """``S`` when the conditions mention coupons, else ``N``."""
     return F.when(F.coalesce(_col(conditions).contains("coupons"), F.lit(False)),
                   F.lit("S")).otherwise(F.lit("N"))
 
 
 def coupon_code(conditions="conditions") -> Column:
+    """Coupon code from the leading words of the JSON list values: the first word ending in
+    digits (longest prefix), else the first word with an underscore."""
     heads = F.array_join(F.regexp_extract_all(_col(conditions), F.lit(LIST_HEAD), F.lit(1)), " ")
     return F.coalesce(F.regexp_substr(heads, F.lit(CODE_WITH_DIGITS)),
                       F.regexp_substr(heads, F.lit(CODE_WITH_UNDERSCORE)))
 
 
 def product_reference(conditions="conditions", catalog: str = DEFAULT_CATALOG) -> Column:
+    """First ``word::catalog`` reference of the given catalog in the conditions."""
     pattern = r"(?U)\w+::" + re.escape(catalog)
     return F.regexp_substr(_col(conditions), F.lit(pattern))
 
 
 def product_sku(reference: Column) -> Column:
+    """SKU part of a product reference."""
     return F.substring_index(reference, ":", 1)
 
 
 def discount_amount(actions="actions") -> Column:
+    """Digits of the first ``"value":n`` or ``"value":{"BRL":n`` in the actions."""
     digits = F.regexp_extract(_col(actions), DISCOUNT_VALUE, 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
 def discount_kind(actions="actions") -> Column:
+    """``Percentil`` for a bare number, ``Real`` for a currency amount, else ``na``; null actions
+    give null."""
     text = _col(actions)
     return (F.when(text.isNull(), F.lit(None).cast("string"))
             .when(text.rlike(PERCENT_FORM), F.lit("Percentil"))

@@ -30,6 +30,7 @@ def parse_discount(c) -> Column:
 
 
 def text_or(c, default: str = NA) -> Column:
+    """The text, or ``default`` when null."""
     return F.coalesce(_col(c), F.lit(default))
 
 
@@ -55,4 +56,5 @@ def render_text(c, data_type: str) -> Column:
 
 
 def digits_only(c) -> Column:
+    """The text with every non-digit removed."""
     return F.regexp_replace(_col(c), r"[^0-9]", "")

@@ -46,6 +46,8 @@ def sellable(over_selling="over_selling", available="available", reserved="reser
 
 
 def stock_availability(stock: DataFrame) -> DataFrame:
+    """Sellable stock per stock row: warehouse from the key, oversell + available - reserved (not
+    clamped), parsed creation time."""
     return stock.select(
         F.col("product_code").alias("sku"), token("integration_key", 2).alias("warehouse"),
         F.col("available").alias("estoque_fisico"), F.col("over_selling").alias("estoque_virtual"),
@@ -59,6 +61,7 @@ def stock_per_sku(stock: DataFrame) -> DataFrame:
 
 
 def online_products(products: DataFrame, sku: str | None = None) -> DataFrame:
+    """Distinct products whose key's first token is ``Online``, optionally of one SKU."""
     first = token("integration_key", 1)
     rows = distinct_products(products).where(first == "Online")
     if sku is not None:
@@ -78,6 +81,8 @@ def effective_price(prices: DataFrame) -> DataFrame:
 
 
 def category_levels(products: DataFrame, max_levels: int = 4) -> DataFrame:
+    """Each online SKU's category names by list position as ``categoria_nvl_1`` ..
+    ``categoria_nvl_<max_levels>``."""
     per_sku = product_per_sku(products, ["supercategories"])
     return per_sku.select(
         "sku", *[F.get(F.col("supercategories"), i)["name"].alias(f"categoria_nvl_{i + 1}")
@@ -85,6 +90,7 @@ def category_levels(products: DataFrame, max_levels: int = 4) -> DataFrame:
 
 
 def category_localized_names(products: DataFrame) -> DataFrame:
+    """One name per category and language over all products (the smallest text when they differ)."""
     cats = products.select(F.explode("supercategories").alias("c"))
     names = cats.select(F.col("c.code").alias("category_code"),
                         F.explode("c.localized").alias("l")).where(F.col("category_code").isNotNull())
@@ -93,16 +99,20 @@ def category_localized_names(products: DataFrame) -> DataFrame:
 
 
 def product_catalog_version(products: DataFrame) -> DataFrame:
+    """Each distinct product's key and catalog version."""
     return distinct_products(products).select(
         "pk", F.col("integration_key").alias("product_key"), "catalog_version")
 
 
 def product_catalog(products: DataFrame) -> DataFrame:
+    """Each distinct product's key, catalog version and catalog."""
     return distinct_products(products).select(
         "pk", F.col("integration_key").alias("product_key"), "catalog_version", "catalog_id")
 
 
 def product_classification(products: DataFrame) -> DataFrame:
+    """Each distinct product's classification classes with their positions; one null row for an
+    empty list."""
     rows = distinct_products(products).select(
         "pk", F.col("code").alias("sku"),
         F.posexplode_outer("classification_classes").alias("pos", "classificacao"))
@@ -141,16 +151,20 @@ def product_datasheet(products: DataFrame) -> DataFrame:
 
 
 def product_barcodes(products: DataFrame) -> DataFrame:
+    """Each distinct product's barcodes with their positions."""
     rows = distinct_products(products).select(
         "pk", F.col("code").alias("sku"), F.posexplode("barcodes").alias("pos", "barcode"))
     return rows.select("pk", "sku", F.col("pos").cast("int").alias("pos"), "barcode")
 
 
 def product_approval(products: DataFrame) -> DataFrame:
+    """Each distinct product's approval status."""
     return distinct_products(products).select("pk", F.col("code").alias("sku"), "approval_status")
 
 
 def product_videos(products: DataFrame) -> DataFrame:
+    """Each distinct product's videos with their positions, tagged with the SKU from the product
+    key."""
     rows = distinct_products(products).select(
         "pk", token("integration_key", 3).alias("sku"), F.posexplode("videos").alias("pos", "v"))
     return rows.select("pk", "sku", F.col("pos").cast("int").alias("pos"),
@@ -158,6 +172,8 @@ def product_videos(products: DataFrame) -> DataFrame:
 
 
 def promotion_rule_terms(rules: DataFrame, catalog: str = P.DEFAULT_CATALOG) -> DataFrame:
+    """Coupon flag and code, target product and SKU, discount amount and kind of every promotion
+    rule."""
     ref = P.product_reference("conditions", catalog)
     return rules.select(
         "code", P.coupon_flag().alias("coupon_flag"), P.coupon_code().alias("coupon"),

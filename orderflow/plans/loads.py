@@ -93,12 +93,15 @@ def replace_window(spark: SparkSession, landed: Landed, store_path: str, first:
 
 
 def dedup_order(shop_aware: bool = True) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Grouping keys and ranking of the window dedup: shop added to the key; newest load, then
+    greatest uuid, wins."""
     keys = S.STORE_DEDUP_KEY + (("shop_code",) if shop_aware else ())
     return keys, ("data_request", "uuid")
 
 
 def failed_batches(today: dt.date, lookback_days: int, failed_days: Iterable[dt.date],
                    batch_days: int = DEFAULT_BATCH_DAYS) -> list[tuple[int, dt.date, dt.date]]:
+    """The window's batches that hold at least one failed day."""
     failed = set(failed_days)
     return [b for b in batch_ranges(today, lookback_days, batch_days)
             if any(b[1] + dt.timedelta(days=i) in failed for i in range((b[2] - b[1]).days + 1))]
@@ -204,12 +207,16 @@ def lookback_batches(orders: DataFrame, today: dt.date, lookback_days: int,
 
 
 def date_bounds(headers: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Earliest and latest business day of the orders created in ``[start, end)``; nulls for an
+    empty window."""
     day = business_day("creationtime")
     inside = headers.where((F.col("creationtime") >= F.lit(start)) & (F.col("creationtime") < F.lit(end)))
     return inside.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 
 def freshness_check(runs: DataFrame, now: dt.datetime, threshold_seconds: int = 900) -> DataFrame:
+    """When the last realtime run started, the whole seconds since ``now`` and whether that
+    exceeds the threshold; no row without such a run."""
     realtime = runs.where(F.col("report").contains("Realtime"))
     last = realtime.agg(F.max("start_time").alias("last_start")).where(F.col("last_start").isNotNull())
     since = _whole_seconds(F.col("last_start"), F.lit(now).cast("timestamp_ntz"))
@@ -222,6 +229,7 @@ def _whole_seconds(start: Column, end: Column) -> Column:
 
 
 def run_history_summary(runs: DataFrame) -> DataFrame:
+    """Runs, failed runs, records and mean duration per local day and load kind."""
     kind = (F.when(F.col("report").contains("Realtime"), F.lit("Realtime"))
              .when(F.col("report").contains("D-15"), F.lit("D-15"))
              .when(F.col("report").contains("D-30"), F.lit("D-30"))

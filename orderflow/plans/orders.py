@@ -76,6 +76,7 @@ def order_ids(orders: DataFrame) -> DataFrame:
 # --- header fields ---------------------------------------------------------
 
 def header_columns() -> list[Column]:
+    """Columns of the cleaned header row of an order."""
     return [
         F.col("code").alias("numero_pedido"), F.col("shop_code"), F.col("order_key"),
         F.col("guid").alias("id_sistema"), F.col("name").alias("nome_ordem"),
@@ -89,6 +90,7 @@ def header_columns() -> list[Column]:
 
 
 def order_header(orders: DataFrame) -> DataFrame:
+    """The cleaned, typed header row of every listed order."""
     return orders.select(*header_columns())
 
 
@@ -136,6 +138,7 @@ def _lookup(prop: str) -> tuple[Column, Column]:
 
 
 def customer_columns() -> list[Column]:
+    """Customer id, name, tax id and mobile from the user lookup; ``na`` when it failed."""
     ok, d = _lookup("user")
 
     def pick(f):
@@ -145,6 +148,8 @@ def customer_columns() -> list[Column]:
 
 
 def coupon_columns() -> list[Column]:
+    """First and second applied coupon in source order: ``('', 'na')`` with none, ``('na',
+    'na')`` when the lookup failed."""
     ok, d = _lookup("appliedCouponCodes")
     results = F.coalesce(d["results"], F.array().cast("array<struct<value:string>>"))
     n = F.size(results)
@@ -154,6 +159,7 @@ def coupon_columns() -> list[Column]:
 
 
 def payment_info_columns() -> list[Column]:
+    """Instalments, instalment value, payment id and card brand from the payment-info lookup."""
     ok, d = _lookup("paymentInfo")
 
     def text(f):
@@ -169,6 +175,8 @@ ADDRESS_STREET = ("streetname", "streetnumber", "complement", "town", "postalcod
 
 
 def address_columns(keep_street: bool = False) -> list[Column]:
+    """Delivery address id and key (street details with ``keep_street``); ``na`` when the lookup
+    failed."""
     ok, d = _lookup("deliveryAddress")
 
     def text(f):
@@ -180,16 +188,20 @@ def address_columns(keep_street: bool = False) -> list[Column]:
 
 
 def region_columns() -> list[Column]:
+    """Short code of the delivery region; ``na`` when the lookup failed."""
     ok, d = _lookup("deliveryAddress")
     return [F.when(ok, d["region"]["isocodeShort"]).otherwise(F.lit(NA)).alias("regional")]
 
 
 def lookup_entity(orders: DataFrame, responses: DataFrame, prop: str, columns) -> DataFrame:
+    """Order id columns plus ``columns`` computed from one lookup of every listed order."""
     joined = with_lookups(orders, responses, (prop,))
     return joined.select(F.col("code").alias("numero_pedido"), "shop_code", *columns)
 
 
 def pseudonymized_contacts(orders: DataFrame, responses: DataFrame, salt: str) -> DataFrame:
+    """E-mail, phone, tax id and mobile of every listed order as salted SHA-256 digests; nulls
+    stay null, failed lookups ``na``."""
     joined = with_lookups(orders, responses, ("user",))
     ok, d = _lookup("user")
 
@@ -277,6 +289,8 @@ def payment_columns() -> list[Column]:
 
 
 def latest_payment_entry(orders: DataFrame, transactions: DataFrame, entries: DataFrame) -> DataFrame:
+    """The latest entry of each listed order's first latest transaction; ``na`` text and null
+    values without one."""
     pay = payment_per_order(transactions, entries)
     joined = order_ids(orders).join(pay, "order_key", "left")
     has_entry = F.col("codigo_transacao_pgto").isNotNull() | F.col("data_transacao_final").isNotNull()
@@ -316,6 +330,7 @@ def consignments_per_order(consignments: DataFrame) -> DataFrame:
 
 
 def consignment_columns(include_status: bool = True) -> list[Column]:
+    """Fact columns of :func:`consignments_per_order`, ``na`` for orders without consignments."""
     text = list(CONSIGNMENT_TEXT.values()) + ["sap_msg"] + (["status_macro"] if include_status else [])
     return ([text_or(c).alias(c) for c in text]
             + [F.col("data_criacao_nf"), F.col("data_envio")])
@@ -358,6 +373,8 @@ def typed_lines(lines: DataFrame, *extra: str) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Typed lines of every listed order with the order's gift flags; a line-less order keeps one
+    row."""
     lines = typed_lines(distinct_lines(entries))
     with_flags = with_gift_flags(lines).drop("give_away")
     return (order_ids(orders).join(with_flags, "order_key", "left")
@@ -380,6 +397,8 @@ def product_by_sku(products: DataFrame, fields=tuple(PRODUCT_FIELDS)) -> DataFra
 
 
 def line_product(orders: DataFrame, entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Each line of a listed order with its online product's EAN, names and manufacturer (one
+    product per SKU)."""
     lines = distinct_lines(entries, ["integration_key"]).select(
         "order_key", "pos", line_sku("integration_key").alias("sku_produto"))
     listed = order_ids(orders)
@@ -400,6 +419,8 @@ def successful_address_regions(responses: DataFrame) -> DataFrame:
 
 
 def region_country(responses: DataFrame) -> DataFrame:
+    """Each delivery region with its country, from the latest successful address response naming
+    it."""
     regions = successful_address_regions(responses).where(F.col("region.isocode").isNotNull())
     best = F.max(F.struct("fetched_at", "region")).alias("r")
     return regions.groupBy(F.col("region.isocode").alias("region_isocode")).agg(best).select(
@@ -410,6 +431,8 @@ def region_country(responses: DataFrame) -> DataFrame:
 
 
 def region_localized_names(responses: DataFrame) -> DataFrame:
+    """Each delivery region's name per language, from the latest successful address response
+    carrying it."""
     regions = successful_address_regions(responses).where(F.col("region.isocode").isNotNull())
     names = regions.select(F.col("region.isocode").alias("region_isocode"), "fetched_at",
                            F.explode("region.localizedAttributes.results").alias("l"))
@@ -419,6 +442,7 @@ def region_localized_names(responses: DataFrame) -> DataFrame:
 
 
 def order_discounts(responses: DataFrame) -> DataFrame:
+    """The discount rows of every successful discounts lookup, in source order."""
     bodies = successful_bodies(responses, ("discounts",))
     rows = bodies.select("key", F.posexplode(
         parse_body(F.col("discounts"), "discounts")["results"]).alias("pos", "d"))

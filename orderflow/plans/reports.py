@@ -39,6 +39,8 @@ def dated_lines(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def daily_channel_revenue(orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Orders, lines, units and revenue per business day and sales channel (``na`` when missing);
+    line sums per order first, so no distinct count is needed."""
     per_order_lines = (O.distinct_lines(entries, ["quantity", "total_price"]).groupBy("order_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         F.sum("total_price").alias("line_revenue")))
@@ -55,6 +57,8 @@ def daily_channel_revenue(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def sku_daily_demand(orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Lines, orders, units and revenue per business day and SKU; pre-aggregated per (day, SKU,
+    order), so a hot SKU is combined map-side."""
     lines = dated_lines(orders, entries)
     per_order = lines.groupBy("order_date", "sku", "order_key").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
@@ -66,12 +70,16 @@ def sku_daily_demand(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def top_skus_per_day(orders: DataFrame, entries: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling SKUs by units per business day, ties kept (competition rank); Spark
+    limits each day's group before the shuffle."""
     demand = sku_daily_demand(orders, entries).select("order_date", "sku", "units")
     return rank_within(demand, ["order_date"], "units", k).select(
         "order_date", "sku", "units", F.col("rank").cast("int"))
 
 
 def stock_coverage(stock: DataFrame, orders: DataFrame, entries: DataFrame, day: dt.date) -> DataFrame:
+    """Days of sellable stock per SKU at the daily sales rate of the seven business days ending
+    ``day``; null when nothing sold."""
     skus = C.stock_per_sku(stock).select("sku", _zero("stock").cast("bigint").alias("stock"))
     since = day - dt.timedelta(days=6)
     sold = (dated_lines(orders, entries)
@@ -84,6 +92,8 @@ def stock_coverage(stock: DataFrame, orders: DataFrame, entries: DataFrame, day:
 
 
 def payment_outcome_by_provider(transactions: DataFrame) -> DataFrame:
+    """Transactions and the approved share per business day and payment provider (status trimmed,
+    case ignored)."""
     approved = F.lower(F.trim(F.col("fi_status"))) == "approved"
     rows = transactions.where(F.col("transaction_time").isNotNull()).select(
         business_day("transaction_time").alias("day"), "payment_provider",
@@ -94,6 +104,8 @@ def payment_outcome_by_provider(transactions: DataFrame) -> DataFrame:
 
 
 def coupon_redemption(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    """Orders and their value per applied coupon code (trimmed, case kept), each order counted
+    once per code."""
     bodies = successful_bodies(responses, ("appliedCouponCodes",))
     coded = orders.select("order_key", "total_price").join(
         bodies, orders["order_key"] == bodies["key"], "inner")
@@ -108,6 +120,8 @@ def coupon_redemption(orders: DataFrame, responses: DataFrame) -> DataFrame:
 
 def promotion_target_sales(rules: DataFrame, orders: DataFrame, entries: DataFrame,
                            catalog: str = "mainCatalog") -> DataFrame:
+    """Lines, units and revenue of each published rule's target SKU from the rule's start, zero
+    when none sold."""
     terms = C.promotion_rule_terms(rules, catalog).select("code", "product_sku")
     published = (rules.where(F.col("status") == "PUBLISHED").select("code", "start_date")
                       .join(terms, "code").where(F.col("product_sku").isNotNull()))
@@ -121,6 +135,8 @@ def promotion_target_sales(rules: DataFrame, orders: DataFrame, entries: DataFra
 
 
 def order_total_mismatch(orders: DataFrame, entries: DataFrame) -> DataFrame:
+    """Orders whose header total differs by more than 0.01 from the sum of their distinct lines'
+    totals."""
     totals = O.distinct_lines(entries, ["total_price"]).groupBy("order_key").agg(F.sum("total_price").alias("_t"))
     priced = orders.where(F.col("total_price").isNotNull()).select(
         F.col("code").alias("numero_pedido"), "shop_code", "order_key",
@@ -134,6 +150,7 @@ def order_total_mismatch(orders: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def duplicate_listings(headers: DataFrame) -> DataFrame:
+    """Orders the paged listing returned more than once, with how often and on which pages."""
     return (headers.groupBy("code", "shop_code")
                    .agg(F.count(F.lit(1)).alias("times_listed"),
                         F.array_sort(F.collect_set("page")).alias("pages"))
@@ -149,6 +166,8 @@ def expected_lookups(orders: DataFrame) -> DataFrame:
 
 
 def refetch_candidates(orders: DataFrame, responses: DataFrame) -> DataFrame:
+    """Expected lookups of every listed order that have no successful response, with attempts so
+    far and the last status."""
     expected = expected_lookups(orders)
     landed = responses.groupBy("key", "property").agg(
         F.count(F.lit(1)).alias("attempts"),
@@ -161,6 +180,8 @@ def refetch_candidates(orders: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def link_response_health(responses: DataFrame) -> DataFrame:
+    """Landed responses, successes, client and server errors and the error rate per fetch day and
+    lookup property."""
     status = F.col("status")
     agg = responses.groupBy(business_day("fetched_at").alias("fetch_day"), "property").agg(
         F.count(F.lit(1)).alias("responses"), F.count(F.when(status == 200, 1)).alias("ok"),
@@ -171,6 +192,8 @@ def link_response_health(responses: DataFrame) -> DataFrame:
 
 def shipping_lead_time_quantiles(orders: DataFrame, consignments: DataFrame,
                                  accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile (mergeable sketches) of the hours from order
+    creation to first shipment, per business day."""
     shipped = consignments.where(F.col("shipping_date").isNotNull())
     first = shipped.groupBy("order_key").agg(F.min(F.struct("pos", "shipping_date")).alias("c"))
     joined = orders.select("order_key", "creationtime").join(first, "order_key", "inner")
@@ -191,6 +214,8 @@ def _customers(orders: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def approx_daily_customers(orders: DataFrame, responses: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct customers (tax-id digits, HyperLogLog) and exact orders per business
+    day."""
     rows = _customers(orders, responses).select(business_day("creationtime").alias("order_date"),
                                                 "customer")
     return (rows.where(F.col("order_date").isNotNull()).groupBy("order_date")
@@ -199,6 +224,8 @@ def approx_daily_customers(orders: DataFrame, responses: DataFrame, rsd: float =
 
 
 def customer_repeat_orders(orders: DataFrame, responses: DataFrame, salt: str) -> DataFrame:
+    """Orders, first and last business day and total value per customer, identified only by a
+    salted digest of the tax id."""
     rows = _customers(orders, responses).where(F.col("customer").isNotNull())
     day = business_day("creationtime")
     return rows.groupBy(pseudonymize("customer", salt).alias("customer")).agg(

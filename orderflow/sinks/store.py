@@ -47,6 +47,7 @@ def by_day(rows: DataFrame, buckets_per_day: int = BUCKETS_PER_DAY) -> DataFrame
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored order-line table with its declared types."""
     return spark.read.schema(store_schema()).parquet(store_path).select(*STORE_COLUMNS)
 
 

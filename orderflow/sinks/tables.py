@@ -15,6 +15,7 @@ RUN_LOG_SCHEMA = T.StructType([
 
 
 def append_table(rows: DataFrame, path: str) -> None:
+    """Append rows to a Parquet side table."""
     rows.write.mode("append").parquet(path)
 
 

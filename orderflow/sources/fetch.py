@@ -80,6 +80,7 @@ def bucket_of(key: str, buckets: int) -> int:
 
 
 def bucket_column(key: str, buckets: int):
+    """Spark column of :func:`bucket_of` for a key column."""
     return F.pmod(F.crc32(F.col(key).cast("binary")), F.lit(buckets)).cast("int")
 
 

@@ -24,6 +24,7 @@ def in_window(col: str, start: dt.datetime, end: dt.datetime):
 
 
 def filter_creation_window(headers: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Listing rows created in ``[start, end)``, repeats kept."""
     return headers.where(in_window("creationtime", start, end)).select(
         "code", "shop_code", "pk", "creationtime", "page", "listed_at")
 
@@ -65,6 +66,7 @@ def _global_rank(ordered: DataFrame) -> DataFrame:
 
 def source_count(headers: DataFrame, start: dt.datetime, end: dt.datetime,
                  page_size: int = PAGE_SIZE) -> DataFrame:
+    """Distinct orders created in ``[start, end)`` and the pages of 1,000 needed to read them."""
     inside = headers.where(in_window("creationtime", start, end))
     n = F.count(F.lit(1))
     counted = inside.select("code", "shop_code").distinct().agg(n.alias("orders"))

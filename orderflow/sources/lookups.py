@@ -41,15 +41,18 @@ COLLECTION_SCHEMAS = {"appliedCouponCodes": COUPON, "discounts": DISCOUNT}
 
 
 def entity_schema(element: T.StructType) -> T.StructType:
+    """Schema of a single-entity body ``{"d": {...}}``."""
     return T.StructType([T.StructField("d", element)])
 
 
 def collection_schema(element: T.StructType) -> T.StructType:
+    """Schema of a collection body ``{"d": {"results": [...]}}``."""
     return T.StructType([T.StructField("d", T.StructType([
         T.StructField("results", T.ArrayType(element))]))])
 
 
 def body_schema(prop: str) -> T.StructType:
+    """Schema of the body of lookup property ``prop``."""
     if prop in ENTITY_SCHEMAS:
         return entity_schema(ENTITY_SCHEMAS[prop])
     return collection_schema(COLLECTION_SCHEMAS[prop])

@@ -12,6 +12,7 @@ ORDER_TABLES = (
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of landed table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

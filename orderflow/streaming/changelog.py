@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows into its own ``batch_id`` partition (a replay
+    replaces it)."""
     (rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
