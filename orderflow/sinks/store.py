@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderflow.plans.fact import STORE_COLUMNS, store_schema
 from orderflow.session import fresh_dir
-from orderflow.sinks.files import remove_own_folder
+from orderflow.sinks.files import path_exists, remove_own_folder
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -47,7 +47,9 @@ def by_day(rows: DataFrame, buckets_per_day: int = BUCKETS_PER_DAY) -> DataFrame
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The stored order-line table with its declared types."""
+    """The stored order-line table with its declared types (empty before the first load)."""
+    if not path_exists(spark, store_path):
+        return spark.createDataFrame([], store_schema())
     return spark.read.schema(store_schema()).parquet(store_path).select(*STORE_COLUMNS)
 
 

@@ -108,3 +108,12 @@ def test_delete_days_removes_only_that_range(setup):
     after = sink.read_store(spark, store_path)
     assert after.where(inside).count() == 0
     assert sorted(tuple(r) for r in after.collect()) == kept
+
+
+def test_first_incremental_load_creates_the_store(setup):
+    spark, _, landed, _, log_path, _ = setup
+    fresh_store = f"{shared_dir(spark)}/first-{uuid.uuid4().hex[:8]}/store"
+    assert sink.read_store(spark, fresh_store).count() == 0
+    written = L.incremental_load(spark, landed, fresh_store, log_path, dt.date(2026, 12, 19), SALT, RUN)
+    assert written > 0
+    assert sink.read_store(spark, fresh_store).count() == written
