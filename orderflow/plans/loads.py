@@ -179,12 +179,12 @@ def dedup_store(spark: SparkSession, store_path: str,
     store = sink.read_store(spark, store_path)
     kept = S.dedup_by_aggregate(store, keys, ("uuid",))
     removed = store.join(kept.select("uuid"), "uuid", "left_anti")
-    days = [r[0] for r in removed.select("order_date").distinct().collect()]
-    if not days:
+    per_day = removed.groupBy("order_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not per_day:
         return 0
-    before = store.where(F.col("order_date").isin(days)).count()
-    after = sink.replace_days(spark, kept.where(F.col("order_date").isin(days)), store_path, days)
-    return before - after
+    days = [r.order_date for r in per_day]
+    sink.replace_days(spark, kept.where(F.col("order_date").isin(days)), store_path, days)
+    return sum(r.n for r in per_day)
 
 
 def lookback_batches(orders: DataFrame, today: dt.date, lookback_days: int,
