@@ -25,6 +25,7 @@ from orderflow.functions.calendar import DEFAULT_BATCH_DAYS, batch_ranges, busin
 from orderflow.plans import fact as X
 from orderflow.plans import orders as O
 from orderflow.plans import store as S
+from orderflow.session import shared_dir
 from orderflow.sinks import store as sink
 from orderflow.sinks.tables import append_table, report_label, run_log_row
 
@@ -47,6 +48,16 @@ class Landed:
                             orders=orders, marker=marker)
 
 
+def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder.
+
+    The orders a load builds feed a semi join with every child table; saving
+    them cuts that lineage so the listing is filtered and deduplicated once.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_log_path: str,
                      day: dt.date, salt: str, run_ts: dt.datetime) -> int:
     """Append the order lines of ``day``'s orders not yet stored for that day.
@@ -58,7 +69,7 @@ def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_l
     started = time.monotonic()
     store = sink.read_store(spark, store_path)
     orders = O.listed_orders_created(landed.headers, day, day, X.FACT_LISTING_COLUMNS)
-    fresh = S.new_orders(orders, store, day)
+    fresh = saved(spark, S.new_orders(orders, store, day))
     written = 0
     if not fresh.isEmpty():
         written = sink.append(landed.store_rows(salt, run_ts, orders=fresh), store_path)
@@ -77,7 +88,7 @@ def window_rows(landed: Landed, first: dt.date, last: dt.date, skip: Iterable[dt
     day = business_day("creationtime")
     if skip:
         chosen = chosen.where(~day.isin(skip))
-    return landed.store_rows(salt, run_ts, orders=chosen)
+    return landed.store_rows(salt, run_ts, orders=saved(chosen.sparkSession, chosen))
 
 
 def replace_window(spark: SparkSession, landed: Landed, store_path: str, first: dt.date,
