@@ -54,6 +54,8 @@ def test_pseudonymize_keeps_null_and_exact_text(spark):
     assert got[0] == hashlib.sha256("  A@x salt".encode()).hexdigest()
     assert got[1] == hashlib.sha256(b"a@xsalt").hexdigest()
     assert got[2] is None
+    texts = [r[0] for r in df.select(pseudonymize("e", "salt", hash_nulls=True)).collect()]
+    assert texts[2] == hashlib.sha256(b"Nonesalt").hexdigest() and texts[1] == got[1]
 
 
 def test_promotion_terms(spark):
