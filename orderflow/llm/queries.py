@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import decontamination, mixing, secret_scan, token_counts, token_records
+from orderflow.llm import (decontamination, html_text, language_id, mixing, secret_scan, simhash,
+                           token_counts, token_records)
 from orderflow.session import fresh_dir
 from orderflow.sources.tables import read_table
 
@@ -63,3 +64,25 @@ def token_records_written(spark: SparkSession, data_dir: str) -> DataFrame:
     token_records.write_token_records(read_table(spark, data_dir, "documents"), folder, tokenizer_path(), END_ID)
     return token_records.read_token_records(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language predicted for each document by a model trained on three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train_language_model(docs.where(~held_out).select("text", "lang"))
+    return (language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+                       .select("doc_id", "held_out", "lang_pred", "score", "rejected"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    grouped = simhash.group_near_duplicates(simhash.add_simhash(docs).checkpoint())
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
