@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import (decontamination, html_text, language_id, mixing, secret_scan, simhash,
+from orderflow.llm import (decontamination, html_text, language_id, language_model, mixing, secret_scan, simhash,
                            token_counts, token_records)
 from orderflow.session import fresh_dir
 from orderflow.sources.tables import read_table
@@ -86,3 +86,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     grouped = simhash.group_near_duplicates(simhash.add_simhash(docs).checkpoint())
     return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a model trained on four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return language_model.train_and_score(docs, ~F.col("held_out")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
