@@ -39,11 +39,12 @@ def coupon_flag(conditions="conditions") -> Column:
 
 
 def coupon_code(conditions="conditions") -> Column:
-    """Coupon code from the leading words of the JSON list values: the first word ending in
-    digits (longest prefix), else the first word with an underscore."""
-    heads = F.array_join(F.regexp_extract_all(_col(conditions), F.lit(LIST_HEAD), F.lit(1)), " ")
-    return F.coalesce(F.regexp_substr(heads, F.lit(CODE_WITH_DIGITS)),
-                      F.regexp_substr(heads, F.lit(CODE_WITH_UNDERSCORE)))
+    """Coupon code among the leading words of the JSON list values: the first word that has a
+    prefix ending in digits (the longest one counts) or else an underscore."""
+    heads = F.regexp_extract_all(_col(conditions), F.lit(LIST_HEAD), F.lit(1))
+    codes = F.transform(heads, lambda w: F.coalesce(F.regexp_substr(w, F.lit(CODE_WITH_DIGITS)),
+                                                    F.regexp_substr(w, F.lit(CODE_WITH_UNDERSCORE))))
+    return F.get(F.filter(codes, lambda c: c.isNotNull()), F.lit(0))
 
 
 def product_reference(conditions="conditions", catalog: str = DEFAULT_CATALOG) -> Column:

@@ -48,10 +48,9 @@ def paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGED_SCAN_SQL = f"""
-WITH w AS (SELECT DISTINCT code, shop_code, creationtime FROM order_headers
-           WHERE creationtime >= {_START} AND creationtime < {_END}),
-o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, shop_code
-                                                  ORDER BY creationtime DESC) AS rn_ FROM w) WHERE rn_ = 1)
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, shop_code
+                        ORDER BY listed_at DESC, page DESC, pk DESC, guid DESC) AS rn_ FROM order_headers)
+      WHERE rn_ = 1 AND creationtime >= {_START} AND creationtime < {_END})
 SELECT code, shop_code, creationtime,
        (floor((row_number() OVER (ORDER BY creationtime, code, shop_code NULLS FIRST) - 1) / 1000) + 1)::INTEGER
          AS page
@@ -65,8 +64,9 @@ def source_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SOURCE_COUNT_SQL = f"""
 SELECT count(*)::BIGINT AS orders, ceil(count(*) / 1000)::BIGINT AS pages
-FROM (SELECT DISTINCT code, shop_code FROM order_headers
-      WHERE creationtime >= {_START} AND creationtime < {_END})"""
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY code, shop_code
+                        ORDER BY listed_at DESC, page DESC, pk DESC, guid DESC) AS rn_ FROM order_headers)
+      WHERE rn_ = 1 AND creationtime >= {_START} AND creationtime < {_END})"""
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import time
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,25 +59,42 @@ def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@dataclass
+class Run:
+    """What a load run reports when it ends."""
+    records: int = 0
+    failed_batches: list[str] = field(default_factory=list)
+
+
+@contextmanager
+def logged_run(spark: SparkSession, run_log_path: str, kind: str, run_ts: dt.datetime) -> Iterator[Run]:
+    """Append one run-log row when the block ends; a crash is logged with its text and raised again."""
+    started, run, error = time.monotonic(), Run(), None
+    try:
+        yield run
+    except Exception as crash:
+        error = f"{type(crash).__name__}: {crash}"
+        raise
+    finally:
+        append_table(run_log_row(spark, run_ts, report_label(kind, run_ts), run.records, run.failed_batches,
+                                 error, time.monotonic() - started), run_log_path)
+
+
 def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_log_path: str,
                      day: dt.date, salt: str, run_ts: dt.datetime) -> int:
     """Append the order lines of ``day``'s orders not yet stored for that day.
 
     Keys alone decide: equal counts of stored and source orders do not stop
     the load.  Nothing is written when no order is new.  One run-log row
-    labelled ``Realtime`` is appended.  Returns the rows written.
+    labelled ``Realtime`` is appended, also when the load fails.  Returns the rows written.
     """
-    started = time.monotonic()
-    store = sink.read_store(spark, store_path)
-    orders = O.listed_orders_created(landed.headers, day, day, X.FACT_LISTING_COLUMNS)
-    fresh = saved(spark, S.new_orders(orders, store, day))
-    written = 0
-    if not fresh.isEmpty():
-        written = sink.append(landed.store_rows(salt, run_ts, orders=fresh), store_path)
-    log = run_log_row(spark, run_ts, report_label("Realtime", run_ts), written,
-                      duration_seconds=time.monotonic() - started)
-    append_table(log, run_log_path)
-    return written
+    with logged_run(spark, run_log_path, "Realtime", run_ts) as run:
+        store = sink.read_store(spark, store_path)
+        orders = O.listed_orders_created(landed.headers, day, day, X.FACT_LISTING_COLUMNS)
+        fresh = saved(spark, X.without_contacts(S.new_orders(orders, store, day), salt))
+        if not fresh.isEmpty():
+            run.records = sink.append(landed.store_rows(salt, run_ts, orders=fresh), store_path)
+    return run.records
 
 
 def window_rows(landed: Landed, first: dt.date, last: dt.date, skip: Iterable[dt.date],
@@ -88,7 +106,8 @@ def window_rows(landed: Landed, first: dt.date, last: dt.date, skip: Iterable[dt
     day = business_day("creationtime")
     if skip:
         chosen = chosen.where(~day.isin(skip))
-    return landed.store_rows(salt, run_ts, orders=saved(chosen.sparkSession, chosen))
+    chosen = saved(chosen.sparkSession, X.without_contacts(chosen, salt))
+    return landed.store_rows(salt, run_ts, orders=chosen)
 
 
 def replace_window(spark: SparkSession, landed: Landed, store_path: str, first: dt.date,
@@ -154,13 +173,22 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
     greatest uuid; rows outside the window are never touched.  One run-log
     row labelled ``D-<N>`` is appended.  Returns the rows built.
     """
-    started = time.monotonic()
-    failed_days = set(failed_days)
+    with logged_run(spark, run_log_path, f"D-{lookback_days}", run_ts) as run:
+        rebuild_window(spark, landed, store_path, quarantine_path, today, lookback_days, set(failed_days), salt,
+                       run_ts, batch_days, run)
+    return run.records
+
+
+def rebuild_window(spark: SparkSession, landed: Landed, store_path: str, quarantine_path: str, today: dt.date,
+                   lookback_days: int, failed_days: set[dt.date], salt: str, run_ts: dt.datetime,
+                   batch_days: int, run: Run) -> None:
+    """The work of :func:`backfill_load`; ``run`` gets the rows built and the failed batches."""
     first = today - dt.timedelta(days=lookback_days)
     last = today - dt.timedelta(days=1)
     days = [first + dt.timedelta(days=i) for i in range(lookback_days)]
 
     bad = failed_batches(today, lookback_days, failed_days, batch_days)
+    run.failed_batches = [_batch_text(b[1], b[2]) for b in bad]
     orders = O.listed_orders_created(landed.headers, first, last, ["va_creation_time"])
     if bad:
         append_table(quarantine_rows(orders, bad), quarantine_path)
@@ -171,31 +199,29 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
     keys, rank = dedup_order(shop_aware=True)
     combined = sink.conform(fresh).unionByName(kept)
     final = S.dedup_by_aggregate(combined, keys, rank)
-    built = sink.replace_days(spark, final, store_path, days)
-
-    log = run_log_row(spark, run_ts, report_label(f"D-{lookback_days}", run_ts), built,
-                      failed_batches=[_batch_text(b[1], b[2]) for b in bad],
-                      duration_seconds=time.monotonic() - started)
-    append_table(log, run_log_path)
-    return built
+    run.records = sink.replace_days(spark, final, store_path, days)
 
 
 def dedup_store(spark: SparkSession, store_path: str,
                 keys: tuple[str, ...] = S.STORE_DEDUP_KEY) -> int:
     """Keep the greatest uuid per ``keys`` group over the whole store.
 
-    Only the days that hold a removed row are rewritten.  Returns the number
-    of rows removed; running it again removes nothing.
+    A first pass over the key columns counts each group; only the days with
+    rows of groups of several are then read in full and rewritten.  Rows with
+    equal uuids are repetitions too.  Returns the number of rows removed;
+    running it again removes nothing.
     """
     store = sink.read_store(spark, store_path)
-    kept = S.dedup_by_aggregate(store, keys, ("uuid",))
-    removed = store.join(kept.select("uuid"), "uuid", "left_anti")
-    per_day = removed.groupBy("order_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    days_of = F.collect_set("order_date").alias("days")
+    repeated = store.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), days_of).where(F.col("n") > 1)
+    per_day = (repeated.select("n", F.explode_outer("days").alias("day"), F.size("days").alias("of"))
+                       .groupBy("day").agg(F.sum((F.col("n") - 1) / F.col("of")).alias("n")).collect())
     if not per_day:
         return 0
-    days = [r.order_date for r in per_day]
-    sink.replace_days(spark, kept.where(F.col("order_date").isin(days)), store_path, days)
-    return sum(r.n for r in per_day)
+    days = [r.day for r in per_day]
+    touched = store.where(F.col("order_date").isin(days))
+    sink.replace_days(spark, S.dedup_by_aggregate(touched, keys, ("uuid",)), store_path, days)
+    return round(sum(r.n for r in per_day))
 
 
 def lookback_batches(orders: DataFrame, today: dt.date, lookback_days: int,

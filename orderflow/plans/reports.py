@@ -126,12 +126,13 @@ def promotion_target_sales(rules: DataFrame, orders: DataFrame, entries: DataFra
     published = (rules.where(F.col("status") == "PUBLISHED").select("code", "start_date")
                       .join(terms, "code").where(F.col("product_sku").isNotNull()))
     lines = dated_lines(orders, entries).select("sku", "creationtime", "quantity", "total_price")
-    matched = published.join(
-        lines, (lines["sku"] == published["product_sku"]) & (lines["creationtime"] >= published["start_date"]),
-        "left")
-    return matched.groupBy("code", "product_sku").agg(
-        F.count("sku").alias("lines"), _zero(F.sum("quantity")).cast("bigint").alias("units"),
-        _zero(F.sum("total_price"), MONEY).cast(MONEY).alias("revenue"))
+    matched = lines.join(
+        published, (lines["sku"] == published["product_sku"]) & (lines["creationtime"] >= published["start_date"]))
+    sold = matched.groupBy("code").agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"),
+                                       F.sum("total_price").alias("_revenue"))
+    return published.join(sold, "code", "left").select(
+        "code", "product_sku", _zero("_lines").cast("bigint").alias("lines"),
+        _zero("_units").cast("bigint").alias("units"), _zero("_revenue", MONEY).cast(MONEY).alias("revenue"))
 
 
 def order_total_mismatch(orders: DataFrame, entries: DataFrame) -> DataFrame:

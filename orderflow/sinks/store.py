@@ -32,18 +32,14 @@ def conform(rows: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
-# Writing the store: rows are spread over this many buckets of a business day
-# by a hash of their row id, so a large day is written by many tasks while
-# adaptive execution merges the buckets of small days into few tasks; each
-# file holds at most MAX_ROWS_PER_FILE rows.
-BUCKETS_PER_DAY = 64
-MAX_ROWS_PER_FILE = 2_000_000
+def by_day(rows: DataFrame) -> DataFrame:
+    """Cluster rows by business day and order for writing.
 
-
-def by_day(rows: DataFrame, buckets_per_day: int = BUCKETS_PER_DAY) -> DataFrame:
-    """Cluster rows by business day (and a hash bucket of ``uuid``) for writing."""
-    bucket = F.pmod(F.xxhash64(F.col("uuid")), F.lit(buckets_per_day))
-    return rows.repartition(F.col("order_date"), bucket)
+    All lines of an order go to one file, so a write that fails half-way leaves
+    whole orders, which the next load completes by key.  A day may use every
+    shuffle partition; adaptive execution merges those of small days.
+    """
+    return rows.repartition("order_date", "numero_pedido", "shop_code")
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -57,18 +53,15 @@ def append(rows: DataFrame, store_path: str) -> int:
     """Append rows partitioned by ``order_date``; returns the number written."""
     seen = Observation("appended")
     by_day(conform(rows)).observe(seen, F.count(F.lit(1)).alias("n")) \
-        .write.mode("append").option("maxRecordsPerFile", MAX_ROWS_PER_FILE) \
-        .partitionBy("order_date").parquet(store_path)
+        .write.mode("append").partitionBy("order_date").parquet(store_path)
     return int(seen.get.get("n", 0) or 0)
 
 
-def _register(spark: SparkSession, store_path: str) -> str:
-    name = f"orderflow_store_{uuid.uuid4().hex[:12]}"
+def _register(spark: SparkSession, store_path: str, name: str) -> None:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in store_schema().fields)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (order_date) "
               f"LOCATION '{store_path}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, store_path: str,
@@ -80,17 +73,19 @@ def replace_days(spark: SparkSession, rows: DataFrame, store_path: str,
     days = sorted(set(days))
     staging = fresh_dir(spark, "store-staging")
     written = Observation("replaced")
-    by_day(conform(rows).where(F.col("order_date").isin(days))) \
-        .observe(written, F.count(F.lit(1)).alias("n")) \
-        .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(staging)
-    staged = spark.read.parquet(staging).select(*STORE_COLUMNS)
-    filled = {r[0] for r in staged.select("order_date").distinct().collect()}
-    table = _register(spark, store_path)
+    if not path_exists(spark, store_path):
+        seed(spark.createDataFrame([], store_schema()), store_path)
     previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    table = f"orderflow_store_{uuid.uuid4().hex[:12]}"
     try:
+        conform(rows).where(F.col("order_date").isin(days)) \
+            .observe(written, F.count(F.lit(1)).alias("n")).write.parquet(staging)
+        staged = spark.read.schema(store_schema()).parquet(staging).select(*STORE_COLUMNS)
+        filled = {r[0] for r in staged.select("order_date").distinct().collect()}
+        _register(spark, store_path, table)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         if filled:
-            staged.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).insertInto(table, overwrite=True)
+            by_day(staged).write.insertInto(table, overwrite=True)
         view = f"{table}_empty"
         staged.limit(0).createOrReplaceTempView(view)
         value_columns = ", ".join(f"`{c}`" for c in STORE_COLUMNS[:-1])
@@ -115,5 +110,4 @@ def delete_days(spark: SparkSession, store_path: str, first: dt.date, last: dt.d
 
 def seed(rows: DataFrame, store_path: str) -> None:
     """Write a new store at ``store_path`` from rows in the stored layout."""
-    (by_day(conform(rows)).write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-     .partitionBy("order_date").parquet(store_path))
+    (by_day(conform(rows)).write.mode("errorifexists").partitionBy("order_date").parquet(store_path))

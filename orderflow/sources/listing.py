@@ -29,6 +29,20 @@ def filter_creation_window(headers: DataFrame, start: dt.datetime, end: dt.datet
         "code", "shop_code", "pk", "creationtime", "page", "listed_at")
 
 
+def orders_in_window(headers: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Orders whose latest listing was created in ``[start, end)``.
+
+    The window finds the candidates at the scan; all their listings are then
+    read, so an order relisted outside the window drops out.
+    """
+    narrow = headers.select("code", "shop_code", "creationtime", *O.LISTING_ORDER)
+    keys = narrow.where(in_window("creationtime", start, end)).select("code", "shop_code").distinct()
+    a, b = narrow.alias("a"), keys.alias("b")
+    match = (F.col("a.code") == F.col("b.code")) & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
+    latest = O.listed_orders(a.join(b, match, "left_semi"), ["creationtime"])
+    return latest.where(in_window("creationtime", start, end))
+
+
 def paged_scan(headers: DataFrame, start: dt.datetime, end: dt.datetime,
                page_size: int = PAGE_SIZE) -> DataFrame:
     """Each order of the window once, numbered into pages of ``page_size``.
@@ -36,7 +50,7 @@ def paged_scan(headers: DataFrame, start: dt.datetime, end: dt.datetime,
     Orders are ranked by creation time, code and shop (nulls first).  The
     global rank is a range-partitioned sort, not a single-partition window.
     """
-    orders = O.listed_orders(headers.where(in_window("creationtime", start, end)), ["creationtime"])
+    orders = orders_in_window(headers, start, end)
     ordered = orders.select("code", "shop_code", "creationtime") \
         .orderBy(F.col("creationtime"), F.col("code"), F.col("shop_code").asc_nulls_first())
     ranked = _global_rank(ordered)
@@ -67,9 +81,7 @@ def _global_rank(ordered: DataFrame) -> DataFrame:
 def source_count(headers: DataFrame, start: dt.datetime, end: dt.datetime,
                  page_size: int = PAGE_SIZE) -> DataFrame:
     """Distinct orders created in ``[start, end)`` and the pages of 1,000 needed to read them."""
-    inside = headers.where(in_window("creationtime", start, end))
-    n = F.count(F.lit(1))
-    counted = inside.select("code", "shop_code").distinct().agg(n.alias("orders"))
+    counted = orders_in_window(headers, start, end).agg(F.count(F.lit(1)).alias("orders"))
     return counted.select(F.col("orders").cast("bigint"),
                           F.ceil(F.col("orders") / page_size).cast("bigint").alias("pages"))
 

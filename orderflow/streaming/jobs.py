@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.calendar import business_day
+from orderflow.plans import fact as X
 from orderflow.plans import orders as O
 from orderflow.plans import store as S
 from orderflow.plans.loads import Landed
@@ -55,9 +56,10 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
     are never updated, and a batch replayed after a failure finds its orders
     already stored.  The checkpoint holds the processed files and the state.
     """
-    columns = [f.name for f in listing_schema.fields if f.name not in ("code", "shop_code", "listed_at")]
+    listed = X.without_contacts(_source(spark, listing_dir, listing_schema, files_per_trigger), salt)
+    columns = [c for c in listed.columns if c not in ("code", "shop_code", "listed_at")]
     first = F.min(F.struct("listed_at", *columns)).alias("l")
-    stream = _source(spark, listing_dir, listing_schema, files_per_trigger).groupBy("code", "shop_code").agg(first)
+    stream = listed.groupBy("code", "shop_code").agg(first)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         listings = batch.select("code", "shop_code", *[F.col(f"l.{c}").alias(c) for c in ["listed_at", *columns]])

@@ -68,7 +68,7 @@ def test_promotion_terms(spark):
     out = df.select(P.coupon_flag().alias("f"), P.coupon_code().alias("c"),
                     P.product_sku(P.product_reference()).alias("s"),
                     P.discount_amount().alias("d"), P.discount_kind().alias("k")).collect()
-    assert [r.c for r in out] == ["SAVE10", "BLACK10", None, "SKU7", None]
+    assert [r.c for r in out] == ["SAVE10", "BLACK10", None, "FRETE_GRATIS", None]
     assert [r.f for r in out] == ["S", "S", "S", "S", "N"]
     assert [r.d for r in out] == [15, 200, None, None, None]
     assert [r.k for r in out] == ["Percentil", "Real", "na", None, None]
