@@ -201,9 +201,9 @@ PROMOTION_TERMS_SELECT = f"""
 SELECT code,
        CASE WHEN coalesce(contains(conditions, 'coupons'), false) THEN 'S' ELSE 'N' END AS coupon_flag,
        list_filter(list_transform(regexp_extract_all(conditions, '"value":\\["(\\w+)', 1),
-                                  w -> coalesce(nullif(regexp_extract(w, '\\w+\\d+'), ''),
+                                  lambda w: coalesce(nullif(regexp_extract(w, '\\w+\\d+'), ''),
                                                 nullif(regexp_extract(w, '\\w+_\\w+'), ''))),
-                   c -> c IS NOT NULL)[1] AS coupon,
+                   lambda c: c IS NOT NULL)[1] AS coupon,
        nullif(regexp_extract(conditions, '\\w+::{D.PROMOTION_CATALOG}'), '') AS product_ref,
        split_part(nullif(regexp_extract(conditions, '\\w+::{D.PROMOTION_CATALOG}'), ''), ':', 1) AS product_sku,
        TRY_CAST(nullif(regexp_extract(actions, '"value":(?:\\{{"BRL":)?(\\d+)', 1), '') AS BIGINT) AS discount,
