@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.jobs import defaults as D
 from orderflow.jobs.orders import LISTED_ORDERS_CTE
 from orderflow.operators.columns import rename_by_dictionary as rename
+from orderflow.plans import feed
 from orderflow.plans import loads as L
 from orderflow.plans import orders as O
 from orderflow.plans import store as S
@@ -355,3 +356,8 @@ WITH c AS (
          THEN 'date' END], lambda x: x IS NOT NULL) AS reasons
   FROM order_line_store)
 SELECT * FROM c WHERE len(reasons) > 0"""
+
+
+def failed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business days whose raw order feed is incomplete, to be fetched again."""
+    return feed.failed_days(Tables(spark, data_dir).feed_responses)
