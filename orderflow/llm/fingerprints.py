@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 40
 BLANKS = " \t\n\x0b\f\r"
-LOW_BITS = (1 << 32) - 1
+LOW_BITS = (1 << 16) - 1
 
 
 def gamma(bits: Column, width: int) -> Column:
@@ -34,18 +34,19 @@ def gamma(bits: Column, width: int) -> Column:
 
 
 def sample(term: Column, log_weight: Column, position: int) -> Column:
-    """A term's sample at a position: its rank in the upper half, what it is in the lower.
+    """A term's sample at a position: its arrival time in the upper 48 bits, what it is in the lower 16.
 
     With r and c drawn from Gamma(2, 1) and b from (0, 1), the weight falls in
-    step t = floor(ln(weight) / r + b), and the rank is ln(c) - r (t - b + 1).
+    step t = floor(ln(weight) / r + b), which arrives at c exp(-r (t - b + 1)).
+    That is below 64, so a long holds it in units of 2 ** -41.
     """
     first = F.xxhash64(term, F.lit(position))
     second = F.xxhash64(first)
     r, c = gamma(first, 32), gamma(second, 24)
     b = F.shiftrightunsigned(second, 48) * F.lit(2.0 ** -16)
     step = F.floor(log_weight / r + b)
-    rank = F.log(c) - r * (step - b + 1)
-    return F.shiftleft(((rank + 128) * (1 << 23)).cast("long"), 32).bitwiseOR(
+    arrival = c * F.exp(r * (b - step - 1))
+    return F.shiftleft((arrival * F.lit(2.0 ** 41)).cast("long"), 16).bitwiseOR(
         term.bitwiseXOR(step).bitwiseAND(F.lit(LOW_BITS)))
 
 
@@ -61,7 +62,7 @@ def fingerprints(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES)
     """``signature``, an array of ``samples`` integers, for each key of a table of weighted terms."""
     kept = terms.groupBy(*keys).agg(*[F.min(sample(F.col("term"), F.col("log_weight"), i)).alias(f"_s{i}")
                                       for i in range(samples)])
-    return kept.select(*keys, F.array(*[F.col(f"_s{i}").bitwiseAND(F.lit(0xFFFF)).cast("int")
+    return kept.select(*keys, F.array(*[F.col(f"_s{i}").bitwiseAND(F.lit(LOW_BITS)).cast("int")
                                         for i in range(samples)]).alias("signature"))
 
 
