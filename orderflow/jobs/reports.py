@@ -70,8 +70,8 @@ WHERE rnk <= {D.TOP_K}"""
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of sellable stock per SKU at the last seven days' sales rate."""
-    t, orders = _load(spark, data_dir, "creationtime")
-    return R.stock_coverage(t.stock_levels, orders, t.order_entries, D.COVERAGE_DAY)
+    t = Tables(spark, data_dir)
+    return R.stock_coverage(t.stock_levels, t.order_headers, t.order_entries, D.COVERAGE_DAY)
 
 
 STOCK_COVERAGE_SQL = _DEMAND + f"""

@@ -77,14 +77,14 @@ def top_skus_per_day(orders: DataFrame, entries: DataFrame, k: int = 10) -> Data
         "order_date", "sku", "units", F.col("rank").cast("int"))
 
 
-def stock_coverage(stock: DataFrame, orders: DataFrame, entries: DataFrame, day: dt.date) -> DataFrame:
+def stock_coverage(stock: DataFrame, headers: DataFrame, entries: DataFrame, day: dt.date) -> DataFrame:
     """Days of sellable stock per SKU at the daily sales rate of the seven business days ending
-    ``day``; null when nothing sold."""
+    ``day``; null when nothing sold.  Only the week's orders and their lines are deduplicated."""
     skus = C.stock_per_sku(stock).select("sku", _zero("stock").cast("bigint").alias("stock"))
     since = day - dt.timedelta(days=6)
-    sold = (dated_lines(orders, entries)
-            .where(F.col("order_date").between(F.lit(since), F.lit(day)))
-            .groupBy("sku").agg(F.sum("quantity").alias("units_7d")))
+    orders = O.listed_orders_created(headers, since, day, [])
+    lines = entries.join(orders.select("order_key"), "order_key", "left_semi")
+    sold = dated_lines(orders, lines).groupBy("sku").agg(F.sum("quantity").alias("units_7d"))
     joined = skus.join(sold, "sku", "left")
     units = _zero("units_7d").cast("bigint")
     cover = F.when(units != 0, F.col("stock").cast("double") / (units.cast("double") / 7.0))

@@ -17,11 +17,11 @@ from orderflow.sinks import store as sink
 from orderflow.streaming import changelog
 
 
-def _source(spark: SparkSession, folder: str, schema, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+BYTES_PER_BATCH = 64 << 30  # a backlog is worked off in batches of about this size of landed files
+
+
+def _source(spark: SparkSession, folder: str, schema, bytes_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
 def new_orders_batch(spark: SparkSession, listings: DataFrame, landed: Landed, store_path: str,
@@ -45,7 +45,7 @@ def new_orders_batch(spark: SparkSession, listings: DataFrame, landed: Landed, s
 
 def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, landed: Landed,
                       store_path: str, checkpoint: str, salt: str, run_ts: dt.datetime,
-                      files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                      bytes_per_batch: int = BYTES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Continuously append newly listed orders as order-line rows.
 
     An order is added once, from its first listing: a streaming aggregate
@@ -56,14 +56,18 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
     are never updated, and a batch replayed after a failure finds its orders
     already stored.  The checkpoint holds the processed files and the state.
     """
-    listed = X.without_contacts(_source(spark, listing_dir, listing_schema, files_per_trigger), salt)
+    listed = X.without_contacts(_source(spark, listing_dir, listing_schema, bytes_per_batch), salt)
     columns = [c for c in listed.columns if c not in ("code", "shop_code", "listed_at")]
     first = F.min(F.struct("listed_at", *columns)).alias("l")
     stream = listed.groupBy("code", "shop_code").agg(first)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        listings = batch.select("code", "shop_code", *[F.col(f"l.{c}").alias(c) for c in ["listed_at", *columns]])
-        new_orders_batch(spark, listings, landed, store_path, salt, run_ts)
+        # Saved, as several joins read it: the stateful step must not run for each of them.
+        listings = batch.select("code", "shop_code", *[F.col(f"l.{c}").alias(c) for c in ["listed_at", *columns]]).persist()
+        try:
+            new_orders_batch(spark, listings, landed, store_path, salt, run_ts)
+        finally:
+            listings.unpersist()
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
@@ -72,7 +76,7 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
 
 
 def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema, output: str,
-                         checkpoint: str, files_per_trigger: int | None = 1,
+                         checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Distinct orders per creation hour; a later listing of an order decides its hour.
 
@@ -84,7 +88,7 @@ def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema,
     and the result does not depend on arrival order.
     """
     latest = F.max(F.struct(F.col("listed_at"), F.col("page"), F.col("creationtime"))).alias("l")
-    stream = (_source(spark, listing_dir, listing_schema, files_per_trigger)
+    stream = (_source(spark, listing_dir, listing_schema, bytes_per_batch)
               .groupBy("code", "shop_code").agg(latest))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +114,7 @@ PAYMENT_COLUMNS = ("pos", "code", "transaction_time", "fi_status", "payment_prov
 
 
 def stream_latest_payment(spark: SparkSession, transactions_dir: str, schema, output: str,
-                          checkpoint: str, files_per_trigger: int | None = 1,
+                          checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH,
                           available_now: bool = True) -> StreamingQuery:
     """Keep one current row per order: its latest transaction (lowest pos on ties).
 
@@ -121,7 +125,7 @@ def stream_latest_payment(spark: SparkSession, transactions_dir: str, schema, ou
     """
     best = F.max(F.struct(F.col("transaction_time"), (-F.col("pos")).alias("neg_pos"),
                           F.col("code"), F.col("fi_status"), F.col("payment_provider"))).alias("t")
-    stream = (_source(spark, transactions_dir, schema, files_per_trigger)
+    stream = (_source(spark, transactions_dir, schema, bytes_per_batch)
               .where(F.col("transaction_time").isNotNull())
               .groupBy("order_key").agg(best))
 
