@@ -18,8 +18,10 @@ import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.jobs import catalog, orders, reports, store
+from orderflow.plans import feed
 from orderflow.plans import loads as L
 from orderflow.sources.tables import Tables
 
@@ -32,6 +34,14 @@ def _landed(spark: SparkSession, folder: str) -> L.Landed:
                     t.payment_entries, t.consignments, t.products)
 
 
+def incomplete_days(spark: SparkSession, folder: str, today: dt.date, lookback: int) -> set[dt.date]:
+    """Business days of the look-back window whose order feed is incomplete."""
+    in_window = F.col("order_date").between(F.lit(today - dt.timedelta(days=lookback)),
+                                            F.lit(today - dt.timedelta(days=1)))
+    found = feed.failed_days(Tables(spark, folder).feed_responses).where(in_window)
+    return {r.order_date for r in found.select("order_date").collect()}
+
+
 def _day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
@@ -55,7 +65,8 @@ def parser() -> argparse.ArgumentParser:
     back.add_argument("--quarantine", required=True)
     back.add_argument("--today", required=True, type=_day)
     back.add_argument("--lookback", type=int, default=15)
-    back.add_argument("--failed-day", action="append", type=_day, default=[])
+    back.add_argument("--failed-day", action="append", type=_day, default=[],
+                      help="a day to keep as stored, besides those whose feed is incomplete")
     back.add_argument("--salt", required=True)
 
     dedup = sub.add_parser("dedup", help="remove repeated order lines from the store")
@@ -78,8 +89,9 @@ def main(argv: list[str] | None = None) -> int:
                                args.day, args.salt, now)
         print(f"appended {n} rows")
     elif args.command == "backfill":
+        failed = incomplete_days(spark, args.landed, args.today, args.lookback) | set(args.failed_day)
         n = L.backfill_load(spark, _landed(spark, args.landed), args.store, args.run_log, args.quarantine,
-                            args.today, args.lookback, args.failed_day, args.salt, now)
+                            args.today, args.lookback, failed, args.salt, now)
         print(f"rebuilt {n} rows")
     elif args.command == "dedup":
         print(f"removed {L.dedup_store(spark, args.store)} rows")
