@@ -4,7 +4,8 @@ The test items go into one generalised suffix automaton over words.  Each
 document streams through it once while the length of the longest match that
 ends at each word is tracked, so the cost follows the documents and not the
 number of items.  An item matches by any ``window`` consecutive words, or as a
-whole if it is shorter.
+whole if it is shorter.  A benchmark too large for one automaton is matched in
+parts, whose hits are merged for each document.
 
 Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters.
 A null or empty text has no words and no hits; an item without words is never
@@ -13,17 +14,20 @@ found.  Equal items all count.  An empty benchmark leaves every document clean.
 
 from __future__ import annotations
 
+import functools
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.llm.arrow_text import add_text_columns
+from orderflow.session import fresh_dir
 
 WINDOW_WORDS = 13
-MAX_BENCHMARK_WORDS = 5_000_000
+PART_WORDS = 500_000  # an automaton takes up to a kilobyte a word
+PIECES_A_PART = 64
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Bytes of UTF-8 text: letters to lower case, all other ASCII but digits to a space.
 FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -136,24 +140,27 @@ class ItemAutomaton:
         return spans, sorted(items)
 
 
-def match_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                    item_text_col: str = "text", window: int = WINDOW_WORDS,
-                    max_benchmark_words: int = MAX_BENCHMARK_WORDS, keep_text: bool = False) -> DataFrame:
-    """Add ``n_words``, ``n_hit``, ``hit_spans`` (word ranges) and ``hit_items``.
+def cut_item(text: str, window: int, size: int) -> list[str]:
+    """The words of an item in pieces of at most ``size``, so that every window is whole in one of them."""
+    words = words_of(text)
+    return [b" ".join(words[at:at + size]).decode() for at in range(0, max(1, len(words) - window + 1), size - window + 1)]
 
-    The automaton of the whole benchmark is sent to every task; a benchmark of
-    more than ``max_benchmark_words`` is refused, to be matched in parts.
-    Items with a null id are ignored.
-    """
-    spark = docs.sparkSession
-    items = benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
-    size = items.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0
-    if size > 12 * max_benchmark_words:
-        raise ValueError(f"the benchmark has {size} bytes; match it in parts of {12 * max_benchmark_words}")
-    rows = items.select(F.col(item_col).cast("string"), item_text_col).collect()
-    shared = spark.sparkContext.broadcast(sorted((r[0], words_of(r[1])) for r in rows))
-
-    def make():
+
+def merge_hits(spans: Iterable[Sequence[tuple[int, int]]], items: Iterable[Sequence[str]]) -> tuple[int, list, list[str]]:
+    """Words covered, merged word ranges and sorted items of one document's hits in several parts."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(tuple(s) for part in spans for s in part):
+        if merged and merged[-1][1] >= start:
+            start, end = merged[-1][0], max(end, merged.pop()[1])
+        merged.append((start, end))
+    return sum(b - a for a, b in merged), merged, sorted({item for part in items for item in part})
+
+
+def match_items(docs: DataFrame, items: DataFrame, text_col: str, window: int, keep_text: bool) -> DataFrame:
+    """Add the hits of ``items`` (``item``, ``words``), of which every task builds one automaton."""
+    shared = docs.sparkSession.sparkContext.broadcast(sorted((r[0], words_of(r[1])) for r in items.collect()))
+
+    def make() -> Callable[[list], Sequence[Sequence]]:
         automaton = ItemAutomaton(shared.value, window)
 
         def compute(texts):
@@ -169,6 +176,49 @@ def match_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     return add_text_columns(docs, text_col, FIELDS, make, keep_text)
 
 
+def match_parts(docs: DataFrame, items: DataFrame, parts: int, text_col: str, window: int, part_words: int,
+                keep_text: bool) -> DataFrame:
+    """As :func:`match_items`, with one automaton after the other for ``parts`` shares of the items."""
+    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "benchmark-parts")
+    size = max(2 * window, part_words // PIECES_A_PART)
+    cut = F.udf(lambda text: cut_item(text, window, size), "array<string>")
+    (items.select("item", F.explode(cut("words")).alias("words")).distinct()
+          .withColumn("part", F.pmod(F.xxhash64("item", "words"), F.lit(parts)))
+          .write.partitionBy("part").parquet(f"{folder}/items"))
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/docs")
+    pieces, rows = spark.read.parquet(f"{folder}/items"), spark.read.parquet(f"{folder}/docs")
+    found = [match_items(rows.select("_row", text_col), pieces.where(F.col("part") == part).select("item", "words"),
+                         text_col, window, False).where("n_hit > 0") for part in range(parts)]
+    merge = F.udf(lambda spans, items: merge_hits(spans, items), T.StructType(FIELDS[1:]))
+    hits = (functools.reduce(DataFrame.unionAll, found).groupBy("_row")
+                     .agg(F.collect_list("hit_spans").alias("_spans"), F.collect_list("hit_items").alias("_items"))
+                     .select("_row", merge("_spans", "_items").alias("_hits")))
+    names = [f.name for f in FIELDS]
+    kept = [c for c in docs.columns if c not in names and (keep_text or c != text_col)]
+    n_words = F.coalesce(F.regexp_count(text_col, F.lit(WORD.pattern)), F.lit(0)).cast("long").alias("n_words")
+    none = {"n_hit": F.lit(0).cast("long"), "hit_spans": F.array().cast(FIELDS[2].dataType),
+            "hit_items": F.array().cast(FIELDS[3].dataType)}
+    return rows.join(hits, "_row", "left").select(
+        *kept, n_words, *[F.coalesce(F.col("_hits")[name], empty).alias(name) for name, empty in none.items()])
+
+
+def match_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                    item_text_col: str = "text", window: int = WINDOW_WORDS,
+                    part_words: int = PART_WORDS, keep_text: bool = False) -> DataFrame:
+    """Add ``n_words``, ``n_hit``, ``hit_spans`` (word ranges) and ``hit_items``.
+
+    The automaton of up to ``part_words`` benchmark words is sent to every task;
+    a larger benchmark is matched in parts of about that size, each of which
+    reads the documents once.  Items with a null id are ignored.
+    """
+    items = (benchmark.where(F.col(item_col).isNotNull() & F.col(item_text_col).isNotNull())
+                      .select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("words")))
+    size = items.agg(F.sum(F.regexp_count("words", F.lit(WORD.pattern)))).first()[0] or 0
+    if size <= part_words:
+        return match_items(docs, items, text_col, window, keep_text)
+    return match_parts(docs, items, -(-size // part_words), text_col, window, part_words, keep_text)
+
+
 def is_contaminated(share: int = 20):
     """At least one word in ``share`` is covered by benchmark windows."""
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))

@@ -31,6 +31,18 @@ def test_row_operators_keep_odd_rows(spark, odd_rows, tokenizer):
     assert decontamination.match_benchmark(odd_rows.limit(0), benchmark).count() == 0
 
 
+def test_large_benchmark_is_matched_in_parts(spark, odd_rows):
+    rng = random.Random(6)  # made-up words
+    texts = [" ".join(rng.choices("a b c d é".split(), k=rng.randint(0, 60))) for _ in range(80)]
+    benchmark = spark.createDataFrame([(str(i % 17), t) for i, t in enumerate(texts[:20])], "item_id string, text string")
+    docs = odd_rows.unionByName(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                allowMissingColumns=True)
+    whole, parts = (decontamination.match_benchmark(docs, benchmark, window=5, part_words=size, keep_text=True)
+                    for size in (10_000, 60))
+    assert whole.columns == parts.columns and whole.where("n_hit > 0").count() > 20
+    assert sorted(whole.collect(), key=str) == sorted(parts.collect(), key=str)
+
+
 def test_likeness_estimates_generalised_jaccard(spark):
     texts = {"a": "w x x y y y z", "b": "w x y y q q", "c": "only other words"}
     df = spark.createDataFrame(list(texts.items()), "id string, text string")

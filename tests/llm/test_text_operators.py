@@ -88,3 +88,13 @@ def test_checksum_has_six_digits(body):
     for digit in secret_scan.checksum_digits(body):
         value = value * 62 + secret_scan.BASE62.index(digit)
     assert value == zlib.crc32(body.encode())
+
+
+def test_pieces_of_an_item_hold_every_window():
+    words = [str(i) for i in range(50)]
+    for length in range(50):
+        pieces = [p.split() for p in dc.cut_item(" ".join(words[:length]), 4, 9)]
+        assert max(map(len, pieces)) <= 9
+        for at in range(length - 3):
+            assert any(words[at:at + 4] == p[i:i + 4] for p in pieces for i in range(len(p)))
+        assert length >= 4 or pieces == [words[:length]]
