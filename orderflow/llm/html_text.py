@@ -5,6 +5,9 @@ share of them inside links.  A decision tree over these figures, those of the
 blocks before and after, and what the surrounding tags are named, tells main text
 from the rest.  The tree is grown from a small table of labelled blocks.
 
+A listed word in the name of an element that holds the page's articles, such as
+``has-sidebar``, describes the layout: it doesn't count inside these articles.
+
 Null, empty and markup-only pages give an empty text.  Unclosed tags, scripts and
 comments end with the page.
 """
@@ -35,6 +38,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_BLOCKS = frozenset(("p", "dt", "dd", "li", "td", "th", "tr"))
 BESIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
+WRAPPER_TAGS = frozenset("form div section span table tbody tr td center".split())  # may hold a whole page
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Words in class, id and role that name parts beside the main text, and the main text.
 BESIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
@@ -111,20 +115,23 @@ class Block:
     article: bool
 
 
-def read_names(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element's names place it beside, or in, the main text."""
+def read_names(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element's names place it beside, or in, the main text, and whether it is hidden."""
     words = {tag}
     if "=" in attributes:
         for found in NAMES.findall(attributes):
             words.update(w.lower() for w in PART.findall("".join(found)))
-    beside = tag in BESIDE_TAGS or bool(words & BESIDE_WORDS) or bool(attributes and HIDDEN.search(attributes))
-    return beside and tag not in ("html", "body"), tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
+    hidden = bool(attributes and HIDDEN.search(attributes)) and tag not in ("html", "body")
+    beside = tag in BESIDE_TAGS or bool(words & BESIDE_WORDS) and tag not in ("html", "body", "main")
+    return beside or hidden, tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS), hidden
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, character references decoded and white space single."""
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []
+    open_tags: list[tuple[str, bool, bool, bool]] = []  # the last: beside the main text even in an article
+    outside = ("", False, False, False)
+    article_seen = False
     pieces: list[tuple[str, bool]] = []
     links = at = 0
 
@@ -134,7 +141,7 @@ def text_blocks(page: str) -> list[Block]:
         if text:
             count = len(text.split())
             linked = sum(len(html.unescape(p).split()) for p, inside in pieces if inside)
-            _, beside, article = open_tags[-1] if open_tags else ("", False, False)
+            _, beside, article, _ = open_tags[-1] if open_tags else outside
             blocks.append(Block(text, count, min(1.0, linked / count), beside, article))
         pieces = []
 
@@ -169,13 +176,17 @@ def text_blocks(page: str) -> list[Block]:
                         break
                     if name not in INLINE:
                         break
-            _, beside, article = open_tags[-1] if open_tags else ("", False, False)
-            named_beside, named_article = read_names(tag, found[4])
+            _, beside, article, apart = open_tags[-1] if open_tags else outside
+            named_beside, named_article, hidden = read_names(tag, found[4])
             if tag == "header" and not article:
                 named_beside = True
             if inline and named_beside and not beside:
                 close_block()
-            open_tags.append((tag, beside or named_beside, article or named_article))
+            if tag in ARTICLE_TAGS:
+                beside, article_seen = apart, True
+            wrapper = tag in WRAPPER_TAGS and not article_seen and not hidden
+            open_tags.append((tag, beside or named_beside, article or named_article,
+                              apart or named_beside and not wrapper))
     pieces.append((page[at:], links > 0))
     close_block()
     return blocks

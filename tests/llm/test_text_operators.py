@@ -90,6 +90,19 @@ def test_checksum_has_six_digits(body):
     assert value == zlib.crc32(body.encode())
 
 
+def test_article_in_a_marked_wrapper_is_main_text():
+    # Made-up pages.
+    story = "<article><h1>A title</h1><p>The first words of a story that goes on for a while.</p></article>"
+    beside = '<aside class="sidebar"><article><p>Some other story that has quite a few words too.</p></article></aside>'
+    related = '<div class="related"><article><p>One more story that has quite a few words too.</p></article></div>'
+    want = "A title The first words of a story that goes on for a while."
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="page has-sidebar"', 'form id="page"'):
+        page = f"<body><{wrapper}>{beside}{{}}{related}</{wrapper.split()[0]}>"
+        assert html_text.main_text(page.format(story)) == want
+        assert html_text.main_text(page.format(story.replace("article", "main"))) == want
+    assert html_text.main_text(f'<div style="display: none">{story}</div>') == ""
+
+
 def test_pieces_of_an_item_hold_every_window():
     words = [str(i) for i in range(50)]
     for length in range(50):
