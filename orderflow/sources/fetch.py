@@ -19,11 +19,10 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LOOKUP_PROPERTIES = ("user", "paymentInfo", "appliedCouponCodes", "deliveryAddress", "discounts")
@@ -74,65 +73,6 @@ def fetch_with_retries(transport: Transport, key: str, prop: str, retries: int,
     return status, body
 
 
-def bucket_of(key: str, buckets: int) -> int:
-    """Bucket of a key: CRC-32 of its UTF-8 text modulo ``buckets`` (as Spark's ``crc32``)."""
-    return zlib.crc32(key.encode("utf-8")) % buckets
-
-
-def bucket_column(key: str, buckets: int):
-    """Spark column of :func:`bucket_of` for a key column."""
-    return F.pmod(F.crc32(F.col(key).cast("binary")), F.lit(buckets)).cast("int")
-
-
-def record_responses(responses: DataFrame, folder: str, buckets: int = 64) -> None:
-    """Write landed responses as a replayable recording, one folder per key bucket."""
-    (responses.select("key", "property", "status", "body", "fetched_at",
-                      bucket_column("key", buckets).alias("bucket"))
-              .repartition("bucket").write.partitionBy("bucket").parquet(folder))
-
-
-class ReplayTransport:
-    """Answers from a recording made by :func:`record_responses`.
-
-    The n-th request for a (key, property) gets its n-th recorded response in
-    landing order (the last one again once they run out), so recorded
-    failures followed by a success exercise the retries.  A lookup that was
-    never recorded fails as a connection error.  Only the buckets of the keys
-    a task asks for are loaded.
-    """
-
-    def __init__(self, folder: str, buckets: int = 64):
-        self.folder = folder.rstrip("/")
-        self.buckets = buckets
-        self.loaded: dict[int, dict[tuple[str, str], list[tuple[int, str]]]] = {}
-        self.calls: dict[tuple[str, str], int] = {}
-
-    def _bucket(self, b: int) -> dict:
-        if b not in self.loaded:
-            import pyarrow.dataset as ds
-            path = f"{self.folder}/bucket={b}"
-            answers: dict = {}
-            try:
-                table = ds.dataset(path, format="parquet").to_table(
-                    columns=["key", "property", "status", "body", "fetched_at"]).to_pandas()
-            except (FileNotFoundError, OSError):
-                table = None
-            if table is not None and len(table):
-                table = table.sort_values(["key", "property", "fetched_at"], kind="stable")
-                for (key, prop), group in table.groupby(["key", "property"], sort=False):
-                    answers[(key, prop)] = list(zip(group["status"].astype(int), group["body"]))
-            self.loaded[b] = answers
-        return self.loaded[b]
-
-    def __call__(self, key: str, prop: str) -> tuple[int, str]:
-        recorded = self._bucket(bucket_of(key, self.buckets)).get((key, prop))
-        if not recorded:
-            raise ConnectionError(f"no recorded response for {prop} of {key}")
-        n = self.calls.get((key, prop), 0)
-        self.calls[(key, prop)] = n + 1
-        return recorded[min(n, len(recorded) - 1)]
-
-
 def lookup_requests(keys: DataFrame, properties: Sequence[str] = LOOKUP_PROPERTIES) -> DataFrame:
     """One request per distinct key and property."""
     return (keys.select("key").distinct()
@@ -140,18 +80,12 @@ def lookup_requests(keys: DataFrame, properties: Sequence[str] = LOOKUP_PROPERTI
 
 
 def fetch_lookups(requests: DataFrame, make_transport: Callable[[], Transport], partitions: int = 8,
-                  retries: int = 3, pause_seconds: float = 3.0,
-                  buckets: int | None = None) -> DataFrame:
+                  retries: int = 3, pause_seconds: float = 3.0) -> DataFrame:
     """Fetch every ``(key, property)`` request and land the answers.
 
-    ``partitions`` tasks run the requests; with ``buckets`` the requests are
-    partitioned by the key bucket of a recording, so each task reads only the
-    buckets it serves.
+    ``partitions`` tasks run the requests.
     """
-    if buckets:
-        spread = requests.repartition(partitions, bucket_column("key", buckets))
-    else:
-        spread = requests.repartition(partitions, "key")
+    spread = requests.repartition(partitions, "key")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
@@ -164,3 +98,23 @@ def fetch_lookups(requests: DataFrame, make_transport: Callable[[], Transport],
             yield pd.DataFrame(rows, columns=["key", "property", "status", "body", "fetched_at"])
 
     return spread.select("key", "property").mapInPandas(run, LANDED_SCHEMA)
+
+
+def answer_from_landed(requests: DataFrame, responses: DataFrame, retries: int = 3) -> DataFrame:
+    """Answer every ``(key, property)`` request from landed responses, as a fetch with retries would.
+
+    A lookup's landed responses are its attempts, in order of time.  Its answer is
+    the first below 500 among the first ``retries + 1``, or else the last of these.
+    A lookup that never landed gets the status of a failed connection.
+    """
+    lookup = ["key", "property"]
+    order = Window.partitionBy(*lookup).orderBy("fetched_at", "status", "body")
+    tried = (responses.select(*lookup, "status", "body", "fetched_at").withColumn("_attempt", F.row_number().over(order))
+                      .where(F.col("_attempt") <= retries + 1))
+    answer = F.struct("status", "body", "fetched_at")
+    answered = F.when(F.col("status") < 500, F.col("_attempt"))
+    answers = tried.groupBy(*lookup).agg(
+        F.coalesce(F.min_by(answer, answered), F.max_by(answer, "_attempt")).alias("_answer"))
+    return requests.select(*lookup).join(answers, lookup, "left").select(
+        *lookup, F.coalesce("_answer.status", F.lit(CONNECTION_FAILED)).cast("int").alias("status"),
+        "_answer.body", "_answer.fetched_at")

@@ -1,5 +1,7 @@
-from orderflow.sources.fetch import (ReplayTransport, bucket_of, encode_key, fetch_lookups,
-                                     fetch_with_retries, lookup_requests, record_responses)
+import datetime as dt
+
+from orderflow.sources.fetch import (answer_from_landed, encode_key, fetch_lookups, fetch_with_retries,
+                                     lookup_requests)
 from orderflow.sources.lookups import decode_envelope
 
 
@@ -48,27 +50,13 @@ def test_encode_key():
     assert encode_key("001|LJ 1/x") == "001%7CLJ%201/x"
 
 
-def test_replay_follows_landing_order_and_buckets_match_spark(spark):
-    import datetime as dt
-    import uuid
-    from pyspark.sql import functions as F
-    from orderflow.session import shared_dir
-    t = dt.datetime(2026, 12, 1, 10, 0, 0)
-    # made-up landed history: a failure then a success, a success only, and a lookup never landed
-    history = spark.createDataFrame([
-        ("001|LJ1", "user", 503, "<html>busy</html>", t),
-        ("001|LJ1", "user", 200, '{"d":{"uid":"a"}}', t + dt.timedelta(seconds=30)),
-        ("002|null", "user", 200, '{"d":{"uid":"b"}}', t)],
-        "key string, property string, status int, body string, fetched_at timestamp_ntz")
-    folder = f"{shared_dir(spark)}/recording-{uuid.uuid4().hex[:8]}"
-    record_responses(history, folder, buckets=4)
-    spark_buckets = {r.key: r.bucket for r in spark.read.parquet(folder).select("key", "bucket").collect()}
-    assert all(bucket_of(k, 4) == b for k, b in spark_buckets.items())
-    requests = spark.createDataFrame([("001|LJ1", "user"), ("002|null", "user"), ("003|LJ1", "user")],
-                                     "key string, property string")
-    landed = fetch_lookups(requests, lambda: ReplayTransport(folder, 4), partitions=2, retries=2,
-                           pause_seconds=0, buckets=4)
-    got = {r.key: (r.status, r.body) for r in landed.collect()}
-    assert got["001|LJ1"] == (200, '{"d":{"uid":"a"}}')
-    assert got["002|null"] == (200, '{"d":{"uid":"b"}}')
-    assert got["003|LJ1"][0] == 599
+def test_landed_answers_follow_the_retries(spark):
+    start = dt.datetime(2026, 12, 1, 10)
+    # Made-up statuses of each lookup in landing order.
+    history = {"once": [200], "retried": [503, 503, 404, 200], "late": [500, 501, 502, 503, 200], "short": [503, 500]}
+    rows = [(k, "user", s, f"{k} {n}", start + dt.timedelta(seconds=n)) for k, v in history.items() for n, s in enumerate(v)]
+    responses = spark.createDataFrame(rows[::-1], "key string, property string, status int, body string, fetched_at timestamp_ntz")
+    requests = spark.createDataFrame([(k, "user") for k in [*history, "never"]], "key string, property string")
+    got = {r.key: (r.status, r.body) for r in answer_from_landed(requests, responses).collect()}
+    assert got == {"once": (200, "once 0"), "retried": (404, "retried 2"), "late": (503, "late 3"),
+                   "short": (500, "short 1"), "never": (599, None)}
