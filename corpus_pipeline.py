@@ -19,8 +19,6 @@ from orderflow.llm.queries import END_ID, tokenizer_path
 from orderflow.session import fresh_dir
 from orderflow.sources.tables import read_table
 
-WORD_START = r"(?<=[ \t\n\x0B\f\r])(?=[^ \t\n\x0B\f\r])"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language the model rejects: those without letters or without any likely language."""
@@ -51,14 +49,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents until every source has its share, in shuffled shards.
 
-    A document drawn twice appears twice; the one at which a source reaches its
-    target is cut there.
+    A document drawn twice appears twice.  Every copy keeps its whole text, so a
+    source exceeds its target by less than one document.
     """
     mixed = mixing.mix_sources(docs.withColumn("_size", mixing.word_count("text")), size_col="_size")
-    cut = F.array_join(F.slice(F.split("text", WORD_START), 1, F.col("taken").cast("int")), "")
-    text = F.when(F.col("taken") < F.col("_size"), cut).otherwise(F.col("text"))
-    return (mixing.shuffle_shards(mixed).withColumn("text", text)
-                  .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    return mixing.shuffle_shards(mixed).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderflow.llm import (decontamination, fingerprints, language_id, language_model, mixing, secret_scan, simhash,
                            token_counts, token_records)
 from orderflow.llm.components import connected_components
@@ -43,6 +44,17 @@ def test_large_benchmark_is_matched_in_parts(spark, odd_rows):
     assert sorted(whole.collect(), key=str) == sorted(parts.collect(), key=str)
 
 
+def test_mixed_documents_keep_their_whole_text(spark):
+    texts = [f"{i} " + "word  " * (i % 40) for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 3 > 0], len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, n_chars int")
+    drawn = corpus_pipeline.mix_to_targets(spark, docs, "").collect()
+    assert {r.text for r in drawn} <= set(texts)
+    sizes = {s: sum(len(t.split()) for i, t in enumerate(texts) if "ab"[i % 3 > 0] == s) for s in "ab"}
+    for source, target in mixing.target_sizes(sizes).items():
+        assert -1 < sum(len(r.text.split()) for r in drawn if r.source == source) - target < 41
+
+
 def test_likeness_estimates_generalised_jaccard(spark):
     texts = {"a": "w x x y y y z", "b": "w x y y q q", "c": "only other words"}
     df = spark.createDataFrame(list(texts.items()), "id string, text string")
