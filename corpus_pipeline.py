@@ -31,10 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the document with the smallest id of each near-duplicate group.
 
     A document without an id takes part under a number made from its text, above
-    all real ids.  Rows with the same id are one document.
+    all real ids.  Rows with the same id and text are one document.
     """
-    key = F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61)))
-    keyed = docs.withColumn("_key", key)
+    text = F.xxhash64("text")
+    number = F.coalesce("doc_id", F.lit(1 << 62) + F.pmod(text, F.lit(1 << 61)))
+    keyed = docs.withColumn("_key", F.struct(number.alias("number"), text.alias("text")))
     grouped = simhash.group_near_duplicates(simhash.add_simhash(keyed.select("_key", "text")).checkpoint(), "_key")
     first = grouped.select(F.col("component_id").alias("_key")).distinct()
     return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

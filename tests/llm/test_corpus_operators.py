@@ -55,6 +55,13 @@ def test_mixed_documents_keep_their_whole_text(spark):
         assert -1 < sum(len(r.text.split()) for r in drawn if r.source == source) - target < 41
 
 
+def test_different_texts_with_one_id_are_all_kept(spark):
+    first, second = ("the quick brown fox jumps over a lazy dog " * 3, "nothing in here is like any other text at all " * 3)
+    docs = spark.createDataFrame([(1, first), (1, second), (1, second), (2, first), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, first), (1, second), (None, None)], key=str)
+
+
 def test_likeness_estimates_generalised_jaccard(spark):
     texts = {"a": "w x x y y y z", "b": "w x y y q q", "c": "only other words"}
     df = spark.createDataFrame(list(texts.items()), "id string, text string")
