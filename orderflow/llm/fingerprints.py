@@ -5,6 +5,8 @@ every position of the fingerprint each term draws a sample from gamma and unifor
 variates that its hash fixes, scaled by its weight; the smallest one is kept.  Two
 documents keep the same sample with a probability equal to their generalised
 Jaccard similarity, the sum of the smaller weights over that of the larger ones.
+The share of equal samples estimates a similarity J with a standard error of
+sqrt(J (1 - J) / samples): with the usual 40 samples 0.06 at 0.8, and 0.08 at most.
 
 Everything is built-in expressions.  If the input is already partitioned by some
 of the key columns, nothing is shuffled.

@@ -73,6 +73,25 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert np.mean(np.array(made["a"]) == np.array(made["c"])) < 0.05
 
 
+def test_usual_fingerprints_err_as_stated(spark):
+    rng, pairs = random.Random(11), 80  # made-up texts
+    texts = {}
+    for i in range(pairs):
+        shared = rng.choices(range(60), k=100)
+        for side in "ab":
+            words = shared + rng.choices(range(60, 200), k=rng.randint(5, 60))
+            texts[f"{side}{i}"] = " ".join(f"w{i}x{w}" for w in words)
+    df = spark.createDataFrame(list(texts.items()), "id string, text string")
+    made = {r.id: np.array(r.signature) for r in fingerprints.document_fingerprints(df, ["id"]).collect()}
+    errors = []
+    for i in range(pairs):
+        a, b = Counter(texts[f"a{i}"].split()), Counter(texts[f"b{i}"].split())
+        exact = sum((a & b).values()) / sum((a | b).values())
+        errors.append((np.mean(made[f"a{i}"] == made[f"b{i}"]) - exact) / math.sqrt(exact * (1 - exact) / 40))
+    assert abs(np.mean(errors)) < 4 / math.sqrt(pairs)
+    assert 0.7 < np.std(errors) < 1.35
+
+
 def test_near_duplicate_links_equal_brute_force(spark):
     rng = random.Random(8)
     centres = [rng.getrandbits(64) for _ in range(40)]
