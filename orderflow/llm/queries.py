@@ -7,14 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import (decontamination, html_text, language_id, language_model, mixing, secret_scan, simhash,
-                           token_counts, token_records)
+from orderflow.llm import (decontamination, html_text, language_id, language_model, line_dedup, mixing, secret_scan,
+                           simhash, token_counts, token_records, whitening)
 from orderflow.session import fresh_dir
 from orderflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 END_ID = 2
+FREQUENT_LINE_DOCS = 10
 
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
@@ -94,3 +95,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
     return language_model.train_and_score(docs, ~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's leading whitened components, with the quality of the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings)
+    white = whitening.whiten(embeddings, model)
+    explained = F.array(*[F.lit(float(share)) for share in model.values / model.total_variance]).cast("array<double>")
+    return white.select("vec_id", "component", F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("component") - 1).alias("explained"),
+                        F.lit(model.identity_error).alias("identity_error"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document, how many recur in many documents, and a digest of the text without them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_frequent_lines(docs, min_docs=FREQUENT_LINE_DOCS)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
