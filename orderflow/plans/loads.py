@@ -17,7 +17,7 @@ import datetime as dt
 import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +44,24 @@ class Landed:
 
     def store_rows(self, salt: str, run_ts: dt.datetime, orders: DataFrame | None = None,
                    marker: str = "None") -> DataFrame:
-        return X.store_rows(self.headers, self.responses, self.entries, self.transactions,
-                            self.payment_entries, self.consignments, self.products, salt, run_ts,
+        """The stored rows of all listed orders, or of ``orders``, which are best saved before."""
+        landed = self if orders is None else self.fetched_for(orders)
+        return X.store_rows(landed.headers, landed.responses, landed.entries, landed.transactions,
+                            landed.payment_entries, landed.consignments, landed.products, salt, run_ts,
                             orders=orders, marker=marker)
 
+    def fetched_for(self, orders: DataFrame) -> Landed:
+        """Lookups and lines without those fetched before any of ``orders`` was created.
+
+        An order's children can't be fetched before it exists.  The bound is a constant
+        that reaches the scans, so files and row groups of earlier fetches are skipped.
+        """
+        earliest, unknown = orders.agg(F.min("creationtime"), F.count_if(F.col("creationtime").isNull())).first()
+        if earliest is None or unknown:
+            return self
+        since = F.col("fetched_at") >= F.lit(earliest)
+        return replace(self, responses=self.responses.where(since), entries=self.entries.where(since))
+
 
 def saved(spark: SparkSession, df: DataFrame) -> DataFrame:
     """``df`` computed once and saved under the shared checkpoint folder.
@@ -97,17 +111,15 @@ def incremental_load(spark: SparkSession, landed: Landed, store_path: str, run_l
     return run.records
 
 
-def window_rows(landed: Landed, first: dt.date, last: dt.date, skip: Iterable[dt.date],
-                salt: str, run_ts: dt.datetime) -> DataFrame:
-    """Freshly built store rows of the orders created on days ``first``..``last``
-    outside ``skip``."""
-    skip = sorted(set(skip))
-    chosen = O.listed_orders_created(landed.headers, first, last, X.FACT_LISTING_COLUMNS)
-    day = business_day("creationtime")
-    if skip:
-        chosen = chosen.where(~day.isin(skip))
-    chosen = saved(chosen.sparkSession, X.without_contacts(chosen, salt))
-    return landed.store_rows(salt, run_ts, orders=chosen)
+def saved_orders(landed: Landed, first: dt.date, last: dt.date, salt: str) -> DataFrame:
+    """The orders created on days ``first`` .. ``last``, without contacts, found once and saved."""
+    orders = O.listed_orders_created(landed.headers, first, last, X.FACT_LISTING_COLUMNS)
+    return saved(orders.sparkSession, X.without_contacts(orders, salt))
+
+
+def built_days(orders: DataFrame, skip: Iterable[dt.date]) -> DataFrame:
+    """The saved orders whose business day is not in ``skip``."""
+    return orders.where(~business_day("creationtime").isin(sorted(skip))) if skip else orders
 
 
 def replace_window(spark: SparkSession, landed: Landed, store_path: str, first: dt.date,
@@ -118,15 +130,8 @@ def replace_window(spark: SparkSession, landed: Landed, store_path: str, first:
     failed = set(failed_days)
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     built = [d for d in days if d not in failed]
-    rows = window_rows(landed, first, last, failed, salt, run_ts)
-    return sink.replace_days(spark, rows, store_path, built)
-
-
-def dedup_order(shop_aware: bool = True) -> tuple[tuple[str, ...], tuple[str, ...]]:
-    """Grouping keys and ranking of the window dedup: shop added to the key; newest load, then
-    greatest uuid, wins."""
-    keys = S.STORE_DEDUP_KEY + (("shop_code",) if shop_aware else ())
-    return keys, ("data_request", "uuid")
+    orders = built_days(saved_orders(landed, first, last, salt), failed)
+    return sink.replace_days(spark, landed.store_rows(salt, run_ts, orders=orders), store_path, built)
 
 
 def failed_batches(today: dt.date, lookback_days: int, failed_days: Iterable[dt.date],
@@ -168,43 +173,60 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
 
     Days not in ``failed_days`` get freshly built rows (a day without orders
     ends empty); failed days keep their old rows.  Each failed batch is written
-    to the quarantine table.  The window's rows are then deduplicated on
-    order, shop, SKU and quantity, keeping the newest load and then the
-    greatest uuid; rows outside the window are never touched.  One run-log
-    row labelled ``D-<N>`` is appended.  Returns the rows built.
+    to the quarantine table.  The whole store is then deduplicated on order, shop,
+    SKU and quantity, keeping the newest load and then the greatest uuid.  One
+    run-log row labelled ``D-<N>`` is appended.  Returns the rows built.
     """
     with logged_run(spark, run_log_path, f"D-{lookback_days}", run_ts) as run:
-        rebuild_window(spark, landed, store_path, quarantine_path, today, lookback_days, set(failed_days), salt,
-                       run_ts, batch_days, run)
+        run.records = rebuild_window(spark, landed, store_path, quarantine_path, today, lookback_days,
+                                     set(failed_days), salt, run_ts, batch_days, run.failed_batches)
+        dedup_store(spark, store_path, (*S.STORE_DEDUP_KEY, "shop_code"), ("data_request", "uuid"))
     return run.records
 
 
 def rebuild_window(spark: SparkSession, landed: Landed, store_path: str, quarantine_path: str, today: dt.date,
                    lookback_days: int, failed_days: set[dt.date], salt: str, run_ts: dt.datetime,
-                   batch_days: int, run: Run) -> None:
-    """The work of :func:`backfill_load`; ``run`` gets the rows built and the failed batches."""
-    first = today - dt.timedelta(days=lookback_days)
-    last = today - dt.timedelta(days=1)
-    days = [first + dt.timedelta(days=i) for i in range(lookback_days)]
-
+                   batch_days: int, failures: list[str]) -> int:
+    """Replace the window's rows and quarantine its failed batches, whose texts are added to ``failures``."""
+    first, last = today - dt.timedelta(days=lookback_days), today - dt.timedelta(days=1)
+    built = [d for d in (first + dt.timedelta(days=i) for i in range(lookback_days)) if d not in failed_days]
     bad = failed_batches(today, lookback_days, failed_days, batch_days)
-    run.failed_batches = [_batch_text(b[1], b[2]) for b in bad]
-    orders = O.listed_orders_created(landed.headers, first, last, ["va_creation_time"])
+    failures += [_batch_text(b[1], b[2]) for b in bad]
+    orders = saved_orders(landed, first, last, salt)
     if bad:
         append_table(quarantine_rows(orders, bad), quarantine_path)
+    rows = landed.store_rows(salt, run_ts, orders=built_days(orders, failed_days))
+    return sink.replace_days(spark, rows, store_path, built)
 
-    fresh = window_rows(landed, first, last, failed_days, salt, run_ts)
-    store = sink.read_store(spark, store_path)
-    kept = store.where(F.col("order_date").isin(sorted(failed_days & set(days))))
-    keys, rank = dedup_order(shop_aware=True)
-    combined = sink.conform(fresh).unionByName(kept)
-    final = S.dedup_by_aggregate(combined, keys, rank)
-    run.records = sink.replace_days(spark, final, store_path, days)
+
+def repair_changed_orders(spark: SparkSession, landed: Landed, store_path: str, run_log_path: str, today: dt.date,
+                          lookback_days: int, salt: str, run_ts: dt.datetime) -> int:
+    """Rebuild the window's orders that are missing from the store or whose status changed.
+
+    All stored rows of such an order give way to freshly built ones, on whatever day they
+    are; other orders keep their rows, and only days that hold a changed order are
+    rewritten.  One run-log row labelled ``Repair`` is appended.  Returns the orders rebuilt.
+    """
+    with logged_run(spark, run_log_path, "Repair", run_ts) as run:
+        store = sink.read_store(spark, store_path)
+        first, last = today - dt.timedelta(days=lookback_days), today - dt.timedelta(days=1)
+        orders = saved_orders(landed, first, last, salt)
+        changed = saved(spark, S.late_data_repair(orders, store, today, lookback_days))
+        held = S.rows_of_orders(store, changed, "left_semi").select("order_date").union(changed.select("order_date"))
+        days = [r.order_date for r in held.distinct().collect()]
+        if days:
+            rebuilt = orders.alias("a").join(changed.alias("b"), (F.col("a.code") == F.col("b.numero_pedido"))
+                                             & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code")), "left_semi")
+            others = S.rows_of_orders(store.where(F.col("order_date").isin(days)), changed, "left_anti")
+            fresh = landed.store_rows(salt, run_ts, orders=rebuilt)
+            sink.replace_days(spark, sink.conform(fresh).unionByName(others), store_path, days)
+        run.records = changed.count()
+    return run.records
 
 
 def dedup_store(spark: SparkSession, store_path: str,
-                keys: tuple[str, ...] = S.STORE_DEDUP_KEY) -> int:
-    """Keep the greatest uuid per ``keys`` group over the whole store.
+                keys: tuple[str, ...] = S.STORE_DEDUP_KEY, rank: tuple[str, ...] = ("uuid",)) -> int:
+    """Keep the row with the greatest ``rank`` per ``keys`` group over the whole store.
 
     A first pass over the key columns counts each group; only the days with
     rows of groups of several are then read in full and rewritten.  Rows with
@@ -220,7 +242,7 @@ def dedup_store(spark: SparkSession, store_path: str,
         return 0
     days = [r.day for r in per_day]
     touched = store.where(F.col("order_date").isin(days))
-    sink.replace_days(spark, S.dedup_by_aggregate(touched, keys, ("uuid",)), store_path, days)
+    sink.replace_days(spark, S.dedup_by_aggregate(touched, keys, rank), store_path, days)
     return round(sum(r.n for r in per_day))
 
 

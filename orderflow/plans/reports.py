@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.calendar import business_day
@@ -232,3 +232,28 @@ def customer_repeat_orders(orders: DataFrame, responses: DataFrame, salt: str) -
     return rows.groupBy(pseudonymize("customer", salt).alias("customer")).agg(
         F.count(F.lit(1)).alias("orders"), F.min(day).alias("first_day"), F.max(day).alias("last_day"),
         F.sum("total_price").cast(MONEY).alias("total_value"))
+
+
+SKUS_PER_TASK = 512
+
+
+def bought_together(entries: DataFrame, skus_per_task: int = SKUS_PER_TASK) -> DataFrame:
+    """Every two SKUs that share an order: how many orders hold both, and the lift over chance.
+
+    An order counts once per SKU and pair.  The pairs of an order with very many SKUs are
+    dealt to several tasks: its SKUs are split into parts, and each part meets all of them.
+    """
+    held = (entries.select("order_key", line_sku("integration_key").alias("sku")).where("sku IS NOT NULL AND sku != ''")
+                   .distinct())
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("order_key")) / skus_per_task).cast("int")
+    held = held.withColumn("parts", parts)
+    a = held.select("order_key", F.pmod(F.xxhash64("sku"), F.col("parts")).cast("int").alias("part"), F.col("sku").alias("sku_a"))
+    b = held.select("order_key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("sku").alias("sku_b"))
+    pairs = (a.join(b, ["order_key", "part"]).where("sku_a < sku_b").groupBy("sku_a", "sku_b")
+              .agg(F.count(F.lit(1)).alias("orders")))
+    single = held.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
+    total = held.select("order_key").distinct().count()
+    for side in "ab":
+        pairs = pairs.join(single.select(F.col("sku").alias(f"sku_{side}"), F.col("n").alias(f"orders_{side}")), f"sku_{side}")
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("sku_a", "sku_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

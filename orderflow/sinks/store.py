@@ -1,24 +1,19 @@
 """The order-line store: a Parquet table partitioned by ``order_date``.
 
-Appends add files to the day partitions.  Replacing days goes through a
-staged copy of the new rows (the store is usually also an input of the rows
-being written) and Spark's partition overwrite, so only the affected days are
-rewritten; days that must end empty are overwritten with no rows.  One writer
-at a time is assumed: a replace of several days is not atomic across days.
+Appends add files to the day partitions.  Replacing days rewrites only these days,
+and a run that stops half-way loses no row (see :mod:`orderflow.sinks.partitions`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.plans.fact import STORE_COLUMNS, store_schema
-from orderflow.session import fresh_dir
-from orderflow.sinks.files import path_exists, remove_own_folder
+from orderflow.sinks.partitions import Layout, complete_swaps, read_partitioned, replace_partitions
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -44,61 +39,25 @@ def by_day(rows: DataFrame) -> DataFrame:
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The stored order-line table with its declared types (empty before the first load)."""
-    if not path_exists(spark, store_path):
-        return spark.createDataFrame([], store_schema())
-    return spark.read.schema(store_schema()).parquet(store_path).select(*STORE_COLUMNS)
+    return read_partitioned(spark, store_path, store_schema())
 
 
 def append(rows: DataFrame, store_path: str) -> int:
     """Append rows partitioned by ``order_date``; returns the number written."""
+    complete_swaps(rows.sparkSession, store_path, store_schema(), by_day)
     seen = Observation("appended")
     by_day(conform(rows)).observe(seen, F.count(F.lit(1)).alias("n")) \
         .write.mode("append").partitionBy("order_date").parquet(store_path)
     return int(seen.get.get("n", 0) or 0)
 
 
-def _register(spark: SparkSession, store_path: str, name: str) -> None:
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in store_schema().fields)
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (order_date) "
-              f"LOCATION '{store_path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-
-
 def replace_days(spark: SparkSession, rows: DataFrame, store_path: str,
-                 days: Iterable[dt.date]) -> int:
+                 days: Iterable[dt.date], layout: Layout = by_day) -> int:
     """Make the stored rows of ``days`` exactly ``rows`` (whose dates must lie in ``days``).
 
     Returns the number of rows written.  Other days are not touched.
     """
-    days = sorted(set(days))
-    staging = fresh_dir(spark, "store-staging")
-    written = Observation("replaced")
-    if not path_exists(spark, store_path):
-        seed(spark.createDataFrame([], store_schema()), store_path)
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    table = f"orderflow_store_{uuid.uuid4().hex[:12]}"
-    try:
-        conform(rows).where(F.col("order_date").isin(days)) \
-            .observe(written, F.count(F.lit(1)).alias("n")).write.parquet(staging)
-        staged = spark.read.schema(store_schema()).parquet(staging).select(*STORE_COLUMNS)
-        filled = {r[0] for r in staged.select("order_date").distinct().collect()}
-        _register(spark, store_path, table)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        if filled:
-            by_day(staged).write.insertInto(table, overwrite=True)
-        view = f"{table}_empty"
-        staged.limit(0).createOrReplaceTempView(view)
-        value_columns = ", ".join(f"`{c}`" for c in STORE_COLUMNS[:-1])
-        for day in days:
-            if day not in filled:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (order_date = DATE'{day}') "
-                          f"SELECT {value_columns} FROM {view}")
-        spark.catalog.dropTempView(view)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        remove_own_folder(spark, staging)
-    return int(written.get.get("n", 0) or 0)
+    return replace_partitions(spark, conform(rows), store_path, "order_date", days, layout)
 
 
 def delete_days(spark: SparkSession, store_path: str, first: dt.date, last: dt.date) -> None:

@@ -4,8 +4,8 @@ For every order key and lookup property one request is made; responses are
 landed as ``key, property, status, body, fetched_at`` (the layout every
 other job reads).  Requests are spread over ``partitions`` tasks -- the task
 count caps the number of requests in flight -- and each task opens its own
-transport.  Connection failures and 5xx answers are retried a bounded number
-of times with a growing pause; the last answer (or the connection error) is
+transport.  Connection failures and the statuses 408, 429 and 5xx are retried a
+bounded number of times with a growing pause; the last answer (or the connection error) is
 landed either way, so failed lookups stay visible and can be fetched again.
 
 Land the result once (write it) before decoding: the remote service is not
@@ -25,9 +25,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions.json_text import has_entity
+
 LOOKUP_PROPERTIES = ("user", "paymentInfo", "appliedCouponCodes", "deliveryAddress", "discounts")
 LANDED_SCHEMA = "key string, property string, status int, body string, fetched_at timestamp_ntz"
 CONNECTION_FAILED = 599
+PASSING_STATUSES = (408, 429)  # timeout and too many requests: worth another attempt, as from 500 on
 
 Transport = Callable[[str, str], tuple[int, str]]
 
@@ -59,14 +62,14 @@ class HttpTransport:
 
 def fetch_with_retries(transport: Transport, key: str, prop: str, retries: int,
                        pause_seconds: float) -> tuple[int, str]:
-    """Call the transport until it answers below 500 or ``retries`` extra attempts are spent."""
+    """Call the transport until its answer is final or ``retries`` extra attempts are spent."""
     status, body = CONNECTION_FAILED, ""
     for attempt in range(retries + 1):
         try:
             status, body = transport(key, prop)
         except (OSError, urllib.error.URLError) as err:
             status, body = CONNECTION_FAILED, f"connection failed: {err}"
-        if status < 500:
+        if status < 500 and status not in PASSING_STATUSES:
             break
         if attempt < retries and pause_seconds:
             time.sleep(pause_seconds * (attempt + 1))
@@ -104,7 +107,7 @@ def answer_from_landed(requests: DataFrame, responses: DataFrame, retries: int =
     """Answer every ``(key, property)`` request from landed responses, as a fetch with retries would.
 
     A lookup's landed responses are its attempts, in order of time.  Its answer is
-    the first below 500 among the first ``retries + 1``, or else the last of these.
+    the first final one among the first ``retries + 1``, or else the last of these.
     A lookup that never landed gets the status of a failed connection.
     """
     lookup = ["key", "property"]
@@ -112,9 +115,29 @@ def answer_from_landed(requests: DataFrame, responses: DataFrame, retries: int =
     tried = (responses.select(*lookup, "status", "body", "fetched_at").withColumn("_attempt", F.row_number().over(order))
                       .where(F.col("_attempt") <= retries + 1))
     answer = F.struct("status", "body", "fetched_at")
-    answered = F.when(F.col("status") < 500, F.col("_attempt"))
+    answered = F.when((F.col("status") < 500) & ~F.col("status").isin(*PASSING_STATUSES), F.col("_attempt"))
     answers = tried.groupBy(*lookup).agg(
         F.coalesce(F.min_by(answer, answered), F.max_by(answer, "_attempt")).alias("_answer"))
     return requests.select(*lookup).join(answers, lookup, "left").select(
         *lookup, F.coalesce("_answer.status", F.lit(CONNECTION_FAILED)).cast("int").alias("status"),
         "_answer.body", "_answer.fetched_at")
+
+
+def retry_plan(responses: DataFrame, max_attempts: int = 3, pause_seconds: float = 3.0) -> DataFrame:
+    """Whether and when to repeat each lookup that has never succeeded.
+
+    The pause doubles with every attempt.  A lookup ends after ``max_attempts``, or with a
+    status from 400 to 499 other than 408 and 429.  A success has status 200 and a whole
+    JSON object with a member ``d``.
+    """
+    lookup = ["key", "property"]
+    good = (F.col("status") == 200) & has_entity(F.col("body"))
+    attempts = responses.groupBy(*lookup, "fetched_at").agg(F.max("status").alias("status"), F.max(good).alias("good"))
+    lookups = attempts.groupBy(*lookup).agg(F.count(F.lit(1)).alias("attempts"), F.max("good").alias("good"),
+                                            F.max(F.struct("fetched_at", "status")).alias("last"))
+    final = F.col("last.status").between(400, 499) & ~F.col("last.status").isin(*PASSING_STATUSES)
+    retry = (F.col("attempts") < max_attempts) & ~final
+    pause = F.make_dt_interval(secs=(F.pow(F.lit(2.0), F.col("attempts") - 1) * pause_seconds).cast("decimal(18,6)"))
+    return lookups.where(~F.col("good")).select(
+        *lookup, "attempts", F.col("last.status").alias("last_status"), F.col("last.fetched_at").alias("last_fetched_at"),
+        retry.alias("retry"), F.when(retry, F.col("last.fetched_at") + pause).alias("next_fetch_at"))

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.functions.json_text import has_entity, results_of
+
 S = T.StringType()
 
 USER = T.StructType([T.StructField(n, S) for n in ("uid", "name", "VACPF", "VAMobile")])
@@ -80,21 +82,15 @@ def parse_body(body: Column, prop: str) -> Column:
 def envelope_state(status: Column, body: Column) -> tuple[Column, Column]:
     """(state, entities) of one landed response.
 
-    ``error`` when the status is not 200 or the body is not a JSON object with
+    ``error`` when the status is not 200 or the body is not a whole JSON object with
     a ``d`` member; ``empty`` when ``d`` holds a results array with no
     elements; otherwise ``ok``.  Entities count the results elements, or 1 for
     a single entity, and are null for errors.
     """
-    has_d = F.coalesce(F.array_contains(F.json_object_keys(body), "d"), F.lit(False))
-    results_len = F.json_array_length(F.get_json_object(body, "$.d.results"))
-    error = (status != 200) | ~has_d
-    state = (F.when(error, F.lit("error"))
-              .when(F.coalesce(results_len == 0, F.lit(False)), F.lit("empty"))
-              .otherwise(F.lit("ok")))
-    entities = (F.when(error, F.lit(None).cast("int"))
-                 .when(results_len.isNotNull(), results_len)
-                 .otherwise(F.lit(1)))
-    return state, entities
+    results = F.array_size(results_of(body))
+    error = (status != 200) | ~has_entity(body)
+    state = (F.when(error, F.lit("error")).when(results == 0, F.lit("empty")).otherwise(F.lit("ok")))
+    return state, F.when(~error, F.coalesce(results, F.lit(1)))
 
 
 def decode_envelope(responses: DataFrame) -> DataFrame:

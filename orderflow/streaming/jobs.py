@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.functions.calendar import business_day
 from orderflow.plans import fact as X
@@ -14,7 +17,7 @@ from orderflow.plans import orders as O
 from orderflow.plans import store as S
 from orderflow.plans.loads import Landed
 from orderflow.sinks import store as sink
-from orderflow.streaming import changelog
+from orderflow.streaming import keyed
 
 
 BYTES_PER_BATCH = 64 << 30  # a backlog is worked off in batches of about this size of landed files
@@ -24,6 +27,12 @@ def _source(spark: SparkSession, folder: str, schema, bytes_per_batch: int) -> D
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
 
 
+def _started(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+             available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def new_orders_batch(spark: SparkSession, listings: DataFrame, landed: Landed, store_path: str,
                      salt: str, run_ts: dt.datetime) -> int:
     """Append the order lines of the listed orders not stored for their business day."""
@@ -49,16 +58,17 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
     """Continuously append newly listed orders as order-line rows.
 
     An order is added once, from its first listing: a streaming aggregate
-    keeps each order's earliest listing in the state store, so later
-    listings of the order (even with another creation day) change nothing,
-    whatever the micro-batch boundaries.  Each micro-batch appends the orders
+    keeps each order's earliest listing in the state store, and of tied ones
+    that of the earliest micro-batch, so later listings of the order (even with
+    another creation day) change nothing, whatever the micro-batch boundaries.  Each micro-batch appends the orders
     it touched that have no stored row for their business day; stored orders
     are never updated, and a batch replayed after a failure finds its orders
     already stored.  The checkpoint holds the processed files and the state.
     """
     listed = X.without_contacts(_source(spark, listing_dir, listing_schema, bytes_per_batch), salt)
     columns = [c for c in listed.columns if c not in ("code", "shop_code", "listed_at")]
-    first = F.min(F.struct("listed_at", *columns)).alias("l")
+    listed = listed.withColumn("_seen_at", F.current_timestamp())  # the micro-batch's time, also when it is replayed
+    first = F.min(F.struct("listed_at", "_seen_at", *columns)).alias("l")
     stream = listed.groupBy("code", "shop_code").agg(first)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -69,80 +79,98 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
         finally:
             listings.unpersist()
 
-    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _started(stream, handle, checkpoint, available_now)
+
+
+Listing = tuple[int, int, int | None]  # listed at (microseconds), page, hour of creation (hours since 1970)
+
+
+def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take an order out of its old hour and into its new one, if a later listing changes it."""
+    rank = lambda listing: (*listing[:2], -1 << 62 if listing[2] is None else listing[2])
+    old: Listing | None = state.get if state.exists else None
+    seen = [(int(at), int(page), None if pd.isna(hour) else int(hour))
+            for batch in batches for at, page, hour in zip(batch["at"], batch["page"], batch["hour"], strict=True)]
+    new = max(seen + [old] * (old is not None), key=rank)
+    state.update(new)
+    changes = [(hour, change) for hour, change in ((old and old[2], -1), (new[2], 1)) if hour is not None]
+    if not old or old[2] != new[2]:
+        yield pd.DataFrame(changes, columns=["hour", "change"])
 
 
 def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema, output: str,
                          checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
-    """Distinct orders per creation hour; a later listing of an order decides its hour.
-
-    A streaming aggregate keeps each order's latest listing (greatest
-    ``listed_at``) in the state store and emits the orders a micro-batch
-    changed; they are upserted into a change log keyed by order, and
-    :func:`hourly_orders` counts the current orders per hour.  Late listings
-    simply update their order, so hours already reported change with them,
-    and the result does not depend on arrival order.
+    """Keep a table with one row per creation hour and its distinct orders.
+
+    The state store holds each order's latest listing.  A listing that moves an order to
+    another hour takes it back from the old one, so hours already written change with late
+    listings, whatever the arrival order.  Each hour remembers the micro-batch that last
+    changed it; a replayed one changes it no more.  ``output`` and ``checkpoint`` belong together.
     """
-    latest = F.max(F.struct(F.col("listed_at"), F.col("page"), F.col("creationtime"))).alias("l")
-    stream = (_source(spark, listing_dir, listing_schema, bytes_per_batch)
-              .groupBy("code", "shop_code").agg(latest))
+    since_epoch = lambda unit, time: F.expr(f"timestampdiff({unit}, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
+    listed = _source(spark, listing_dir, listing_schema, bytes_per_batch).select(
+        "code", "shop_code", since_epoch("MICROSECOND", "listed_at").alias("at"), "page",
+        since_epoch("HOUR", "date_trunc('HOUR', creationtime)").alias("hour"))
+    moves = listed.groupBy("code", "shop_code").applyInPandasWithState(
+        _moves, "hour long, change long", "at long, page long, hour long", "update", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("code", "shop_code", F.col("l.listed_at").alias("listed_at"),
-                            F.col("l.page").alias("page"), F.col("l.creationtime").alias("creationtime"))
-        changelog.write_batch(rows, output, batch_id)
+        start = F.expr("timestampadd(HOUR, hour, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+        changes = (batch.groupBy("hour").agg(F.sum("change").alias("orders")).where("orders != 0")
+                        .select(start.alias("hour_start"), "orders", F.lit(batch_id).cast("long").alias("batch")))
+        keyed.upsert(changes, output, F.date_format("hour_start", "yyyy-MM-dd"), _add_changes)
+
+    return _started(moves, handle, checkpoint, available_now)
+
 
-    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _add_changes(hours: DataFrame, changes: DataFrame) -> DataFrame:
+    """Hours with their changes added, unless the same or a later micro-batch has added them."""
+    a, b = F.col("h.batch"), F.col("c.batch")
+    count = F.coalesce("h.orders", F.lit(0)) + F.when(b.isNotNull() & (a.isNull() | (b > a)), F.col("c.orders")).otherwise(0)
+    return hours.alias("h").join(changes.alias("c"), ["hour_start", "part"], "full").select(
+        "hour_start", count.alias("orders"), F.greatest(a, b).alias("batch"), "part")
 
 
 def hourly_orders(spark: SparkSession, output: str) -> DataFrame:
-    """Current distinct-order count per creation hour from the per-order change log."""
-    orders = changelog.latest_by_key(spark, output, ["code", "shop_code"])
-    return (orders.where(F.col("creationtime").isNotNull())
-                  .groupBy(F.date_trunc("hour", "creationtime").cast("timestamp_ntz").alias("hour_start"))
-                  .agg(F.count(F.lit(1)).alias("orders")))
+    """Current distinct-order count of each creation hour that has orders."""
+    hours = keyed.read_keyed(spark, output, "hour_start timestamp_ntz, orders long, batch long")
+    return hours.where("orders > 0").select("hour_start", "orders")
 
 
 PAYMENT_COLUMNS = ("pos", "code", "transaction_time", "fi_status", "payment_provider")
+PAYMENT_BUCKETS = 64
+
+
+def _latest_payments(transactions: DataFrame) -> DataFrame:
+    """One row per order (and its other key columns): the latest transaction, lowest pos on ties."""
+    rest = [c for c in transactions.columns if c not in ("order_key", "transaction_time", "pos")]
+    best = F.max(F.struct("transaction_time", (-F.col("pos")).alias("pos"), *rest)).alias("t")
+    fields = {c: F.col(f"t.{c}").alias(c) for c in ("transaction_time", *rest)} | {"pos": (-F.col("t.pos")).alias("pos")}
+    return transactions.groupBy("order_key").agg(best).select(
+        *[fields.get(c, F.col(c)) for c in transactions.columns])
 
 
 def stream_latest_payment(spark: SparkSession, transactions_dir: str, schema, output: str,
                           checkpoint: str, bytes_per_batch: int = BYTES_PER_BATCH,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep one current row per order: its latest transaction (lowest pos on ties).
+                          available_now: bool = True, buckets: int = PAYMENT_BUCKETS) -> StreamingQuery:
+    """Keep a table with one row per order: its latest transaction (lowest pos on ties).
 
-    A streaming aggregate keeps the best transaction per order in the state
-    store and emits the orders it changed each micro-batch; they are upserted
-    into a change log keyed by order (see :func:`latest_payments`).  Taking a
-    maximum makes the result independent of arrival order.
+    Orders are dealt to ``buckets`` by their key, and a micro-batch rewrites the buckets of
+    its orders.  The table itself is the only state: taking a maximum gives the same
+    result in any order of arrival and when a micro-batch is replayed.
     """
-    best = F.max(F.struct(F.col("transaction_time"), (-F.col("pos")).alias("neg_pos"),
-                          F.col("code"), F.col("fi_status"), F.col("payment_provider"))).alias("t")
     stream = (_source(spark, transactions_dir, schema, bytes_per_batch)
-              .where(F.col("transaction_time").isNotNull())
-              .groupBy("order_key").agg(best))
+              .where(F.col("transaction_time").isNotNull()).select("order_key", *PAYMENT_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("order_key", (-F.col("t.neg_pos")).cast("int").alias("pos"),
-                            F.col("t.code").alias("code"),
-                            F.col("t.transaction_time").alias("transaction_time"),
-                            F.col("t.fi_status").alias("fi_status"),
-                            F.col("t.payment_provider").alias("payment_provider"))
-        changelog.write_batch(rows, output, batch_id)
+        keyed.upsert(_latest_payments(batch), output, keyed.bucket_of("order_key", buckets),
+                     lambda current, new: _latest_payments(current.unionByName(new)))
 
-    writer = (stream.writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _started(stream, handle, checkpoint, available_now)
 
 
 def latest_payments(spark: SparkSession, output: str) -> DataFrame:
-    """Current latest transaction per order from the payment change log."""
-    return changelog.latest_by_key(spark, output, ["order_key"]).select("order_key", *PAYMENT_COLUMNS)
+    """Current latest transaction of each order."""
+    return keyed.read_keyed(spark, output, "order_key string, pos int, code string, transaction_time timestamp_ntz, "
+                                           "fi_status string, payment_provider string")

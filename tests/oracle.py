@@ -13,7 +13,7 @@ from orderflow.sources.tables import table_path
 
 TABLES = ("order_headers", "link_responses", "order_entries", "payment_transactions",
           "payment_entries", "consignments", "products", "stock_levels", "price_rows",
-          "promotion_rules", "load_runs", "order_line_store")
+          "promotion_rules", "load_runs", "order_line_store", "feed_responses")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -43,6 +43,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v

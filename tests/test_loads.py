@@ -74,7 +74,9 @@ def test_backfill_keeps_failed_days_and_is_repeatable(setup):
     after = sink.read_store(spark, store_path)
     kept = sorted(tuple(r) for r in after.where(F.col("order_date").isin(sorted(failed))).collect())
     assert set(kept) <= set(old_failed)
-    assert sorted(tuple(r) for r in after.where(F.col("order_date") < dt.date(2026, 12, 5)).collect()) == outside
+    # outside the window nothing is rebuilt, but repeated lines go there too
+    assert {tuple(r) for r in after.where(F.col("order_date") < dt.date(2026, 12, 5)).collect()} < set(outside)
+    assert after.groupBy(*S.STORE_DEDUP_KEY, "shop_code").count().where("count > 1").count() == 0
     runs = spark.read.parquet(log_path).collect()
     assert all(r.report.startswith("Carga pedidos D-15") for r in runs)
     assert all(r.failed and r.error_message.startswith("Failed batches: [") for r in runs)
