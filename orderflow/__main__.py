@@ -4,7 +4,11 @@
         --day 2026-12-20 --salt "$SALT"
     spark-submit orderflow/__main__.py backfill --landed DIR --store PATH --run-log PATH \\
         --quarantine PATH --today 2026-12-20 --lookback 15 --failed-day 2026-12-11 --salt "$SALT"
+    spark-submit orderflow/__main__.py repair --landed DIR --store PATH --run-log PATH --today 2026-12-20 --salt "$SALT"
+    spark-submit orderflow/__main__.py load-feed --landed DIR --store PATH --run-log PATH --quarantine PATH --salt "$SALT"
     spark-submit orderflow/__main__.py dedup --store PATH
+    spark-submit orderflow/__main__.py compact --store PATH --target-mb 128
+    spark-submit orderflow/__main__.py erase --store PATH --customers PATH
     spark-submit orderflow/__main__.py report daily_channel_revenue --landed DIR --out PATH
 
 The session comes from ``spark-submit`` (ship the package with ``--py-files``),
@@ -20,12 +24,13 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.jobs import catalog, orders, reports, store
-from orderflow.plans import feed
+from orderflow.jobs import audits, catalog, feeds, orders, reports, store
+from orderflow.plans import feed, maintenance
 from orderflow.plans import loads as L
+from orderflow.plans.feed_load import load_order_feed
 from orderflow.sources.tables import Tables
 
-REPORT_MODULES = (orders, catalog, store, reports)
+REPORT_MODULES = (orders, catalog, store, reports, feeds, audits)
 
 
 def _landed(spark: SparkSession, folder: str) -> L.Landed:
@@ -69,9 +74,32 @@ def parser() -> argparse.ArgumentParser:
                       help="a day to keep as stored, besides those whose feed is incomplete")
     back.add_argument("--salt", required=True)
 
+    repair = sub.add_parser("repair", help="rebuild the window's missing or changed orders")
+    repair.add_argument("--landed", required=True)
+    repair.add_argument("--store", required=True)
+    repair.add_argument("--run-log", required=True)
+    repair.add_argument("--today", required=True, type=_day)
+    repair.add_argument("--lookback", type=int, default=15)
+    repair.add_argument("--salt", required=True)
+
+    raw = sub.add_parser("load-feed", help="load completely fetched orders of the raw feed")
+    raw.add_argument("--landed", required=True)
+    raw.add_argument("--store", required=True)
+    raw.add_argument("--run-log", required=True)
+    raw.add_argument("--quarantine", required=True)
+    raw.add_argument("--salt", required=True)
+
     dedup = sub.add_parser("dedup", help="remove repeated order lines from the store")
     dedup.add_argument("--store", required=True)
 
+    compact = sub.add_parser("compact", help="merge the small files of the store's days")
+    compact.add_argument("--store", required=True)
+    compact.add_argument("--target-mb", type=int, default=128)
+
+    erase = sub.add_parser("erase", help="erase customers from the store")
+    erase.add_argument("--store", required=True)
+    erase.add_argument("--customers", required=True, help="Parquet with the tax-id digests in a column cpf")
+
     rep = sub.add_parser("report", help="run a packaged entry point and write it as Parquet")
     rep.add_argument("name")
     rep.add_argument("--landed", required=True)
@@ -93,8 +121,20 @@ def main(argv: list[str] | None = None) -> int:
         n = L.backfill_load(spark, _landed(spark, args.landed), args.store, args.run_log, args.quarantine,
                             args.today, args.lookback, failed, args.salt, now)
         print(f"rebuilt {n} rows")
+    elif args.command == "repair":
+        n = L.repair_changed_orders(spark, _landed(spark, args.landed), args.store, args.run_log, args.today,
+                                    args.lookback, args.salt, now)
+        print(f"rebuilt {n} orders")
+    elif args.command == "load-feed":
+        t = Tables(spark, args.landed)
+        n = load_order_feed(spark, t.feed_responses, t.products, args.store, args.run_log, args.quarantine, args.salt, now)
+        print(f"appended {n} rows")
     elif args.command == "dedup":
         print(f"removed {L.dedup_store(spark, args.store)} rows")
+    elif args.command == "compact":
+        print(f"rewrote {len(maintenance.compact_store(spark, args.store, args.target_mb << 20))} days")
+    elif args.command == "erase":
+        print(f"rewrote {len(maintenance.erase_customers(spark, args.store, spark.read.parquet(args.customers)))} days")
     else:
         job = next((getattr(m, args.name) for m in REPORT_MODULES if hasattr(m, args.name)), None)
         if job is None or not callable(job):
