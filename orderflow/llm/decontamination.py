@@ -241,5 +241,5 @@ def remove_passages(matched: DataFrame, text_col: str = "text", min_words: int =
         long = [(s["start"], s["end"]) for s in spans if s["end"] - s["start"] >= min_words]
         return remove_spans(text, long) if long else text
 
-    edited = F.udf(cut, "string")(text_col, "hit_spans")
+    edited = F.udf(cut, "string", useArrow=True)(text_col, "hit_spans")
     return matched.withColumn(text_col, F.when(F.col("n_hit") > 0, edited).otherwise(F.col(text_col)))

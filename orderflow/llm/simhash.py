@@ -4,14 +4,14 @@ Every text gets a 64-bit fingerprint: each bit is the majority of that bit over
 the hashes of all word shingles.  Texts whose fingerprints differ in few bits are
 linked, and linked texts form groups.
 
-The pairs are found exactly with vantage-point trees.  A node of the tree holds
-one fingerprint and a radius, and parts the others by their Hamming distance to
-it.  By the triangle inequality two fingerprints within ``max_bits`` of each
-other lie on different sides only if both are near the radius.  The upper tree,
-built from a bounded sample, deals the distinct fingerprints to shards; those
-near a boundary also visit the shards beyond it.  Each shard goes on with a tree
-of its own and passes on only as many links as connect its groups, so a large
-group of near copies costs one link per member and not one per pair.
+The pairs are found exactly.  The 64 bits are cut into one block more than
+``max_bits``, so two close fingerprints agree in a whole block: each distinct
+fingerprint visits one bucket per block, however many there are.  Within a bucket a
+vantage-point tree parts the fingerprints by their Hamming distance to one of them.  By
+the triangle inequality two close ones lie on different sides only if both are near the
+radius; those also visit the other side.  A bucket passes on only as many links as
+connect its groups, so a large group of near copies costs one link per member and not
+one per pair.
 
 Null and empty texts have the fingerprint 0 and are linked like any other.  Rows
 with a null key are grouped like others but don't name a group unless it has no
@@ -21,12 +21,11 @@ other key.  Repeated rows stay.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +36,6 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 SHARD_ROWS = 32_768
-SAMPLE_ROWS = 8_192
 SCAN_ROWS = 256
 HASHES_AT_ONCE = 1 << 16
 
@@ -79,32 +77,11 @@ def part(near: np.ndarray, radius: int, guests: np.ndarray, max_bits: int) -> tu
     return inside, inside & (near > radius - max_bits), guests <= radius + max_bits, guests > radius - max_bits
 
 
-def build_tree(sample: np.ndarray, depth: int):
-    """An upper tree of nested ``(vantage, radius, inside, outside)``; leaves are ``None``."""
-    if depth == 0 or len(sample) < 4:
-        return None
-    vantage = sample[len(sample) // 2]
-    near = distances(sample, vantage)
-    radius = int(np.median(near))
-    inside = near <= radius
-    if inside.all():
-        radius = int(near.max()) - 1
-        inside = near <= radius
-        if not inside.any():
-            return None
-    return vantage, radius, build_tree(sample[inside], depth - 1), build_tree(sample[~inside], depth - 1)
-
-
-def deal(tree, residents: np.ndarray, guests: np.ndarray, max_bits: int, shard: int = 1) -> Iterator[tuple]:
-    """``(shard, residents, guests)`` for every leaf; shards are numbered as in a binary heap."""
-    if tree is None:
-        yield shard, residents, guests
-        return
-    vantage, radius, low, high = tree
-    inside, visiting, in_low, in_high = part(distances(residents, vantage), radius, distances(guests, vantage), max_bits)
-    yield from deal(low, residents[inside], guests[in_low], max_bits, 2 * shard)
-    yield from deal(high, residents[~inside], np.concatenate([guests[in_high], residents[visiting]]), max_bits,
-                    2 * shard + 1)
+def buckets_of(fingerprint: str, max_bits: int) -> Column:
+    """One bucket for each of ``max_bits + 1`` blocks of bits, known by the block and its bits."""
+    cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(
+        F.lit((1 << high - low) - 1)).alias("bits")) for i, (low, high) in enumerate(zip(cuts, cuts[1:]))])
 
 
 class Groups:
@@ -155,35 +132,26 @@ def link_close(prints: np.ndarray, residents: np.ndarray, guests: np.ndarray, ma
 
 
 def close_links(prints: DataFrame, max_bits: int = MAX_BITS, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``max_bits``."""
-    count = prints.count()
-    depth = max(0, math.ceil(math.log2(max(1, count) / shard_rows)))
-    sample = []
-    if depth:
-        sample = prints.sample(min(0.125, SAMPLE_ROWS / count), seed=7).select("fingerprint").collect()
-    tree = build_tree(np.array(sorted(r[0] for r in sample), np.int64).view(np.uint64), depth)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column(0).to_numpy().view(np.uint64)
-            for shard, residents, guests in deal(tree, values, values[:0], max_bits):
-                both = np.concatenate([residents, guests]).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(both), shard)), pa.array(both),
-                     pa.array(np.arange(len(both)) >= len(residents))], names=["shard", "fingerprint", "guest"])
+    """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``max_bits`` (1 to 63)."""
+    shards = math.ceil((max_bits + 1) * max(1, prints.count()) / shard_rows)
+    placed = (prints.select("fingerprint", F.explode(buckets_of("fingerprint", max_bits)).alias("bucket"))
+                    .select("fingerprint", F.xxhash64("bucket").alias("bucket")))
 
     def link(table: pa.Table) -> pa.Table:
-        values = table.column("fingerprint").to_numpy()
-        guest = table.column("guest").to_numpy()
-        groups = Groups(len(values))
-        link_close(values.view(np.uint64), np.flatnonzero(~guest), np.flatnonzero(guest), max_bits, groups)
+        bucket, values = (table.column(c).to_numpy() for c in ("bucket", "fingerprint"))
+        order = np.argsort(bucket, kind="stable")
+        values, bucket = values[order], bucket[order]
+        prints, groups = values.view(np.uint64), Groups(len(values))
+        edges = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1], True]).tolist()
+        for start, end in zip(edges, edges[1:]):
+            if end - start > 1:
+                link_close(prints, np.arange(start, end), np.arange(0), max_bits, groups)
         every = np.arange(len(values))
         roots = groups.roots(every)
         joined = roots != every
         return pa.table({"a": values[joined], "b": values[roots[joined]]})
 
-    return (prints.select("fingerprint").mapInArrow(send, "shard long, fingerprint long, guest boolean")
-                  .groupBy("shard").applyInArrow(link, "a long, b long"))
+    return (placed.groupBy(F.pmod("bucket", F.lit(shards)).alias("shard")).applyInArrow(link, "a long, b long"))
 
 
 def group_near_duplicates(df: DataFrame, key_col: str = "doc_id", max_bits: int = MAX_BITS) -> DataFrame:

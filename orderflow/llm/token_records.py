@@ -1,6 +1,6 @@
 """Token ids as length-delimited binary records.
 
-Documents are written in key order, one file per partition.  A record is
+Documents are written in key order, or in the order given, one file per partition.  A record is
 
     length of the ids in bytes   unsigned 64 bits
     masked CRC-32 of the length  unsigned 32 bits
@@ -79,9 +79,10 @@ def id_encoder(tokenizer_path: str) -> tuple[str, Callable[[str | None], bytes]]
 
 
 def write_token_records(df: DataFrame, folder: str, tokenizer_path: str, end_id: int, key_col: str = "doc_id",
-                        text_col: str = "text") -> None:
-    """Write the ids of every text, each followed by ``end_id``, in ascending key order.
+                        text_col: str = "text", sort: bool = True) -> None:
+    """Write the ids of every text, each followed by ``end_id``.
 
+    Records are in ascending key order; without ``sort`` they keep the order of the rows.
     ``folder`` must be new and reachable by every executor; any file system
     known to Arrow will do.
     """
@@ -114,8 +115,9 @@ def write_token_records(df: DataFrame, folder: str, tokenizer_path: str, end_id:
             yield pa.RecordBatch.from_pydict({"part": [part], "name": [name], "ids": [int(table["n_ids"].sum())],
                                               "kind": [kind]})
 
-    written = (rows.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-                   .mapInArrow(write, "part long, name string, ids long, kind string").collect())
+    if sort:
+        rows = rows.repartitionByRange(partitions, "key").sortWithinPartitions("key")
+    written = (rows.mapInArrow(write, "part long, name string, ids long, kind string").collect())
     files = [{"name": r["name"], "ids": r["ids"], "kind": r["kind"]} for r in sorted(written)]
     with system.open_output_stream(f"{root}/{MANIFEST}") as out:
         out.write(json.dumps(files).encode())

@@ -110,6 +110,12 @@ def test_near_duplicate_links_equal_brute_force(spark):
     assert len(made) == len(set(roots.tolist()))
 
 
+def test_fingerprints_visit_few_buckets(spark):
+    table = spark.createDataFrame([(random.getrandbits(64) - (1 << 63),) for _ in range(500)], "fingerprint long")
+    placed = table.select("fingerprint", F.explode(simhash.buckets_of("fingerprint", 4)).alias("bucket"))
+    assert placed.count() == 2500 and placed.groupBy("bucket").count().agg(F.max("count")).first()[0] < 10
+
+
 def test_mix_reaches_targets(spark, odd_rows):
     rng = random.Random(9)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.randint(0, 60)) for i in range(3000)]
