@@ -42,9 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats benchmark passages."""
+    """Drop documents of which a twentieth or more repeats benchmark passages; cut the passages out of others."""
     matched = decontamination.match_benchmark(docs, read_table(spark, data_dir, "benchmark"), keep_text=True)
-    return matched.where(~decontamination.is_contaminated()).select(docs.columns)
+    kept = decontamination.remove_passages(matched.where(~decontamination.is_contaminated()))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.col("n_hit") > 0, length).otherwise(F.col("n_chars")))
+    return kept.select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,9 +62,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token records and give the place, length and checksum of each as read back."""
+    """Write token records in the mixed order; give the place, length and checksum of each as read back."""
     folder = fresh_dir(spark, "corpus-tokens")
-    token_records.write_token_records(docs, folder, tokenizer_path(), END_ID)
+    token_records.write_token_records(docs, folder, tokenizer_path(), END_ID, sort=False)
     return token_records.read_token_records(spark, folder).select(
         F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
