@@ -47,62 +47,85 @@ BESIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising alert
                          "pagination popup promo promoted promotion recommended related replies reply respond "
                          "search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar "
                          "topbar widget".split())
+# Words that name no content: "comment-list" is a part beside the article, "social-history" a section of it.
+PLAIN_WORDS = frozenset("area bar block body box button buttons container group icons inner item items link links list "
+                        "outer panel posts row section title wrap wrapper".split())
+PARAGRAPH_TAGS = frozenset("blockquote dd p pre".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
-FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "beside", "article")
+FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "beside", "article", "paragraph")
 # Labelled blocks: the features above, then 1 for main text.  Links are shares of words.
 LABELLED = """
-12 0 6 1 60 0 0 1 1
-8 0 1 1 25 0 0 1 1
-6 0 25 0 40 0 0 1 1
-45 0 8 0 70 0 0 1 1
-70 0.05 45 0 3 0 0 1 1
-3 0 70 0 52 0 0 1 1
-1 0 30 0 18 0 0 1 1
-1 0 9 0 12 0 0 1 1
-2 0 1 0 6 0 0 1 1
-30 0 1 0 5 0 0 1 1
-90 0.2 30 0 0 0 0 1 1
-15 0.4 60 0 44 0 0 1 1
-4 0 12 0 1 1 0 1 1
-5 0 1 1 0 0 0 1 1
-7 0 33 0 9 0.2 0 1 1
-1 1 1 1 1 1 0 1 0
-4 1 60 0 5 1 0 1 0
-6 1 4 1 3 1 0 1 0
-5 0.9 40 0 7 1 0 1 0
-9 0.8 8 1 0 0 0 1 0
-60 0 12 0 80 0 0 0 1
-25 0 60 0 31 0 0 0 1
-18 0.1 40 0 22 0 0 0 1
-40 0.2 9 0 1 1 0 0 1
-6 0 50 0 45 0 0 0 1
-3 0 28 0 36 0 0 0 1
-9 0 1 1 55 0 0 0 1
-14 0 35 0 4 0.5 0 0 1
-110 0.05 0 0 0 0 0 0 1
-1 1 0 0 1 1 0 0 0
-1 1 1 1 1 1 0 0 0
-2 1 1 1 9 0 0 0 0
-3 1 2 1 2 1 0 0 0
-7 0.9 40 0 6 1 0 0 0
-12 0.8 3 1 5 1 0 0 0
-30 0.7 20 0.8 18 0.9 0 0 0
-4 0 30 0 0 0 0 0 0
-5 0.2 1 1 0 0 0 0 0
-6 0 2 1 1 1 0 0 0
-3 0 0 0 1 1 0 0 0
-2 0 1 1 2 1 0 0 0
-8 0 0 0 1 1 1 0 0
-40 0 1 1 12 0 1 0 0
-25 0 60 0 30 0 1 1 0
-60 0 45 0 0 0 1 1 0
-14 0 70 0 22 0 1 1 0
-9 0 12 0 5 0 1 0 0
-1 1 1 1 1 1 1 0 0
-3 0.3 80 0 0 0 1 0 0
-35 0.1 8 0 6 0 1 0 0
-120 0 10 0 9 0 1 1 0
+12 0 6 1 60 0 0 1 0 1
+8 0 1 1 25 0 0 1 0 1
+6 0 25 0 40 0 0 1 0 1
+45 0 8 0 70 0 0 1 0 1
+70 0.05 45 0 3 0 0 1 0 1
+3 0 70 0 52 0 0 1 0 1
+1 0 30 0 18 0 0 1 0 1
+1 0 9 0 12 0 0 1 0 1
+2 0 1 0 6 0 0 1 0 1
+30 0 1 0 5 0 0 1 0 1
+90 0.2 30 0 0 0 0 1 0 1
+15 0.4 60 0 44 0 0 1 0 1
+4 0 12 0 1 1 0 1 0 1
+5 0 1 1 0 0 0 1 0 1
+7 0 33 0 9 0.2 0 1 0 1
+1 1 1 1 1 1 0 1 0 1
+4 1 60 0 5 1 0 1 0 1
+6 1 4 1 3 1 0 1 0 1
+5 0.9 40 0 7 1 0 1 0 1
+9 0.8 8 1 0 0 0 1 0 1
+60 0 12 0 80 0 0 0 0 1
+25 0 60 0 31 0 0 0 0 1
+18 0.1 40 0 22 0 0 0 0 1
+40 0.2 9 0 1 1 0 0 0 1
+6 0 50 0 45 0 0 0 0 1
+3 0 28 0 36 0 0 0 0 1
+9 0 1 1 55 0 0 0 0 1
+14 0 35 0 4 0.5 0 0 0 1
+110 0.05 0 0 0 0 0 0 0 1
+1 1 0 0 1 1 0 0 0 0
+1 1 1 1 1 1 0 0 0 0
+2 1 1 1 9 0 0 0 0 0
+3 1 2 1 2 1 0 0 0 0
+7 0.9 40 0 6 1 0 0 0 0
+12 0.8 3 1 5 1 0 0 0 0
+30 0.7 20 0.8 18 0.9 0 0 0 0
+4 0 30 0 0 0 0 0 0 0
+5 0.2 1 1 0 0 0 0 0 0
+6 0 2 1 1 1 0 0 0 0
+3 0 0 0 1 1 0 0 0 0
+2 0 1 1 2 1 0 0 0 0
+8 0 0 0 1 1 1 0 0 0
+40 0 1 1 12 0 1 0 0 0
+25 0 60 0 30 0 1 1 1 0
+60 0 45 0 0 0 1 1 1 0
+14 0 70 0 22 0 1 1 1 0
+9 0 12 0 5 0 1 0 0 0
+1 1 1 1 1 1 1 0 0 0
+3 0.3 80 0 0 0 1 0 0 0
+35 0.1 8 0 6 0 1 0 0 0
+120 0 10 0 9 0 1 1 1 0
+20 0 5 0 2 0 0 0 1 1
+15 0 1 1 0 0 0 0 1 1
+3 0 30 0 0 0 0 0 1 1
+1 0 1 1 1 1 0 0 1 1
+6 0 2 1 1 1 0 0 1 1
+9 0.3 0 0 1 0 0 0 1 1
+4 0 9 0 6 1 0 0 1 1
+50 0.1 20 0 30 0 0 0 1 1
+1 1 1 1 1 1 0 0 1 0
+4 1 2 1 30 0 0 0 1 0
+10 0.9 40 0 8 1 0 0 1 0
+12 0 1 1 0 0 1 0 1 0
+30 0 20 0 5 0 1 0 1 0
+8 0 6 0 40 0 1 1 1 0
+3 0 8 0 1 0 0 1 0 1
+2 0 1 0 0 0 0 1 0 1
+9 0 30 0 2 1 0 1 0 1
+5 0 20 0 1 0 0 1 1 1
+7 1 20 0 1 0 0 1 1 1
 """
 
 
@@ -113,14 +136,20 @@ class Block:
     links: float
     beside: bool
     article: bool
+    paragraph: bool
 
 
-def read_names(tag: str, attributes: str) -> tuple[bool, bool, bool]:
-    """Whether an element's names place it beside, or in, the main text, and whether it is hidden."""
+def read_names(tag: str, attributes: str, inside: bool) -> tuple[bool, bool, bool]:
+    """Whether an element's names place it beside, or in, the main text, and whether it is hidden.
+
+    ``inside`` an article, a name places it beside only if all its words are listed or say nothing.
+    """
     words = {tag}
     if "=" in attributes:
         for found in NAMES.findall(attributes):
-            words.update(w.lower() for w in PART.findall("".join(found)))
+            for name in "".join(found).split():
+                parts = {w.lower() for w in PART.findall(name)}
+                words |= parts - BESIDE_WORDS if inside and parts - BESIDE_WORDS - PLAIN_WORDS else parts
     hidden = bool(attributes and HIDDEN.search(attributes)) and tag not in ("html", "body")
     beside = tag in BESIDE_TAGS or bool(words & BESIDE_WORDS) and tag not in ("html", "body", "main")
     return beside or hidden, tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS), hidden
@@ -142,7 +171,8 @@ def text_blocks(page: str) -> list[Block]:
             count = len(text.split())
             linked = sum(len(html.unescape(p).split()) for p, inside in pieces if inside)
             _, beside, article, _ = open_tags[-1] if open_tags else outside
-            blocks.append(Block(text, count, min(1.0, linked / count), beside, article))
+            paragraph = next((t[0] for t in reversed(open_tags) if t[0] not in INLINE), "") in PARAGRAPH_TAGS
+            blocks.append(Block(text, count, min(1.0, linked / count), beside, article, paragraph))
         pieces = []
 
     for found in TAG.finditer(page):
@@ -177,7 +207,7 @@ def text_blocks(page: str) -> list[Block]:
                     if name not in INLINE:
                         break
             _, beside, article, apart = open_tags[-1] if open_tags else outside
-            named_beside, named_article, hidden = read_names(tag, found[4])
+            named_beside, named_article, hidden = read_names(tag, found[4], article_seen and article)
             if tag == "header" and not article:
                 named_beside = True
             if inline and named_beside and not beside:
@@ -193,9 +223,9 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def features(blocks: list[Block]) -> list[tuple]:
-    edge = Block("", 0, 0.0, False, False)
+    edge = Block("", 0, 0.0, False, False, False)
     padded = [edge, *blocks, edge]
-    return [(b.words, b.links, before.words, before.links, after.words, after.links, b.beside, b.article)
+    return [(b.words, b.links, before.words, before.links, after.words, after.links, b.beside, b.article, b.paragraph)
             for before, b, after in zip(padded, blocks, padded[2:])]
 
 

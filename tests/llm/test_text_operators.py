@@ -111,3 +111,28 @@ def test_pieces_of_an_item_hold_every_window():
         for at in range(length - 3):
             assert any(words[at:at + 4] == p[i:i + 4] for p in pieces for i in range(len(p)))
         assert length >= 4 or pieces == [words[:length]]
+
+
+def test_main_text_keeps_every_paragraph():
+    menu = "<ul><li><a>Home</a></li><li><a>About us</a></li></ul>"
+    for words in (1, 4, 15, 23, 60):
+        text = " ".join(["word"] * words)
+        assert html_text.main_text(f"<body>{menu}<p>{text}</p><p>Hi there</p></body>") == f"{text} Hi there"
+        assert html_text.main_text(f"<body>{menu}<p>{text}</p>") == text
+        assert html_text.main_text(f"<article><h2>Title</h2><p>{text}</p><p><a>{text}</a></p></article>") == f"Title {text} {text}"
+        listed = f"<article><p>{text}</p><ul><li><a>One</a></li><li>Two</li></ul></article>"
+        assert html_text.main_text(listed) == f"{text} One Two"
+
+
+def test_names_inside_an_article_count_as_a_whole():
+    page = "<article><p>Intro.</p><div class='%s'><p>A part of some words.</p></div></article>"
+    for name in ("social-history", "story-share", "adverse"):
+        assert html_text.main_text(page % name) == "Intro. A part of some words."
+    for name in ("social", "comment-list", "big related-posts", "newsletterSignup"):
+        assert html_text.main_text(page % name) == "Intro."
+
+
+def test_main_text_of_odd_rows(spark, odd_rows):
+    pages = odd_rows.withColumnRenamed("text", "html").withColumn("text", odd_rows["n_chars"])
+    made = html_text.extract_main_text(pages).collect()
+    assert len(made) == pages.count() and all(isinstance(r.text, str) for r in made)
