@@ -18,7 +18,7 @@ import functools
 import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,8 @@ from orderflow.session import fresh_dir
 WINDOW_WORDS = 13
 PART_WORDS = 500_000  # an automaton takes up to a kilobyte a word
 PIECES_A_PART = 64
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+WORD = re.compile(f"[^{BETWEEN_WORDS}]+")
 # Bytes of UTF-8 text: letters to lower case, all other ASCII but digits to a space.
 FOLD = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
              for b in range(256))
@@ -224,22 +225,20 @@ def is_contaminated(share: int = 20):
     return (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))
 
 
-def remove_spans(text: str, spans: Sequence[tuple[int, int]]) -> str:
-    """``text`` without the given ranges of words and what stands between them."""
-    places = [m.span() for m in WORD.finditer(text)]
-    kept, at = [], 0
-    for first, end in spans:
-        kept.append(text[at:places[first][0]])
-        at = places[end - 1][1]
-    return "".join([*kept, text[at:]])
-
-
 def remove_passages(matched: DataFrame, text_col: str = "text", min_words: int = WINDOW_WORDS) -> DataFrame:
-    """Cut covered ranges of ``min_words`` or more out of the text of matched documents."""
+    """Cut covered ranges of ``min_words`` or more out of the text of matched documents.
+
+    What stands between the words of a range goes with them.
+    """
+    between = f"[{BETWEEN_WORDS}]*"
+    pieces = F.regexp_extract_all(text_col, F.lit(f"({between}{WORD.pattern})"))  # each word with what precedes it
 
-    def cut(text, spans):
-        long = [(s["start"], s["end"]) for s in spans if s["end"] - s["start"] >= min_words]
-        return remove_spans(text, long) if long else text
+    def left(piece: Column, place: Column) -> Column:
+        cut = lambda s: (s["start"] <= place) & (place < s["end"]) & (s["end"] - s["start"] >= min_words)
+        first = F.exists("hit_spans", lambda s: cut(s) & (s["start"] == place))
+        return (F.when(~F.exists("hit_spans", cut), piece)
+                 .when(first, F.regexp_extract(piece, f"^({between})", 1)).otherwise(F.lit("")))
 
-    edited = F.udf(cut, "string", useArrow=True)(text_col, "hit_spans")
+    tail = F.regexp_extract(text_col, f"({between})\\z", 1)
+    edited = F.concat(F.array_join(F.transform(pieces, left), ""), tail)
     return matched.withColumn(text_col, F.when(F.col("n_hit") > 0, edited).otherwise(F.col(text_col)))

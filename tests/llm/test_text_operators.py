@@ -49,8 +49,14 @@ def test_benchmark_windows_equal_brute_force():
         assert {i for a, b in spans for i in range(a, b)} == hit and names == sorted(found)
 
 
-def test_removed_spans_leave_the_rest():
-    assert dc.remove_spans("One, two. Three four!", [(1, 3)]) == "One,  four!"
+def test_removed_passages_leave_the_rest(spark):
+    # Made-up documents; the second item is too short to be cut.
+    benchmark = spark.createDataFrame([("a", "two three four"), ("b", "End")], "item_id string, text string")
+    texts = ["One, TWO. (three) four! Five\nend.\n", "two three four", "end", "no hit", None, "Two three\tfour two three four ß"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    matched = dc.match_benchmark(docs, benchmark, window=3, keep_text=True)
+    kept = {r.doc_id: r.text for r in dc.remove_passages(matched, min_words=3).collect()}
+    assert kept == dict(enumerate(["One, ! Five\nend.\n", "", "end", "no hit", None, " ß"]))
 
 
 def test_token_counts_equal_the_library_however_text_is_cut():
