@@ -34,11 +34,6 @@ def text_or(c, default: str = NA) -> Column:
     return F.coalesce(_col(c), F.lit(default))
 
 
-def flag_text(c) -> Column:
-    """Boolean rendered as ``1``/``0``; null counts as ``0``."""
-    return F.when(_col(c), F.lit("1")).otherwise(F.lit("0"))
-
-
 def render_text(c, data_type: str) -> Column:
     """Render a typed value as text without exponent notation.
 

@@ -134,6 +134,10 @@ def replace_window(spark: SparkSession, landed: Landed, store_path: str, first:
     return sink.replace_days(spark, landed.store_rows(salt, run_ts, orders=orders), store_path, built)
 
 
+# What makes stored rows the same order line after a reload, and which of them stays.
+NEWEST_LINE = ((*S.STORE_DEDUP_KEY, "shop_code"), ("data_request", "uuid"))
+
+
 def failed_batches(today: dt.date, lookback_days: int, failed_days: Iterable[dt.date],
                    batch_days: int = DEFAULT_BATCH_DAYS) -> list[tuple[int, dt.date, dt.date]]:
     """The window's batches that hold at least one failed day."""
@@ -180,7 +184,7 @@ def backfill_load(spark: SparkSession, landed: Landed, store_path: str, run_log_
     with logged_run(spark, run_log_path, f"D-{lookback_days}", run_ts) as run:
         run.records = rebuild_window(spark, landed, store_path, quarantine_path, today, lookback_days,
                                      set(failed_days), salt, run_ts, batch_days, run.failed_batches)
-        dedup_store(spark, store_path, (*S.STORE_DEDUP_KEY, "shop_code"), ("data_request", "uuid"))
+        dedup_store(spark, store_path, *NEWEST_LINE)
     return run.records
 
 
@@ -195,8 +199,8 @@ def rebuild_window(spark: SparkSession, landed: Landed, store_path: str, quarant
     orders = saved_orders(landed, first, last, salt)
     if bad:
         append_table(quarantine_rows(orders, bad), quarantine_path)
-    rows = landed.store_rows(salt, run_ts, orders=built_days(orders, failed_days))
-    return sink.replace_days(spark, rows, store_path, built)
+    rows = sink.conform(landed.store_rows(salt, run_ts, orders=built_days(orders, failed_days)))
+    return sink.replace_days(spark, S.dedup_by_aggregate(rows, *NEWEST_LINE), store_path, built)
 
 
 def repair_changed_orders(spark: SparkSession, landed: Landed, store_path: str, run_log_path: str, today: dt.date,

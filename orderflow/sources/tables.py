@@ -4,12 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-ORDER_TABLES = (
-    "order_headers", "link_responses", "order_entries", "payment_transactions",
-    "payment_entries", "consignments", "products", "stock_levels", "price_rows",
-    "promotion_rules", "load_runs", "order_line_store",
-)
-
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of landed table ``name`` under ``base_dir``."""
