@@ -50,9 +50,11 @@ class HttpTransport:
         self.timeout = timeout_seconds
         self.entity = entity
 
+    def address(self, key: str, prop: str) -> str:
+        return f"{self.base_url}/{self.entity}('{encode_key(key)}')/{prop}"
+
     def __call__(self, key: str, prop: str) -> tuple[int, str]:
-        url = f"{self.base_url}/{self.entity}('{encode_key(key)}')/{prop}"
-        request = urllib.request.Request(url, headers=self.headers)
+        request = urllib.request.Request(self.address(key, prop), headers=self.headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as answer:
                 return answer.status, answer.read().decode("utf-8", "replace")
