@@ -2,18 +2,21 @@
 
 The next word is predicted from the word before, the two words before together,
 and the second last alone (a skip feature).  Features are hashed to rows of
-weights.  The softmax is factored: first over word classes of similar frequency,
-then over the words of the class.  Words beyond the model's vocabulary share one
-class of their own and divide its probability by their counts, so every text has a
-proper probability.
+weights.  The softmax is factored into nested classes of ``WIDTH`` members: frequent
+words lie near the top, rare ones deeper, so a word costs about the same however many
+words the model knows.  Words beyond its vocabulary share one place and divide its
+probability by their counts, so every text has a proper probability.
+
+The vocabulary and the number of weights follow from the counted words.  It holds
+all words with at least ``LEAST_COUNT`` occurrences; if these are more than
+``MOST_WORDS``, which every task can hold, the limit doubles until they fit.
 
 Training passes over all training texts once, in rounds.  In each round every task
 starts from the same weights, follows the gradient through its share of the texts,
 and hands back what it changed; Spark averages these changes row by row.
 
-Word counts are exact and cover all training texts.  Words that make up at least
-one in ``HEAD_WORDS`` tokens are at most that many, so they go to every task; the
-counts of rarer words are joined, which no frequent word can unbalance.
+Word counts are exact and cover all training texts.  The vocabulary goes to every
+task; the counts of rarer words are joined, which no frequent word can unbalance.
 
 Words are runs without white space, A-Z in lower case, and each text ends with an
 end token.  Null texts are empty: the end token alone.  Without training texts all
@@ -22,8 +25,9 @@ words are unseen.  Repeated rows each get their score.
 
 from __future__ import annotations
 
+import copy
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,7 +35,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +43,16 @@ from orderflow.llm.arrow_text import ROWS_PER_CALL, add_text_columns
 from orderflow.session import fresh_dir
 
 END = b"\n"
-HEAD_WORDS = 1 << 17
-WIDTH = 64  # classes, and words of a class
-OTHER = (WIDTH - 1) * WIDTH  # id of all words beyond the vocabulary, in the last class
-CLASS_BITS, WORD_BITS = 12, 13
+LEAST_COUNT = 4
+MOST_WORDS = 1 << 17
+LONGEST_WORD = 256  # bytes; longer words are never in the vocabulary
+WIDTH = 16  # members of a class
+MOST_ROW_BITS = 16  # rows of weights per kind of feature, as a power of two
 ROUNDS = 2
 RATE = 0.3
+HIGHEST_WEIGHT = 20.0  # keeps sums of three within the range of a float's exponential
 TOKENS_AT_ONCE = 4096
+TOKENS_PER_TASK = 1_000_000  # that a training task sees at least
 COUNTED_AT_ONCE = 400_000
 MIX = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
 
@@ -76,72 +83,109 @@ def count_tokens(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return texts.select(text_col).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
 
 
-def softmax_log(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+def nested_classes(masses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sort words into nested classes, the lightest deepest (a Huffman code of ``WIDTH`` digits).
+
+    ``masses`` fall.  Returns each class's log shares of its members, and the steps to
+    each word: their number, and their classes and members, word after word.
+    """
+    words = len(masses)
+    spare = max(WIDTH - words, (1 - words) % (WIDTH - 1))
+    single = deque((m, i) for i, m in enumerate([*masses.tolist(), *[0.0] * spare]))
+    joined: deque = deque()
+    parent, shares = {}, []
+    while len(single) + len(joined) > 1:
+        members = [joined.popleft() if joined and (not single or joined[0][0] < single[-1][0]) else single.pop()
+                   for _ in range(WIDTH)]
+        name = -1 - len(shares)
+        parent.update((child, (-1 - name, member)) for member, (_, child) in enumerate(members))
+        shares.append([m for m, _ in members])
+        joined.append((sum(shares[-1]), name))
+    steps = []
+    for word in range(words):
+        path, at = [], word
+        while at in parent:
+            path.append(parent[at])
+            at = -1 - path[-1][0]
+        steps.append(path)
+    flat = np.array([step for path in steps for step in path], np.int32)
+    with np.errstate(divide="ignore"):
+        logs = np.log(np.array(shares) / np.sum(shares, axis=1, keepdims=True))
+    return logs.astype(np.float32), np.array([len(p) for p in steps]), flat[:, 0], flat[:, 1]
 
 
 @dataclass
 class Model:
-    """Frequent words with their counts, and the weights over classes and words."""
+    """The vocabulary by falling count, its nested classes, and the weights of their members."""
 
-    words: dict[bytes, int]  # by falling count; the first are the vocabulary
+    words: dict[bytes, int]
     counts: np.ndarray
     total: int
     distinct: int
-    classes: np.ndarray = field(init=False)
-    members: np.ndarray = field(init=False)
+    shares: np.ndarray = field(init=False)
+    weights: np.ndarray = field(init=False)  # by kind of feature, row and member
 
     def __post_init__(self):
-        known = np.zeros(OTHER)
-        known[:min(OTHER, len(self.counts))] = self.counts[:OTHER]
-        by_class = known.reshape(-1, WIDTH)
-        rest = self.total - known.sum()
-        shares = np.append(by_class.sum(axis=1), rest + 0.5)
-        self.classes = np.zeros(((1 << CLASS_BITS) + 1, WIDTH), np.float32)
-        self.classes[-1] = np.log(np.maximum(shares, 1e-9))
-        self.members = np.zeros(((1 << WORD_BITS) + WIDTH, WIDTH), np.float32)
-        self.members[1 << WORD_BITS:-1] = np.log(np.maximum(by_class, 1e-9))
-        self.end = self.words.get(END, OTHER)
+        self.other = len(self.words)  # stands for all words beyond the vocabulary
+        masses = np.append(self.counts, self.other_mass)
+        order = np.argsort(-masses, kind="stable")
+        self.shares, depth, self.classes, self.members = nested_classes(masses[order])
+        self.depth, self.first = np.zeros((2, len(masses)), np.int64)
+        self.depth[order], self.first[order] = depth, np.cumsum(depth) - depth
+        self.row_bits = min(max(self.distinct.bit_length() - 2, 8), MOST_ROW_BITS)
+        self.weights = np.zeros((3, 1 << self.row_bits, WIDTH), np.float32)
+        self.end = self.words.get(END, self.other)
 
     @property
     def other_mass(self) -> float:
         """Smoothed count of all words beyond the vocabulary, unseen ones included."""
-        size = min(OTHER, len(self.counts))
-        return float(self.total - self.counts[:size].sum() + 0.5 * (self.distinct - size + 1))
-
-    def batches(self, texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, ...]]:
-        """Word ids and their feature rows, some thousand tokens at a time."""
-        get, start = self.words.get, [self.end] * 2
-        ids = np.array([i for words in texts for i in (*start, *(get(w, OTHER) for w in words))], np.int64)
-        ids = np.minimum(ids, OTHER).astype(np.uint32)
-        lengths = np.array([len(words) for words in texts])
-        first = np.cumsum(lengths + 2) - lengths
-        places = np.arange(lengths.sum()) + np.repeat(first - (np.cumsum(lengths) - lengths), lengths)
-        for at in range(0, len(places), TOKENS_AT_ONCE):
-            here = places[at:at + TOKENS_AT_ONCE]
-            last, second = ids[here - 1], ids[here - 2]
-            features = np.stack([last * MIX[0] + 1, (last * MIX[1] ^ second) * MIX[2] + 2, second * MIX[3] + 3])
-            features = (features ^ features >> 15) * MIX[1]
-            group = ids[here] // WIDTH
-            rows = features >> 32 - CLASS_BITS
-            inner = (features ^ group * MIX[2]) * MIX[0] >> 32 - WORD_BITS
-            yield ids[here] % WIDTH, group, rows, inner
-
-    def forward(self, group: np.ndarray, rows: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = self.classes[-1] + self.classes[rows[0]] + self.classes[rows[1]] + self.classes[rows[2]]
-        words = (self.members[(1 << WORD_BITS) + group] + self.members[inner[0]] + self.members[inner[1]]
-                 + self.members[inner[2]])
-        return softmax_log(classes), softmax_log(words)
-
-    def log_chances(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Natural log-probability of each token, the vocabulary's others taken as one word."""
-        out = [np.zeros(0)]
-        for word, group, rows, inner in self.batches(texts):
-            classes, words = self.forward(group, rows, inner)
-            at = np.arange(len(word))
-            out.append(classes[at, group] + np.where(group < WIDTH - 1, words[at, word], 0))
-        return np.concatenate(out)
+        return float(self.total - self.counts.sum() + 0.5 * (self.distinct - len(self.counts) + 1))
+
+    def ids(self, texts: list[list[bytes]]) -> np.ndarray:
+        get, other = self.words.get, self.other
+        return np.array([get(word, other) for words in texts for word in words], np.int64)
+
+    def steps(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each token's steps through the classes, some thousand tokens at a time.
+
+        Gives the token, class, member and rows of weights of each step.
+        """
+        starts = np.cumsum(lengths) - lengths
+        last, second = np.roll(ids, 1), np.roll(ids, 2)
+        last[starts] = second[starts] = self.end
+        second[starts[lengths > 1] + 1] = self.end
+        last, second = last.astype(np.uint32), second.astype(np.uint32)
+        features = np.stack([last * MIX[0] + 1, (last * MIX[1] ^ second) * MIX[2] + 2, second * MIX[3] + 3])
+        features = (features ^ features >> 15) * MIX[1]
+        for at in range(0, len(ids), TOKENS_AT_ONCE):
+            here = ids[at:at + TOKENS_AT_ONCE]
+            depth = self.depth.take(here)
+            token = np.repeat(np.arange(at, at + len(here)), depth)
+            step = np.arange(len(token)) + np.repeat(self.first.take(here) - np.cumsum(depth) + depth, depth)
+            classes = self.classes.take(step)
+            mixed = classes.astype(np.uint32) * MIX[2]
+            rows = [((f.take(token) ^ mixed) * MIX[0] >> 32 - self.row_bits).astype(np.int64) for f in features]
+            yield token, classes, self.members.take(step), rows
+
+    def odds(self, classes: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of each member of each step's class, and their sum."""
+        odds = self.shares.take(classes, axis=0)
+        for weights, row in zip(self.weights, rows, strict=True):
+            odds += weights.take(row, axis=0)
+        np.exp(odds, out=odds)
+        return odds, np.einsum("ij->i", odds)
+
+    def log_chances(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Natural log-probability of each text, all words beyond the vocabulary taken as one."""
+        text = np.repeat(np.arange(len(lengths)), lengths)
+        out = np.zeros(len(lengths))
+        for token, classes, members, rows in self.steps(ids, lengths):
+            odds, sums = self.odds(classes, rows)
+            chances = odds[np.arange(len(token)), members] / sums
+            first = text[token[0]]
+            sums = np.bincount(text[token] - first, np.log(np.maximum(chances, 1e-30)))
+            out[first:first + len(sums)] += sums
+        return out
 
 
 class Trainer:
@@ -149,96 +193,99 @@ class Trainer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.moved = {"classes": np.zeros(len(model.classes), np.float32),
-                      "members": np.zeros(len(model.members), np.float32)}
-        self.before = {name: getattr(model, name).copy() for name in self.moved}
-
-    def step(self, name: str, rows: np.ndarray, error: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        found, starts = np.unique(rows[order], return_index=True)
-        sums = np.add.reduceat(error[order], starts, axis=0)
-        moved = self.moved[name]
-        moved[found] += np.square(sums).max(axis=1)
-        getattr(self.model, name)[found] -= RATE * sums / np.sqrt(moved[found] + 1e-6)[:, None]
+        self.moved = np.zeros(model.weights.shape[:2], np.float32)
+        self.before = model.weights.copy()
+
+    def step(self, kind: int, rows: np.ndarray, error: np.ndarray) -> None:
+        order = np.argsort(rows.astype(np.uint16), kind="stable")
+        ordered = rows.take(order)
+        starts = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
+        found = ordered.take(starts)
+        sums = error.take(order.take(starts), axis=0)
+        times = np.diff(starts, append=len(order))
+        if len(several := np.flatnonzero(times > 1)):
+            # Added as pairs, which numpy does several times faster.
+            repeated = error.take(order[np.repeat(times > 1, times)], axis=0).view(np.complex64)
+            ends = np.cumsum(times[several])
+            sums[several] = np.add.reduceat(repeated, ends - times[several], axis=0).view(np.float32)
+        moved, weights = self.moved[kind], self.model.weights[kind]
+        size = moved.take(found) + np.einsum("ij,ij->i", sums, sums)
+        moved[found] = size
+        changed = weights.take(found, axis=0) - sums * (RATE / np.sqrt(size + 1e-6))[:, None]
+        weights[found] = np.clip(changed, -HIGHEST_WEIGHT, HIGHEST_WEIGHT)
 
     def learn(self, texts: list[list[bytes]]) -> None:
-        for word, group, rows, inner in self.model.batches(texts):
-            classes, words = map(np.exp, self.model.forward(group, rows, inner))
-            at = np.arange(len(word))
-            classes[at, group] -= 1
-            words[at, word] -= 1
-            words = words[(inside := group < WIDTH - 1)]
-            for k in range(3):
-                self.step("classes", rows[k].astype(np.uint16), classes)
-                if len(words):
-                    self.step("members", inner[k][inside].astype(np.uint16), words)
-
-    def changes(self) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-        for name, moved in self.moved.items():
+        lengths = np.array([len(words) for words in texts])
+        for token, classes, members, rows in self.model.steps(self.model.ids(texts), lengths):
+            odds, sums = self.model.odds(classes, rows)
+            error = odds / sums[:, None]
+            error[np.arange(len(token)), members] -= 1
+            for kind in range(3):
+                self.step(kind, rows[kind], error)
+
+    def changes(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for kind, moved in enumerate(self.moved):
             rows = np.flatnonzero(moved)
-            yield name, rows, getattr(self.model, name)[rows] - self.before[name][rows]
+            yield kind, rows, self.model.weights[kind][rows] - self.before[kind][rows]
 
 
 def train(texts: DataFrame, model: Model, text_col: str = "text", rounds: int = ROUNDS) -> Model:
     """Adjust the model's weights; each text is used in one of the rounds."""
     context = texts.sparkSession.sparkContext
+    tasks = max(1, model.total // (rounds * TOKENS_PER_TASK))
     for now in range(rounds):
         shared = context.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            start = shared.value
-            own = Model(start.words, start.counts, start.total, start.distinct)
-            own.classes, own.members = start.classes.copy(), start.members.copy()
+            own = copy.copy(shared.value)
+            own.weights = own.weights.copy()
             trainer = Trainer(own)
             for batch in batches:
                 for at in range(0, batch.num_rows, ROWS_PER_CALL):
                     trainer.learn([tokens(t) for t in batch.column(0).slice(at, ROWS_PER_CALL).to_pylist()])
-            for name, rows, values in trainer.changes():
+            for kind, rows, values in trainer.changes():
                 if len(rows):
                     vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * WIDTH, pa.int32()),
                                                        pa.array(values.ravel(), pa.float32()))
-                    yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows)), pa.array(rows, pa.int32()), vectors],
-                                                     names=["part", "row", "change"])
+                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(rows), pa.int32()),
+                                                      pa.array(rows, pa.int32()), vectors],
+                                                     names=["kind", "row", "change"])
 
-        share = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == now).select(text_col)
-        mean = (share.mapInArrow(learn, "part string, row int, change array<float>").groupBy("part", "row")
-                     .agg(*[F.avg(F.col("change")[i]).alias(f"w{i}") for i in range(WIDTH)]))
+        share = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == now).select(text_col).coalesce(tasks)
+        mean = (share.mapInArrow(learn, "kind int, row int, change array<float>").groupBy("kind", "row")
+                     .agg(*[F.avg(F.col("change")[i]).cast("float").alias(f"w{i}") for i in range(WIDTH)]))
         changed = mean.toPandas()
-        for part in ("classes", "members"):
-            own = changed[changed["part"] == part]
-            getattr(model, part)[own["row"].to_numpy()] += own.iloc[:, 2:].to_numpy(np.float32)
+        model.weights[changed["kind"], changed["row"]] += changed.iloc[:, 2:].to_numpy(np.float32)
     return model
 
 
-def score_texts(df: DataFrame, counts: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``base_score`` (single words) and ``score`` (the model), in log10."""
+def score_texts(df: DataFrame, rare_counts: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """Add ``n_tokens``, ``n_known``, ``base_score`` (single words) and ``score`` (the model), in log10.
+
+    ``rare_counts`` holds the counted words beyond the model's vocabulary.
+    """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(model)
     fields = [T.StructField("_row", T.LongType()), T.StructField("n_tokens", T.LongType()),
-              T.StructField("_known", T.LongType()), T.StructField("_counts", T.DoubleType()),
-              T.StructField("_others", T.LongType()), T.StructField("_other_counts", T.DoubleType()),
-              T.StructField("_model", T.DoubleType()), T.StructField("_rare", T.ArrayType(T.LongType()))]
+              T.StructField("_counts", T.DoubleType()), T.StructField("_model", T.DoubleType()),
+              T.StructField("_rare", T.ArrayType(T.LongType()))]
 
     def make():
-        own, made = shared.value, (TaskContext.get().partitionId() << 33) - 1
-        logs = np.log10(own.counts + 0.5)
-        get = own.words.get
+        own, made = shared.value, TaskContext.get().partitionId() << 33
+        logs = np.append(np.log10(own.counts + 0.5), 0)
 
         def compute(texts):
             nonlocal made
-            out = []
             split = [tokens(t) for t in texts]
-            ends = np.cumsum([0, *map(len, split)])
-            chances = np.add.reduceat(own.log_chances(split), ends[:-1]) / math.log(10)
-            for words, chance in zip(split, chances.tolist(), strict=True):
-                made += 1
-                found = np.array([get(w, -1) for w in words])
-                frequent = found[found >= 0]
-                others = frequent[frequent >= OTHER]
-                rare = [xxhash.xxh64_intdigest(w, 42) for w, i in zip(words, found.tolist(), strict=True) if i < 0]
-                out.append((made, len(words), len(frequent), float(logs[frequent].sum()), len(others) + len(rare),
-                            float(logs[others].sum()), chance, np.array(rare, np.uint64).view(np.int64)))
-            return list(zip(*out, strict=True))
+            ids, lengths = own.ids(split), np.array([len(words) for words in split])
+            starts = np.cumsum(lengths) - lengths
+            words = [word for words in split for word in words]
+            others = np.flatnonzero(ids == own.other)
+            hashes = np.array([xxhash.xxh64_intdigest(words[i], 42) for i in others], np.uint64).view(np.int64)
+            rare = np.split(hashes, np.searchsorted(others, starts[1:]))
+            made += len(texts)
+            return (np.arange(made - len(texts), made), lengths, np.add.reduceat(logs[ids], starts),
+                    own.log_chances(ids, lengths) / math.log(10), rare)
 
         return compute
 
@@ -246,24 +293,34 @@ def score_texts(df: DataFrame, counts: DataFrame, model: Model, text_col: str =
     add_text_columns(df, text_col, fields, make).write.parquet(folder)
     scored = spark.read.parquet(folder)
     rare = scored.select("_row", F.explode("_rare").alias("_hash")).groupBy("_row", "_hash").agg(F.count(F.lit(1)).alias("n"))
-    known = counts.where(F.col("c") * HEAD_WORDS < model.total).select(F.xxhash64("word").alias("_hash"), "c")
+    known = rare_counts.select(F.xxhash64("word").alias("_hash"), "c")
     sums = (rare.join(known, "_hash", "left").groupBy("_row")
                 .agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)).alias("_rare_counts"),
-                     F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("_rare_known")))
-    rare_counts, rare_known = F.coalesce("_rare_counts", F.lit(0.0)), F.coalesce("_rare_known", F.lit(0))
-    mass = math.log10(model.total + 0.5 * (model.distinct + 1))
-    return (scored.drop("_rare").join(sums, "_row", "left")
-                  .withColumn("n_known", F.col("_known") + rare_known)
-                  .withColumn("base_score", F.col("_counts") + rare_counts - F.col("n_tokens") * mass)
-                  .withColumn("score", F.col("_model") + F.col("_other_counts") + rare_counts
-                              - F.col("_others") * math.log10(model.other_mass))
-                  .drop("_row", "_known", "_counts", "_others", "_other_counts", "_model", "_rare_counts", "_rare_known"))
-
-
-def start_model(counts: DataFrame) -> Model:
+                     F.sum(F.when(F.col("c").isNull(), F.col("n")).otherwise(0)).alias("_unseen")))
+    rare_logs, mass = F.coalesce("_rare_counts", F.lit(0.0)), math.log10(model.total + 0.5 * (model.distinct + 1))
+    return (scored.withColumn("_others", F.size("_rare")).drop("_rare").join(sums, "_row", "left")
+                  .withColumn("n_known", F.col("n_tokens") - F.coalesce("_unseen", F.lit(0)))
+                  .withColumn("base_score", F.col("_counts") + rare_logs - F.col("n_tokens") * mass)
+                  .withColumn("score", F.col("_model") + rare_logs - F.col("_others") * math.log10(model.other_mass))
+                  .drop("_row", "_counts", "_model", "_others", "_rare_counts", "_unseen"))
+
+
+def vocabulary_rule(counts: DataFrame, most_words: int = MOST_WORDS) -> Column:
+    """Whether a counted word is in the vocabulary, which has at most ``most_words``."""
+    short = F.length("word") <= LONGEST_WORD
+    doublings = F.floor(F.log2(F.col("c") / LEAST_COUNT)).cast("int")
+    sizes = dict(counts.where(short & (F.col("c") >= LEAST_COUNT)).groupBy(doublings).count().collect())
+    limit, held = max(sizes, default=0) + 1, 0
+    while limit and held + sizes.get(limit - 1, 0) <= most_words:
+        limit -= 1
+        held += sizes.get(limit, 0)
+    return short & (F.col("c") >= LEAST_COUNT << limit)
+
+
+def start_model(counts: DataFrame, in_vocabulary: Column) -> Model:
     """A model of single-word frequencies, to be trained."""
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where(F.col("c") * HEAD_WORDS >= total).orderBy(F.desc("c"), "word").toPandas()
+    head = counts.where(in_vocabulary).orderBy(F.desc("c"), "word").toPandas()
     return Model({bytes(w): i for i, w in enumerate(head["word"])}, head["c"].to_numpy(np.int64), total, distinct)
 
 
@@ -273,5 +330,6 @@ def train_and_score(df: DataFrame, is_training, text_col: str = "text") -> DataF
     folder = fresh_dir(df.sparkSession, "word-counts")
     count_tokens(texts, text_col).write.parquet(folder)
     counts = df.sparkSession.read.parquet(folder)
-    model = train(texts, start_model(counts), text_col)
-    return score_texts(df, counts, model, text_col).withColumn("train_tokens", F.lit(model.total).cast("long"))
+    in_vocabulary = vocabulary_rule(counts)
+    model = train(texts, start_model(counts, in_vocabulary), text_col)
+    return score_texts(df, counts.where(~in_vocabulary), model, text_col).withColumn("train_tokens", F.lit(model.total).cast("long"))
