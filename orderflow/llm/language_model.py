@@ -254,8 +254,10 @@ def train(texts: DataFrame, model: Model, text_col: str = "text", rounds: int =
         share = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == now).select(text_col).coalesce(tasks)
         mean = (share.mapInArrow(learn, "kind int, row int, change array<float>").groupBy("kind", "row")
                      .agg(*[F.avg(F.col("change")[i]).cast("float").alias(f"w{i}") for i in range(WIDTH)]))
-        changed = mean.toPandas()
-        model.weights[changed["kind"], changed["row"]] += changed.iloc[:, 2:].to_numpy(np.float32)
+        for batch in mean.toArrow().to_batches():
+            kind, row, *values = (column.to_numpy() for column in batch.columns)
+            model.weights[kind, row] += np.stack(values, axis=1)
+        shared.destroy()
     return model
 
 
@@ -320,8 +322,8 @@ def vocabulary_rule(counts: DataFrame, most_words: int = MOST_WORDS) -> Column:
 def start_model(counts: DataFrame, in_vocabulary: Column) -> Model:
     """A model of single-word frequencies, to be trained."""
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    head = counts.where(in_vocabulary).orderBy(F.desc("c"), "word").toPandas()
-    return Model({bytes(w): i for i, w in enumerate(head["word"])}, head["c"].to_numpy(np.int64), total, distinct)
+    head = counts.where(in_vocabulary).orderBy(F.desc("c"), "word").select("word", "c").toArrow()
+    return Model({word: i for i, word in enumerate(head["word"].to_pylist())}, head["c"].to_numpy(), total, distinct)
 
 
 def train_and_score(df: DataFrame, is_training, text_col: str = "text") -> DataFrame:
