@@ -9,7 +9,7 @@ A listed word in the name of an element that holds the page's articles, such as
 ``has-sidebar``, describes the layout: it doesn't count inside these articles.
 
 Null, empty and markup-only pages give an empty text.  Unclosed tags, scripts and
-comments end with the page.
+comments end with the page.  Repeated rows each get their text.
 """
 
 from __future__ import annotations

@@ -11,7 +11,7 @@ Prediction reads whole texts.  Averaging and the linear layer are both linear,
 so a trained model is one table of scores per subword.
 
 A null text, or one without a letter, is ``und`` with score 0 and is rejected.
-With no labelled rows every text is ``und``.
+With no labelled rows every text is ``und``.  Repeated rows each get their language.
 """
 
 from __future__ import annotations

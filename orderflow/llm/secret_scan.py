@@ -6,6 +6,7 @@ checksum are reported only when it is right, so look-alikes stay out.  Bare
 hexadecimal keys have no keyword and are found by their length.
 
 A null or empty text has no spans.  Offsets count code points, end exclusive.
+Repeated rows each get their spans.
 """
 
 from __future__ import annotations

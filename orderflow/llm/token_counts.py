@@ -8,7 +8,7 @@ it completes the word left open, adds a fixed number, and leaves a word open
 itself.  Such pieces compose associatively.  Long texts are therefore cut
 anywhere into chunks, summarised one by one, and composed by a prefix scan.
 
-A null or empty text has no tokens.
+A null or empty text has no tokens.  Repeated rows each get their count.
 """
 
 from __future__ import annotations
