@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.functions.calendar import business_day
 from orderflow.plans import fact as X
@@ -82,20 +80,9 @@ def stream_new_orders(spark: SparkSession, listing_dir: str, listing_schema, lan
     return _started(stream, handle, checkpoint, available_now)
 
 
-Listing = tuple[int, int, int | None]  # listed at (microseconds), page, hour of creation (hours since 1970)
-
-
-def _moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take an order out of its old hour and into its new one, if a later listing changes it."""
-    rank = lambda listing: (*listing[:2], -1 << 62 if listing[2] is None else listing[2])
-    old: Listing | None = state.get if state.exists else None
-    seen = [(int(at), int(page), None if pd.isna(hour) else int(hour))
-            for batch in batches for at, page, hour in zip(batch["at"], batch["page"], batch["hour"], strict=True)]
-    new = max(seen + [old] * (old is not None), key=rank)
-    state.update(new)
-    changes = [(hour, change) for hour, change in ((old and old[2], -1), (new[2], 1)) if hour is not None]
-    if not old or old[2] != new[2]:
-        yield pd.DataFrame(changes, columns=["hour", "change"])
+NO_HOUR = -1 << 62  # of a listing without creation time
+MOVED_BUCKETS = 64
+MOVED_ORDERS = "code string, shop_code string, hour long, batch long"
 
 
 def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema, output: str,
@@ -107,21 +94,56 @@ def stream_hourly_orders(spark: SparkSession, listing_dir: str, listing_schema,
     another hour takes it back from the old one, so hours already written change with late
     listings, whatever the arrival order.  Each hour remembers the micro-batch that last
     changed it; a replayed one changes it no more.  ``output`` and ``checkpoint`` belong together.
+
+    A streaming aggregate gives an order's new hour, not the one it replaces.  That is the hour
+    of the order's first micro-batch as long as all its listings name the same; for the few
+    orders with several hours, a table in ``checkpoint`` holds the one they are counted in.
     """
     since_epoch = lambda unit, time: F.expr(f"timestampdiff({unit}, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})")
     listed = _source(spark, listing_dir, listing_schema, bytes_per_batch).select(
         "code", "shop_code", since_epoch("MICROSECOND", "listed_at").alias("at"), "page",
-        since_epoch("HOUR", "date_trunc('HOUR', creationtime)").alias("hour"))
-    moves = listed.groupBy("code", "shop_code").applyInPandasWithState(
-        _moves, "hour long, change long", "at long, page long, hour long", "update", GroupStateTimeout.NoTimeout)
+        F.coalesce(since_epoch("HOUR", "date_trunc('HOUR', creationtime)"), F.lit(NO_HOUR)).alias("hour"),
+        F.current_timestamp().alias("seen"))  # the micro-batch's time, also when it is replayed
+    orders = listed.groupBy("code", "shop_code").agg(
+        F.max(F.struct("at", "page", "hour")).alias("latest"), F.min(F.struct("seen", "hour")).alias("first"),
+        F.max("seen").alias("seen"), (F.min("hour") != F.max("hour")).alias("moved")).select(
+        "code", "shop_code", F.col("latest.hour").alias("hour"), "moved",
+        F.when(F.col("first.seen") != F.col("seen"), F.col("first.hour")).alias("old"))
+    moved = f"{checkpoint}/moved-orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        start = F.expr("timestampadd(HOUR, hour, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
-        changes = (batch.groupBy("hour").agg(F.sum("change").alias("orders")).where("orders != 0")
-                        .select(start.alias("hour_start"), "orders", F.lit(batch_id).cast("long").alias("batch")))
-        keyed.upsert(changes, output, F.date_format("hour_start", "yyyy-MM-dd"), _add_changes)
+        number = F.lit(batch_id).cast("long").alias("batch")
+        # Saved, as several steps read it: the stateful step must not run for each of them.
+        touched = batch.where("moved OR old IS NULL").persist()
+        try:
+            start = F.expr("timestampadd(HOUR, hour, TIMESTAMP_NTZ '1970-01-01 00:00:00')")
+            changes = _moves(touched, keyed.read_keyed(spark, moved, MOVED_ORDERS))
+            # Hours that gain as many as they lose are kept: they too must remember the micro-batch.
+            hours = changes.groupBy("hour").agg(F.sum("change").alias("orders")).select(start.alias("hour_start"), "orders", number)
+            keyed.upsert(hours, output, F.date_format("hour_start", "yyyy-MM-dd"), _add_changes)
+            # Only now, as a replayed micro-batch needs the old hours until the new ones are written.
+            keyed.upsert(touched.where("moved").select("code", "shop_code", "hour", number), moved,
+                         keyed.bucket_of("code", MOVED_BUCKETS), _last_hours)
+        finally:
+            touched.unpersist()
+
+    return _started(orders, handle, checkpoint, available_now)
+
+
+def _moves(orders: DataFrame, moved: DataFrame) -> DataFrame:
+    """Take orders out of the hour they are counted in (``moved``, else ``old``) and into their new one."""
+    a, b = orders.alias("a"), moved.alias("b")
+    match = F.col("a.code").eqNullSafe(F.col("b.code")) & F.col("a.shop_code").eqNullSafe(F.col("b.shop_code"))
+    hours = a.join(b, match, "left").select("a.hour", F.coalesce("b.hour", "a.old").alias("old"))
+    change = lambda hour, by: F.struct(F.col(hour).alias("hour"), F.lit(by).alias("change"))
+    return (hours.where("old IS NULL OR old != hour")
+                 .select(F.inline(F.array(change("hour", 1), change("old", -1)))).where(F.col("hour") != NO_HOUR))
+
 
-    return _started(moves, handle, checkpoint, available_now)
+def _last_hours(current: DataFrame, new: DataFrame) -> DataFrame:
+    last = F.max(F.struct("batch", "hour")).alias("l")
+    return current.unionByName(new).groupBy("code", "shop_code", "part").agg(last).select(
+        "code", "shop_code", "l.hour", "l.batch", "part")
 
 
 def _add_changes(hours: DataFrame, changes: DataFrame) -> DataFrame:

@@ -84,6 +84,26 @@ def test_order_leaves_its_old_hour_when_it_moves(spark):
     assert {r.hour_start: r.orders for r in stored.collect()} == want
 
 
+def test_order_that_moves_again_and_again_is_counted_once(spark, capsys):
+    root = f"{shared_dir(spark)}/hourly-{uuid.uuid4().hex[:8]}"
+    landing, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    h, hour = dt.datetime(2026, 12, 1, 10, 15), dt.timedelta(hours=1)
+    places = [0, 1, 0, 0, 2]  # the hour that each listing of order 001 names; 002 stays
+    for day, place in enumerate(places):
+        listed = h + dt.timedelta(days=day)
+        _land(spark, [B.header("001", created=h + place * hour, listed=listed, shop=None),
+                      B.header("002", created=h, listed=listed)], B.HEADERS, landing)
+        query = J.stream_hourly_orders(spark, landing, B.HEADERS, out, ckpt)
+        query.awaitTermination()
+        got = {r.hour_start: r.orders for r in J.hourly_orders(spark, out).collect()}
+        start = h.replace(minute=0)
+        assert got == ({start: 2} if place == 0 else {start: 1, start + place * hour: 1})
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan  # a Python call for each order takes milliseconds
+
+
 def test_tied_first_listings_store_an_order_once(spark):
     root = f"{shared_dir(spark)}/new-{uuid.uuid4().hex[:8]}"
     landing, store, ckpt = f"{root}/in", f"{root}/store", f"{root}/ckpt"
