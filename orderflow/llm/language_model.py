@@ -229,6 +229,16 @@ class Trainer:
             yield kind, rows, self.model.weights[kind][rows] - self.before[kind][rows]
 
 
+def mean_changes(changes: DataFrame) -> DataFrame:
+    """The average change of each row of weights, over the tasks that changed it.
+
+    A task gives each row once, so nothing can be combined before the shuffle: it carries
+    the plain floats, which take less room than sums and counts.
+    """
+    return changes.repartition("kind", "row").groupBy("kind", "row").agg(
+        *[F.avg(F.col("change")[i]).cast("float").alias(f"w{i}") for i in range(WIDTH)])
+
+
 def train(texts: DataFrame, model: Model, text_col: str = "text", rounds: int = ROUNDS) -> Model:
     """Adjust the model's weights; each text is used in one of the rounds."""
     context = texts.sparkSession.sparkContext
@@ -252,9 +262,8 @@ def train(texts: DataFrame, model: Model, text_col: str = "text", rounds: int =
                                                      names=["kind", "row", "change"])
 
         share = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == now).select(text_col).coalesce(tasks)
-        mean = (share.mapInArrow(learn, "kind int, row int, change array<float>").groupBy("kind", "row")
-                     .agg(*[F.avg(F.col("change")[i]).cast("float").alias(f"w{i}") for i in range(WIDTH)]))
-        for batch in mean.toArrow().to_batches():
+        changes = share.mapInArrow(learn, "kind int, row int, change array<float>")
+        for batch in mean_changes(changes).toArrow().to_batches():
             kind, row, *values = (column.to_numpy() for column in batch.columns)
             model.weights[kind, row] += np.stack(values, axis=1)
         shared.destroy()

@@ -54,3 +54,11 @@ def test_vocabulary_grows_with_the_corpus_up_to_its_bound(spark):
 
     assert size(0, 1000) == 0 and size(100, 1000) == 100 and size(900, 1000) == 900
     assert 500 <= size(5000, 1000) <= 1000
+
+
+def test_weight_changes_are_shuffled_as_plain_floats(spark):
+    rows = [(0, 5, [1.0] * lm.WIDTH), (0, 5, [4.0] * lm.WIDTH), (1, 5, [7.0] * lm.WIDTH)]
+    mean = lm.mean_changes(spark.createDataFrame(rows, "kind int, row int, change array<float>"))
+    assert {(r.kind, r.row): set(r[2:]) for r in mean.collect()} == {(0, 5): {2.5}, (1, 5): {7.0}}
+    plan = mean._jdf.queryExecution().executedPlan().toString()
+    assert "avg(" not in plan[plan.rindex("Exchange"):]
